@@ -31,7 +31,7 @@ def create_stored_table(spark: SparkSession, df: DataFrame, name_hint: str) -> s
     return name
 
 
-def _swap_in(spark: SparkSession, table: str, new_version: DataFrame) -> None:
+def replace_table(spark: SparkSession, table: str, new_version: DataFrame) -> None:
     """Write a complete new version of ``table`` and point the catalog at it."""
     folder = new_folder(spark, f"{table}_version")
     new_version.write.mode("errorifexists").parquet(folder)
@@ -118,7 +118,7 @@ def update_where(
             for c in current.columns
         ]
     )
-    _swap_in(spark, table, updated)
+    replace_table(spark, table, updated)
     return int(matched.get["n"])
 
 
@@ -135,14 +135,27 @@ def delete_where(
     cond = equals_condition(conditions)
     removed = Observation(f"delete_{uuid.uuid4().hex}")
     kept = current.observe(removed, F.count_if(cond).alias("n")).where(~cond)
-    _swap_in(spark, table, kept)
+    replace_table(spark, table, kept)
+    return int(removed.get["n"])
+
+
+def delete_matching(spark: SparkSession, table: str, condition) -> int:
+    """Remove rows where ``condition`` (a boolean Column) is true; returns the rows removed.
+
+    Rows where the condition is NULL stay.
+    """
+    current = spark.table(table)
+    hit = F.coalesce(condition, F.lit(False))
+    removed = Observation(f"delete_{uuid.uuid4().hex}")
+    kept = current.observe(removed, F.count_if(hit).alias("n")).where(~hit)
+    replace_table(spark, table, kept)
     return int(removed.get["n"])
 
 
 def truncate_table(spark: SparkSession, table: str) -> None:
     """Remove every row, keeping column names and types."""
     current = spark.table(table)
-    _swap_in(spark, table, current.limit(0))
+    replace_table(spark, table, current.limit(0))
 
 
 def reload_table(spark: SparkSession, table: str, source: DataFrame) -> int:
