@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import maintenance, merge, reconcile
+from tessera.operators import maintenance, merge, protect, reconcile
 from tessera.operators.entity import connected_components
 from tessera.operators.pii import normalized_email, normalized_ssn
+from tessera.plans import protection
 from tessera.sources import extract, feed
 from tessera.sources.files import read_json
 from tessera.sources.tables import load_table
@@ -190,3 +191,19 @@ def employee_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
         "record_id", "cluster_id"
     )
 
+
+
+def protected_sync_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A protected employee copy kept in step with the change feed.
+
+    Changed or new identity numbers and salaries get fresh tokens; unchanged
+    ones keep theirs; deleted employees are removed.
+    """
+    keyring = load_table(spark, data_dir, "keyring")
+    keys = protect.keyring_keys(keyring)
+    alias = protection.alias_for_code(keyring, 2)
+    table = protection.protected_table(spark, load_table(spark, data_dir, "employees"), keys, alias)
+    current, quarantine = merged_employees(spark, data_dir)
+    quarantine.write.mode("errorifexists").parquet(new_folder(spark, "feed_quarantine"))
+    protection.sync_protected(spark, table, current, "emp_id", protection.PROTECTED_COLUMNS, keys, alias)
+    return spark.table(table)
