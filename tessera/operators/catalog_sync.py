@@ -77,11 +77,13 @@ def changed_definitions(source: DataFrame, target: DataFrame) -> DataFrame:
     """Views and procedures the source holds that the target lacks or defines differently.
 
     Inputs are normalized inventories of one environment each.  Definitions
-    compare exactly after the outer white-space strip.
+    compare exactly after the outer white-space strip.  Objects listed
+    without a name take no part.
     """
     kinds = ["view", "procedure"]
-    src = source.where(F.col("kind").isin(*kinds)).select("kind", "name", F.col("definition").alias("source_definition"))
-    tgt = target.where(F.col("kind").isin(*kinds)).select(
+    named = F.col("kind").isin(*kinds) & F.col("name").isNotNull()
+    src = source.where(named).select("kind", "name", F.col("definition").alias("source_definition"))
+    tgt = target.where(named).select(
         "kind", "name", F.col("definition").alias("target_definition"), F.lit(True).alias("__present")
     )
     joined = src.join(tgt, ["kind", "name"], "left")
@@ -99,7 +101,8 @@ def sync_plan(source: DataFrame, target: DataFrame) -> DataFrame:
     Phase 1 creates missing databases, phase 2 missing schemas, phase 3
     missing or changed views, phase 4 missing or changed procedures.  Nothing
     is dropped and nothing is executed; ``seq`` numbers the statements by
-    phase, then name in code point order.
+    phase, then name in code point order.  Objects listed without a name or a
+    definition give no statement.
     """
     containers = missing_names(source, target, ["database", "schema"]).select(
         "kind", "name", F.lit(None).cast("string").alias("source_definition")
@@ -118,8 +121,11 @@ def sync_plan(source: DataFrame, target: DataFrame) -> DataFrame:
         )
     )
     phase = F.create_map(*[x for k, v in PHASES.items() for x in (F.lit(k), F.lit(v))])[F.col("kind")]
-    plan = containers.unionByName(objects).select(
-        phase.cast("int").alias("phase"), "kind", "name", statement.alias("statement")
+    # Objects without a name or definition cannot be created; they give no statement.
+    plan = (
+        containers.unionByName(objects)
+        .select(phase.cast("int").alias("phase"), "kind", "name", statement.alias("statement"))
+        .where(F.col("statement").isNotNull())
     )
     numbered = number_rows(plan, [F.col("phase").asc(), F.col("name").asc()], "seq")
     return numbered.select("seq", "phase", "kind", "name", "statement")
@@ -128,13 +134,15 @@ def sync_plan(source: DataFrame, target: DataFrame) -> DataFrame:
 def drift_by_database(source: DataFrame, target: DataFrame) -> DataFrame:
     """Per database: views and procedures missing in the target, changed, or only in the target.
 
-    Inputs are normalized inventories with ``database_name`` kept.
+    Inputs are normalized inventories with ``database_name`` kept; objects
+    listed without a name take no part.
     """
     kinds = ["view", "procedure"]
-    src = source.where(F.col("kind").isin(*kinds)).select(
+    named = F.col("kind").isin(*kinds) & F.col("name").isNotNull()
+    src = source.where(named).select(
         "kind", "name", F.col("definition").alias("s_def"), F.col("database_name").alias("s_db"), F.lit(True).alias("s")
     )
-    tgt = target.where(F.col("kind").isin(*kinds)).select(
+    tgt = target.where(named).select(
         "kind", "name", F.col("definition").alias("t_def"), F.col("database_name").alias("t_db"), F.lit(True).alias("t")
     )
     joined = src.join(tgt, ["kind", "name"], "full_outer")

@@ -128,8 +128,8 @@ SELECT kind, name FROM n WHERE env = 'QA' AND kind IN ('database', 'schema')
 # Missing or changed views and procedures.
 CHANGED_OBJECT_DEFINITIONS_SQL = f"""
 WITH n AS ({NORMALIZE_CATALOG_LISTING_SQL}),
-     u AS (SELECT * FROM n WHERE env = 'UAT' AND kind IN ('view', 'procedure')),
-     q AS (SELECT *, true AS p FROM n WHERE env = 'QA' AND kind IN ('view', 'procedure'))
+     u AS (SELECT * FROM n WHERE env = 'UAT' AND kind IN ('view', 'procedure') AND name IS NOT NULL),
+     q AS (SELECT *, true AS p FROM n WHERE env = 'QA' AND kind IN ('view', 'procedure') AND name IS NOT NULL)
 SELECT u.kind, u.name,
        CASE WHEN q.p IS NULL THEN 'missing' ELSE 'changed' END AS change,
        u.definition AS uat_definition, q.definition AS qa_definition
@@ -150,7 +150,7 @@ WITH m AS ({MISSING_DATABASES_AND_SCHEMAS_SQL}),
               CASE kind WHEN 'view' THEN 'CREATE OR REPLACE VIEW ' || name || ' AS ' || uat_definition || ';'
                         ELSE 'CREATE OR REPLACE PROCEDURE ' || name || ' ' || uat_definition || ';' END FROM c)
 SELECT row_number() OVER (ORDER BY phase, name)::BIGINT AS seq, phase::INT AS phase, kind, name, statement
-FROM s
+FROM s WHERE statement IS NOT NULL
 """
 
 # Object drift per database.
@@ -162,8 +162,8 @@ WITH r AS (
   FROM catalog_listing WHERE kind IN ('view', 'procedure')),
      n AS (SELECT env, kind, name, max({{'t': listed_at, 'd': definition, 'b': database_name}}) AS l
            FROM r GROUP BY ALL),
-     u AS (SELECT kind, name, l.d AS d, l.b AS b FROM n WHERE env = 'UAT'),
-     q AS (SELECT kind, name, l.d AS d, l.b AS b FROM n WHERE env = 'QA'),
+     u AS (SELECT kind, name, l.d AS d, l.b AS b FROM n WHERE env = 'UAT' AND name IS NOT NULL),
+     q AS (SELECT kind, name, l.d AS d, l.b AS b FROM n WHERE env = 'QA' AND name IS NOT NULL),
      j AS (SELECT coalesce(u.b, q.b) AS database_name, u.name IS NOT NULL AS su, q.name IS NOT NULL AS sq,
                   u.d IS DISTINCT FROM q.d AS diff
            FROM u FULL OUTER JOIN q ON u.kind = q.kind AND u.name = q.name)
