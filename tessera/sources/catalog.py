@@ -10,11 +10,13 @@ from tessera.operators.relational import quote
 def register_parquet_table(spark: SparkSession, database: str, table: str, path: str) -> str:
     """Register Parquet data at ``path`` as ``database.table``; returns the qualified name.
 
-    The table is external: dropping it later leaves the data in place.
+    The table is external: an earlier registration under the same name is
+    replaced, and neither replacing nor dropping it touches the data.
     """
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {quote(database)}")
     name = f"{quote(database)}.{quote(table)}"
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} USING parquet LOCATION '{path}'")
+    spark.sql(f"DROP TABLE IF EXISTS {name}")
+    spark.sql(f"CREATE TABLE {name} USING parquet LOCATION '{path}'")
     return name
 
 
