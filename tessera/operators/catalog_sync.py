@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import number_rows
+from tessera.workspace import materialize
 
 # Leading or trailing white space in the Unicode sense (tab, CR, LF, no-break
 # space and the like), matched by Java's Unicode character classes.
@@ -166,39 +167,40 @@ def view_dependency_levels(views: DataFrame, max_rounds: int = 64) -> DataFrame:
     ``views`` holds ``name`` and ``statement``.  A view depends on another
     planned view when its statement names it as ``schema.view`` (compared
     without regard to case).  Levels are found by repeated joins of the edge
-    table with the current levels, each round checkpointed to cut lineage;
-    views still rising after ``max_rounds`` rounds lie on a cycle and get a
-    NULL level.
+    table with the current levels; each round is written to the shared
+    checkpoint folder, which cuts lineage and lets the change test read the
+    saved round.  Views still rising after ``max_rounds`` rounds lie on (or
+    behind) a dependency cycle and get a NULL level.
     """
     names = views.select("name", F.upper("name").alias("__uname"))
     refs = views.select(
         "name", F.explode(F.regexp_extract_all("statement", F.lit(QUALIFIED_IDENTIFIER), 1)).alias("__ref")
     ).select("name", F.upper("__ref").alias("__uname")).distinct()
-    edges = (
+    edges = materialize(
         refs.join(names.withColumnRenamed("name", "dep"), "__uname")
         .where(F.col("dep") != F.col("name"))
-        .select("name", "dep")
-        .checkpoint()
+        .select("name", "dep"),
+        "view_edges",
     )
-    levels = views.select("name", F.lit(0).alias("level")).checkpoint()
+    levels = materialize(views.select("name", F.lit(0).alias("level")), "view_levels")
     for _ in range(max_rounds):
         raised = (
             edges.join(levels.withColumnRenamed("name", "dep").withColumnRenamed("level", "dep_level"), "dep")
             .groupBy("name")
             .agg((F.max("dep_level") + 1).alias("candidate"))
         )
-        new_levels = (
-            levels.join(raised, "name", "left")
-            .select("name", F.greatest("level", F.coalesce("candidate", F.lit(0))).alias("level"))
-            .checkpoint()
-        )
-        changed = new_levels.join(levels.withColumnRenamed("level", "old"), "name").where(
-            F.col("level") != F.col("old")
+        stepped = materialize(
+            levels.join(raised, "name", "left").select(
+                "name",
+                F.greatest("level", F.coalesce("candidate", F.lit(0))).alias("level"),
+                F.col("level").alias("__old"),
+            ),
+            "view_levels",
         )
-        if changed.limit(1).count() == 0:
-            return views.join(new_levels, "name")
-        levels = new_levels
-    # Still rising: those views sit on a dependency cycle.
+        levels = stepped.select("name", "level")
+        if stepped.where(F.col("level") != F.col("__old")).limit(1).count() == 0:
+            return views.join(levels, "name")
+    # Still rising: those views sit on or behind a dependency cycle.
     final = (
         edges.join(levels.withColumnRenamed("name", "dep").withColumnRenamed("level", "dep_level"), "dep")
         .groupBy("name")

@@ -1,12 +1,20 @@
 """Connected components of records linked through shared values.
 
-Records and link values form a bipartite graph.  Each round every link value
-takes the smallest label among its records, and every record the smallest
-label among its link values (both are ``min`` aggregates, combined map-side,
-so a value shared by a third of all records never gathers in one task).
-Labels only decrease, and a round that changes nothing ends the search.
-Each round is checkpointed to the shared checkpoint folder to keep lineage
-short.
+Records and link values form a bipartite graph.  Each round
+
+1. every link value takes the smallest label among its records, and every
+   record the smallest label among its link values (both ``min``
+   aggregates, combined map-side, so a value shared by a third of all
+   records never gathers in one task);
+2. every record then jumps to the label of its label (labels are record
+   ids), which halves the remaining distance along chains, so the number of
+   rounds grows with the logarithm of a component's diameter rather than
+   the diameter itself.
+
+Labels only decrease and stay inside their component; a round that changes
+nothing ends the search.  Each round is written to the shared checkpoint
+folder and read back, which keeps lineage short and lets the change test
+read the saved round instead of recomputing it.
 """
 
 from __future__ import annotations
@@ -14,29 +22,37 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tessera.workspace import materialize
+
 
 def connected_components(
     records: DataFrame, links: DataFrame, record: str, link: str, max_rounds: int = 100
 ) -> DataFrame:
     """``(record, cluster_id)``: the smallest record id of each record's component.
 
-    ``records`` lists every record id once; ``links`` holds ``(record, link)``
+    ``records`` lists every record id; ``links`` holds ``(record, link)``
     pairs.  Records without links form their own component.
     """
-    edges = links.select(record, link).distinct().checkpoint()
-    labels = records.select(record, F.col(record).alias("cluster_id")).distinct().checkpoint()
+    edges = materialize(links.select(record, link).distinct(), "component_edges")
+    labels = materialize(records.select(record).distinct().withColumn("cluster_id", F.col(record)), "component_labels")
     for _ in range(max_rounds):
         per_link = edges.join(labels, record).groupBy(link).agg(F.min("cluster_id").alias("__l"))
         per_record = edges.join(per_link, link).groupBy(record).agg(F.min("__l").alias("__c"))
-        updated = (
-            labels.join(per_record, record, "left")
-            .select(record, F.least(F.col("cluster_id"), F.coalesce(F.col("__c"), F.col("cluster_id"))).alias("cluster_id"))
-            .checkpoint()
+        hop = labels.join(per_record, record, "left").select(
+            record,
+            F.col("cluster_id").alias("__old"),
+            F.least(F.col("cluster_id"), F.coalesce(F.col("__c"), F.col("cluster_id"))).alias("__new"),
         )
-        moved = updated.join(labels.withColumnRenamed("cluster_id", "__old"), record).where(
-            F.col("cluster_id") != F.col("__old")
+        target = hop.select(F.col(record).alias("__t"), F.col("__new").alias("__tl"))
+        jumped = materialize(
+            hop.join(target, hop["__new"] == target["__t"], "left").select(
+                record,
+                "__old",
+                F.least(F.col("__new"), F.coalesce(F.col("__tl"), F.col("__new"))).alias("cluster_id"),
+            ),
+            "component_labels",
         )
-        labels = updated
-        if moved.limit(1).count() == 0:
+        labels = jumped.select(record, "cluster_id")
+        if jumped.where(F.col("cluster_id") != F.col("__old")).limit(1).count() == 0:
             return labels
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")

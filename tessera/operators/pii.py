@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
-from tessera.operators.relational import quote
+from tessera.operators.relational import evaluate_once, quote
 
 # local@domain: non-empty parts without white space or @, and a dot in the domain.
 EMAIL_SHAPE = r"^[^\s@]+@[^\s@]*\.[^\s@]*$"
@@ -70,7 +70,8 @@ def validation_problems(as_of: str = "2026-06-30", min_salary: int = 30_000, max
 
 def validate_employees(df: DataFrame) -> DataFrame:
     """One row per employee failing any check: ``emp_id`` and ``problems``."""
-    return df.select("emp_id", validation_problems().alias("problems")).where(F.size("problems") > 0)
+    checked = evaluate_once(df.select("emp_id", validation_problems().alias("problems")))
+    return checked.where(F.size("problems") > 0)
 
 
 def text_columns(df: DataFrame) -> list[str]:

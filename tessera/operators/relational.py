@@ -11,9 +11,11 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tessera.workspace import materialize
+
 # Copies of one row beyond this count are expanded in chunks spread over tasks,
 # so a single hot group never lands whole in one task or one array.
 COPY_CHUNK = 10_000
@@ -67,8 +69,6 @@ def ordered_page(
     if position is None:
         return page
     # The page holds at most `limit` rows, so numbering it is a bounded step.
-    from pyspark.sql import Window
-
     w = Window.orderBy(*keys)
     return page.select(
         (F.row_number().over(w) + F.lit(offset)).cast("bigint").alias(position), *df.columns
@@ -109,20 +109,18 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], name: str) -> DataFra
 
     The frame is range-partitioned and sorted, each task numbers its own rows,
     and a table of per-partition counts (one row per partition) turns local
-    numbers into global ones.  The sorted frame is checkpointed to the shared
-    checkpoint folder so both passes see identical partitions.
+    numbers into global ones.  The local numbers are written to the shared
+    checkpoint folder once, so both passes read the same values.
     """
     ranged = df.repartitionByRange(*order_by).sortWithinPartitions(*order_by)
-    local = ranged.withColumn("__pid", F.spark_partition_id()).withColumn(
-        "__mid", F.monotonically_increasing_id()
+    local = materialize(
+        ranged.withColumn("__pid", F.spark_partition_id()).withColumn("__mid", F.monotonically_increasing_id()),
+        "numbered_rows",
     )
-    local = local.checkpoint(eager=True)
     # monotonically_increasing_id puts the partition id in the upper 31 bits
     # and the row's place within its partition in the lower 33 bits.
     within = F.col("__mid") - F.shiftleft(F.col("__pid").cast("bigint"), 33)
     counts = local.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt"))
-    from pyspark.sql import Window
-
     offsets = counts.select(
         "__pid",
         (F.sum("__cnt").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1))).alias("__off"),
@@ -133,6 +131,20 @@ def number_rows(df: DataFrame, order_by: Sequence[Column], name: str) -> DataFra
     )
 
 
+def evaluate_once(df: DataFrame) -> DataFrame:
+    """Compute every column of ``df`` once per row, even when later filters read them.
+
+    When a filter reads a column defined by an expensive expression (a JSON
+    parse, a field split, a chain of regular expressions), Catalyst pushes the
+    filter below the projection and inlines the expression into the filter,
+    so it runs again for every reference.  Unpacking the row through a
+    one-element ``inline`` generator stops that: filters above a generator
+    read its output and stay above it.  The step is a narrow, code-generated
+    projection with no shuffle.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(quote(c)) for c in df.columns]))))
+
+
 def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     """Broadcast ``df`` only after checking it holds at most ``max_rows`` rows.
 

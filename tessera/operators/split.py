@@ -14,8 +14,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import evaluate_once
 from tessera.sources.extract import EXTRACT_FIELDS, split_fields
 from tessera.sources.files import numbered_lines
+from tessera.workspace import materialize
 
 BLANK = r"^\s*$"
 
@@ -50,8 +52,10 @@ def json_records(spark: SparkSession, source: str) -> DataFrame:
     v = F.try_parse_json(F.col("line"))
     blank = F.col("line").rlike(BLANK)
     is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-    return lines.select(
-        "file_name", "line_no", "line", (~blank & is_object).alias("is_record"), (~blank & ~is_object).alias("malformed")
+    return evaluate_once(
+        lines.select(
+            "file_name", "line_no", "line", (~blank & is_object).alias("is_record"), (~blank & ~is_object).alias("malformed")
+        )
     )
 
 
@@ -71,7 +75,7 @@ def split_json(
     """
     if records_per_file <= 0:
         raise ValueError("records_per_file must be positive")
-    lines = json_records(spark, source).checkpoint()
+    lines = materialize(json_records(spark, source), "json_lines")
     lines.where("malformed").select("file_name", "line_no", "line").write.mode("errorifexists").parquet(quarantine)
     records = lines.where("is_record").select(F.col("line").alias("value"))
     if strict:
@@ -118,7 +122,8 @@ def split_delimited(
             ).alias(f)
             for f in fields
         ]
-    ).checkpoint()
+    )
+    mapped = materialize(mapped, "delimited_rows")
     rows_in = mapped.count()
     files = max(1, -(-rows_in // records_per_file))
     (

@@ -12,7 +12,7 @@ from tessera.plans import protection
 from tessera.sources import extract, feed
 from tessera.sources.files import read_json
 from tessera.sources.tables import load_table
-from tessera.workspace import new_folder
+from tessera.workspace import materialize, new_folder
 
 EMPLOYEE_SCHEMA = (
     "emp_id bigint, first_name string, last_name string, occupation string, email string, ssn string, "
@@ -30,8 +30,7 @@ def ingest_feed(spark: SparkSession, feed_location: str, target: str, quarantine
     of :mod:`tessera.sources.feed`, never inferred.  Returns the typed table
     as written.
     """
-    parsed = feed.parse_feed(feed.distinct_lines(spark.read.parquet(feed_location)))
-    parsed = parsed.checkpoint()
+    parsed = materialize(feed.parse_feed(feed.distinct_lines(spark.read.parquet(feed_location))), "feed_parsed")
     feed.quarantined(parsed).write.mode("errorifexists").parquet(quarantine)
     feed.valid_records(parsed).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
@@ -49,8 +48,8 @@ def feed_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ingest_extract(spark: SparkSession, extract_location: str, target: str, quarantine: str) -> DataFrame:
     """Convert landed extract lines by their headers; write typed rows and a quarantine."""
-    lines = spark.read.parquet(extract_location).dropDuplicates(["file_name", "line_no"])
-    parsed = extract.parse_extract(lines).checkpoint()
+    lines = spark.read.parquet(extract_location).distinct()
+    parsed = materialize(extract.parse_extract(lines), "extract_parsed")
     extract.rejected(parsed).write.mode("errorifexists").parquet(quarantine)
     extract.converted(parsed).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
@@ -85,7 +84,7 @@ def copy_sources(spark: SparkSession, employees: DataFrame, extract_lines: DataF
     Every data line takes part (repeats included); lines that do not convert
     go to ``quarantine`` with their reason.
     """
-    parsed = extract.parse_extract(extract_lines).checkpoint()
+    parsed = materialize(extract.parse_extract(extract_lines), "extract_parsed")
     extract.rejected(parsed).write.mode("errorifexists").parquet(quarantine)
     maintenance.append_frame(spark, target, employees)
     maintenance.append_frame(spark, target, extract.converted(parsed).drop("file_name", "line_no"))
@@ -106,7 +105,7 @@ def copy_sources_append(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def merged_employees(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
     """Employees after the whole feed (not yet stored) and the quarantined lines."""
-    parsed = feed.parse_feed(feed.distinct_lines(load_table(spark, data_dir, "feed_lines"))).checkpoint()
+    parsed = materialize(feed.parse_feed(feed.distinct_lines(load_table(spark, data_dir, "feed_lines"))), "feed_parsed")
     valid = parsed.where(F.col("reason").isNull())
     state = merge.change_state(valid, "emp_id", CHANGE_FIELDS)
     base = load_table(spark, data_dir, "employees")
@@ -124,7 +123,7 @@ def employee_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def converted_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """Distinct converted extract lines (one per file and line)."""
-    lines = load_table(spark, data_dir, "extract_lines").dropDuplicates(["file_name", "line_no"])
+    lines = load_table(spark, data_dir, "extract_lines").distinct()
     return extract.converted(extract.parse_extract(lines))
 
 

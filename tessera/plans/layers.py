@@ -34,7 +34,7 @@ def build_layers(spark: SparkSession, data_dir: str, root: str) -> dict[str, Dat
         for name in ["feed_lines", "extract_lines", "employees"]
     }
     parsed_feed = feed.parse_feed(feed.distinct_lines(raw["feed_lines"]))
-    parsed_extract = extract.parse_extract(raw["extract_lines"].dropDuplicates(["file_name", "line_no"]))
+    parsed_extract = extract.parse_extract(raw["extract_lines"].distinct())
     stage = {
         "feed_records": _write(parsed_feed.where(F.col("reason").isNull()).drop("line", "reason"), f"{root}/stage/feed_records"),
         "feed_quarantine": _write(feed.quarantined(parsed_feed), f"{root}/stage/feed_quarantine"),

@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.relational import evaluate_once
+
 EXTRACT_FIELDS = ["emp_id", "first_name", "last_name", "occupation", "email", "ssn", "salary", "dob"]
 TEXT_FIELDS = ["first_name", "last_name", "occupation", "email", "ssn"]
 NULL_MARKER = r"\N"
@@ -31,7 +33,7 @@ def headers(lines: DataFrame) -> DataFrame:
     """``(file_name, __header)``: each file's lower-cased header fields."""
     return (
         lines.where(F.col("line_no") == 0)
-        .dropDuplicates(["file_name"])
+        .distinct()
         .select("file_name", F.transform(split_fields(F.col("line")), lambda x: F.lower(F.trim(x))).alias("__header"))
     )
 
@@ -74,7 +76,7 @@ def parse_extract(lines: DataFrame) -> DataFrame:
         .when(salary_text.isNotNull() & salary.isNull(), F.lit("bad_salary"))
         .when(dob_text.isNotNull() & dob.isNull(), F.lit("bad_dob"))
     )
-    return joined.select(
+    parsed = joined.select(
         "file_name",
         "line_no",
         "line",
@@ -84,6 +86,7 @@ def parse_extract(lines: DataFrame) -> DataFrame:
         dob.alias("dob"),
         reason.alias("reason"),
     )
+    return evaluate_once(parsed)
 
 
 def converted(parsed: DataFrame) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tessera.operators import maintenance, merge
 from tessera.sources import feed
+from tessera.workspace import materialize
 
 FEED_LINE_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp_ntz"
 KEY = ["landed_on", "file_name", "line_no"]
@@ -68,7 +69,7 @@ def start_feed_ingest(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = new_lines(spark, batch, [records, quarantine])
-        parsed = feed.parse_feed(fresh).withColumn("landed_on", F.to_date("received_at")).checkpoint()
+        parsed = materialize(feed.parse_feed(fresh).withColumn("landed_on", F.to_date("received_at")), "feed_batch")
         parsed.where(F.col("reason").isNotNull()).select("landed_on", "file_name", "line_no", "line", "reason").write.mode(
             "append"
         ).partitionBy("landed_on").parquet(quarantine)
@@ -111,7 +112,7 @@ def start_employee_upserts(
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         fresh = new_lines(spark, batch, [applied, quarantine])
-        parsed = feed.parse_feed(fresh).withColumn("landed_on", F.to_date("received_at")).checkpoint()
+        parsed = materialize(feed.parse_feed(fresh).withColumn("landed_on", F.to_date("received_at")), "feed_batch")
         valid = parsed.where(F.col("reason").isNull())
         batch_state = merge.change_state(valid, "emp_id", fields)
         new_state = merge.merge_states(spark.table(state_table), batch_state, "emp_id")

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -33,3 +33,15 @@ def shared_root(spark: SparkSession) -> str:
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the shared root for one run."""
     return f"{shared_root(spark)}/tessera/{purpose}-{uuid.uuid4().hex}"
+
+
+def materialize(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh shared folder and read it back.
+
+    This cuts the lineage of iterative or reused intermediate results: later
+    steps (and retries after a lost executor) read the saved files instead of
+    recomputing the plan that produced them.
+    """
+    folder = new_folder(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(folder)
+    return df.sparkSession.read.parquet(folder)
