@@ -53,6 +53,27 @@ def side_counts(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> Da
     )
 
 
+def tagged_counts(
+    df: DataFrame, side_column: str, sides: tuple[str, str], columns: Sequence[str]
+) -> DataFrame:
+    """Like :func:`side_counts` for one table holding both sides, told apart by ``side_column``.
+
+    One scan and one aggregation: rows of other sides are filtered out at the
+    scan, and the two sides are counted by the same grouping.
+    """
+    side = F.col(quote(side_column))
+    has_null = reduce(lambda a, b: a | b, [F.col(quote(c)).isNull() for c in columns])
+    return (
+        df.where(side.isin(*sides))
+        .groupBy(*_cols(columns))
+        .agg(
+            F.count_if(side == sides[0]).alias(LEFT_COUNT),
+            F.count_if(side == sides[1]).alias(RIGHT_COUNT),
+        )
+        .withColumn(HAS_NULL, has_null)
+    )
+
+
 def unmatched_counts(counts: DataFrame, null_safe: bool) -> tuple[Column, Column]:
     """Copies of each side that have no equal row on the other side."""
     nl, nr = F.col(LEFT_COUNT), F.col(RIGHT_COUNT)
@@ -79,7 +100,17 @@ def table_diff(
     unmatched rows appear as often as on their side.
     """
     columns = _resolve_columns(left, right, columns)
-    counts = side_counts(left, right, columns)
+    return diff_from_counts(side_counts(left, right, columns), columns, labels, null_safe, source_column)
+
+
+def diff_from_counts(
+    counts: DataFrame,
+    columns: Sequence[str],
+    labels: tuple[str, str] = ("QA", "UAT"),
+    null_safe: bool = False,
+    source_column: str = "Source",
+) -> DataFrame:
+    """The tagged symmetric difference from per-side counts (see :func:`table_diff`)."""
     left_out, right_out = unmatched_counts(counts, null_safe)
     sides = F.array(
         F.struct(F.lit(labels[0]).alias("label"), left_out.cast("bigint").alias("n")),
@@ -96,7 +127,11 @@ def unmatched_rows(
 ) -> DataFrame:
     """Rows of ``left`` with no equal row in ``right`` (an anti join keeping repeats)."""
     columns = _resolve_columns(left, right, columns)
-    counts = side_counts(left, right, columns)
+    return unmatched_from_counts(side_counts(left, right, columns), columns, null_safe)
+
+
+def unmatched_from_counts(counts: DataFrame, columns: Sequence[str], null_safe: bool = False) -> DataFrame:
+    """Left rows without a partner, from per-side counts (see :func:`unmatched_rows`)."""
     left_out, _ = unmatched_counts(counts, null_safe)
     return expand_copies(counts.select(*_cols(columns), left_out.cast("bigint").alias("__copies")), "__copies")
 
@@ -115,7 +150,16 @@ def full_outer_match(
     by expanding counts, never by joining a hot group with itself.
     """
     columns = _resolve_columns(left, right, columns)
-    counts = side_counts(left, right, columns)
+    return full_match_from_counts(side_counts(left, right, columns), columns, flags, null_safe)
+
+
+def full_match_from_counts(
+    counts: DataFrame,
+    columns: Sequence[str],
+    flags: tuple[str, str] = ("in_left", "in_right"),
+    null_safe: bool = False,
+) -> DataFrame:
+    """The full outer match from per-side counts (see :func:`full_outer_match`)."""
     nl, nr = F.col(LEFT_COUNT), F.col(RIGHT_COUNT)
     left_out, right_out = unmatched_counts(counts, null_safe)
     matched = F.when((left_out == 0) & (right_out == 0), nl * nr).otherwise(F.lit(0))
@@ -141,7 +185,11 @@ def side_totals_by(
     null_safe: bool = False,
 ) -> DataFrame:
     """Per value of ``group``: rows per side and rows per side the diff reports."""
-    counts = side_counts(left, right, columns)
+    return totals_from_counts(side_counts(left, right, columns), group, null_safe)
+
+
+def totals_from_counts(counts: DataFrame, group: str, null_safe: bool = False) -> DataFrame:
+    """Per ``group`` totals from per-side counts (see :func:`side_totals_by`)."""
     left_out, right_out = unmatched_counts(counts, null_safe)
     return counts.groupBy(F.col(quote(group))).agg(
         F.sum(LEFT_COUNT).cast("bigint").alias("left_rows"),
@@ -174,13 +222,22 @@ def multiset_checksums(
     small row per task and group.  Equal multisets always agree; different
     ones agree only on a 128-bit hash collision.
     """
-    h1, h2 = row_fingerprints(columns)
+    both = left.select(*_cols(columns), F.lit("l").alias("__side")).unionByName(
+        right.select(*_cols(columns), F.lit("r").alias("__side"))
+    )
+    return tagged_checksums(both, "__side", ("l", "r"), columns, group)
 
-    def summarise(df: DataFrame, side: str) -> DataFrame:
-        return df.select(F.col(quote(group)), F.lit(side).alias("__side"), h1.alias("__h1"), h2.alias("__h2"))
 
-    both = summarise(left, "l").unionByName(summarise(right, "r"))
-    is_l, is_r = F.col("__side") == "l", F.col("__side") == "r"
+def tagged_checksums(
+    df: DataFrame, side_column: str, sides: tuple[str, str], columns: Sequence[str], group: str
+) -> DataFrame:
+    """:func:`multiset_checksums` for one table holding both sides, told apart by ``side_column``."""
+    h1, h2 = row_fingerprints(columns)
+    side = F.col(quote(side_column))
+    both = df.where(side.isin(*sides)).select(
+        F.col(quote(group)), side.alias("__side"), h1.alias("__h1"), h2.alias("__h2")
+    )
+    is_l, is_r = F.col("__side") == sides[0], F.col("__side") == sides[1]
     dec = "decimal(38,0)"
     agg = both.groupBy(F.col(quote(group))).agg(
         F.count(F.when(is_l, 1)).alias("left_rows"),
@@ -219,9 +276,26 @@ def keyed_changes(
     tagged = left.select(*_cols(cols), F.lit("l").alias("__side")).unionByName(
         right.select(*_cols(cols), F.lit("r").alias("__side"))
     )
-    distinct_rows = tagged.groupBy(*_cols(cols), F.col("__side")).agg(F.lit(1).alias("__one")).drop("__one")
+    return tagged_keyed_changes(tagged, "__side", ("l", "r"), keys, compared, value_column, labels)
+
+
+def tagged_keyed_changes(
+    df: DataFrame,
+    side_column: str,
+    sides: tuple[str, str],
+    keys: Sequence[str],
+    compared: Sequence[str],
+    value_column: str,
+    labels: tuple[str, str] = ("left", "right"),
+) -> DataFrame:
+    """:func:`keyed_changes` for one table holding both sides, told apart by ``side_column``."""
+    cols = list(keys) + list(compared)
+    side = F.col(quote(side_column))
+    distinct_rows = (
+        df.where(side.isin(*sides)).select(*_cols(cols), side.alias("__side")).distinct()
+    )
     row = F.struct(*_cols(compared))
-    is_l, is_r = F.col("__side") == "l", F.col("__side") == "r"
+    is_l, is_r = F.col("__side") == sides[0], F.col("__side") == sides[1]
     per_key = distinct_rows.groupBy(*_cols(keys)).agg(
         F.count(F.when(is_l, 1)).alias("__nl"),
         F.count(F.when(is_r, 1)).alias("__nr"),

@@ -27,6 +27,7 @@ PARAMETER_COLUMNS = [
     "status_flag",
 ]
 PARAMETER_KEY = ["system_name", "process_name", "object_name", "parameter_name"]
+SIDES = ("QA", "UAT")
 
 
 def environment_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
@@ -37,41 +38,46 @@ def environment_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return qa, uat
 
 
+def environment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Copies of each distinct parameter row in QA and in UAT, from one scan of the table."""
+    params = load_table(spark, data_dir, "env_parameters")
+    return reconcile.tagged_counts(params, "env", SIDES, PARAMETER_COLUMNS)
+
+
 def parameter_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that differ between QA and UAT under plain equality, tagged by side."""
-    qa, uat = environment_sides(spark, data_dir)
-    return reconcile.table_diff(qa, uat, PARAMETER_COLUMNS, labels=("QA", "UAT"))
+    return reconcile.diff_from_counts(environment_counts(spark, data_dir), PARAMETER_COLUMNS, labels=SIDES)
 
 
 def parameter_diff_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The QA/UAT difference with NULL equal to NULL."""
-    qa, uat = environment_sides(spark, data_dir)
-    return reconcile.table_diff(qa, uat, PARAMETER_COLUMNS, labels=("QA", "UAT"), null_safe=True)
+    counts = environment_counts(spark, data_dir)
+    return reconcile.diff_from_counts(counts, PARAMETER_COLUMNS, labels=SIDES, null_safe=True)
 
 
 def parameter_full_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full outer match on all ten columns with ``in_qa`` / ``in_uat`` flags."""
-    qa, uat = environment_sides(spark, data_dir)
-    return reconcile.full_outer_match(qa, uat, PARAMETER_COLUMNS, flags=("in_qa", "in_uat"))
+    counts = environment_counts(spark, data_dir)
+    return reconcile.full_match_from_counts(counts, PARAMETER_COLUMNS, flags=("in_qa", "in_uat"))
 
 
 def parameters_only_in_qa(spark: SparkSession, data_dir: str) -> DataFrame:
     """QA rows without an equal UAT row, repeated as in QA."""
-    qa, uat = environment_sides(spark, data_dir)
-    return reconcile.unmatched_rows(qa, uat, PARAMETER_COLUMNS)
+    return reconcile.unmatched_from_counts(environment_counts(spark, data_dir), PARAMETER_COLUMNS)
 
 
 def parameter_changes_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per parameter key: missing on a side, ambiguous, or changed."""
-    qa, uat = environment_sides(spark, data_dir)
+    params = load_table(spark, data_dir, "env_parameters")
     compared = [c for c in PARAMETER_COLUMNS if c not in PARAMETER_KEY]
-    return reconcile.keyed_changes(qa, uat, PARAMETER_KEY, compared, "parameter_value", labels=("qa", "uat"))
+    return reconcile.tagged_keyed_changes(
+        params, "env", SIDES, PARAMETER_KEY, compared, "parameter_value", labels=("qa", "uat")
+    )
 
 
 def parameter_drift_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per system: rows per side and rows per side reported by the diff."""
-    qa, uat = environment_sides(spark, data_dir)
-    totals = reconcile.side_totals_by(qa, uat, PARAMETER_COLUMNS, "system_name")
+    totals = reconcile.totals_from_counts(environment_counts(spark, data_dir), "system_name")
     return totals.select(
         "system_name",
         F.col("left_rows").alias("qa_rows"),
@@ -83,8 +89,8 @@ def parameter_drift_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parameter_checksums_by_system(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per system: whether QA and UAT hold the same multiset of rows."""
-    qa, uat = environment_sides(spark, data_dir)
-    sums = reconcile.multiset_checksums(qa, uat, PARAMETER_COLUMNS, "system_name")
+    params = load_table(spark, data_dir, "env_parameters")
+    sums = reconcile.tagged_checksums(params, "env", SIDES, PARAMETER_COLUMNS, "system_name")
     return sums.select(
         "system_name",
         F.col("left_rows").cast("bigint").alias("qa_rows"),
