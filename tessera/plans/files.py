@@ -32,12 +32,14 @@ def write_json_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
 def write_partitioned(df: DataFrame, folder: str, columns: list[str]) -> None:
     """Write ``df`` with one sub-folder per distinct value combination of ``columns``.
 
-    Rows are first clustered by those columns so each task writes few
-    folders; Spark escapes characters that folder names cannot hold, and
+    A rebalance on those columns clusters rows so each task writes few
+    folders, while adaptive execution splits the partition of a hot value
+    (one system holding a third of the rows) over several tasks and merges
+    tiny ones.  Spark escapes characters that folder names cannot hold and
     reads recover the exact values, so names differing only in case stay
     apart.
     """
-    df.repartition(*columns).write.mode("errorifexists").partitionBy(*columns).parquet(folder)
+    df.hint("rebalance", *columns).write.mode("errorifexists").partitionBy(*columns).parquet(folder)
 
 
 def write_parameters_partitioned(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -41,11 +41,25 @@ def _stored_keys(spark: SparkSession, paths: list[str]) -> DataFrame | None:
     return keys
 
 
+# A micro-batch spanning more landing dates than this checks all stored keys.
+MAX_PRUNED_DATES = 10_000
+
+
 def new_lines(spark: SparkSession, batch: DataFrame, stored: list[str]) -> DataFrame:
-    """Lines of a batch not yet stored in any of ``stored``, one per (file_name, line_no)."""
+    """Lines of a batch not yet stored in any of ``stored``, one per (file_name, line_no).
+
+    The stored keys are read only for the landing dates the batch holds, a
+    static partition filter on ``landed_on``, so the check costs in
+    proportion to the batch's dates, not to everything stored so far.
+    """
     lines = feed.distinct_lines(batch).withColumn("landed_on", F.to_date("received_at"))
     seen = _stored_keys(spark, stored)
-    return lines if seen is None else lines.join(seen, KEY, "left_anti")
+    if seen is None:
+        return lines
+    dates = [r[0] for r in lines.select("landed_on").distinct().limit(MAX_PRUNED_DATES + 1).collect()]
+    if len(dates) <= MAX_PRUNED_DATES:
+        seen = seen.where(F.col("landed_on").isin(dates))
+    return lines.join(seen, KEY, "left_anti")
 
 
 def start_feed_ingest(
