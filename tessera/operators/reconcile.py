@@ -36,6 +36,28 @@ def _resolve_columns(left: DataFrame, right: DataFrame, columns: Sequence[str] |
     return list(columns)
 
 
+def _counts(
+    left: DataFrame,
+    right: DataFrame | None,
+    columns: Sequence[str] | None,
+    sides: tuple[str, str],
+    side_column: str | None,
+) -> tuple[DataFrame, list[str]]:
+    """Per-side counts from two tables, or from one table whose ``side_column`` holds ``sides``."""
+    if side_column is None:
+        if right is None:
+            raise ValueError("give a right table, or a side column of the left table")
+        columns = _resolve_columns(left, right, columns)
+        return side_counts(left, right, columns), columns
+    if right is not None:
+        raise ValueError("with a side column both sides come from the left table")
+    columns = list(columns) if columns is not None else [c for c in left.columns if c != side_column]
+    missing = [c for c in [*columns, side_column] if c not in left.columns]
+    if missing:
+        raise ValueError(f"unknown columns: {missing}")
+    return tagged_counts(left, side_column, sides, columns), columns
+
+
 def side_counts(left: DataFrame, right: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per distinct row of ``columns`` with its copy count per side.
 
@@ -85,11 +107,12 @@ def unmatched_counts(counts: DataFrame, null_safe: bool) -> tuple[Column, Column
 
 def table_diff(
     left: DataFrame,
-    right: DataFrame,
+    right: DataFrame | None = None,
     columns: Sequence[str] | None = None,
     labels: tuple[str, str] = ("QA", "UAT"),
     null_safe: bool = False,
     source_column: str = "Source",
+    side_column: str | None = None,
 ) -> DataFrame:
     """Symmetric difference of two tables, each row tagged with its side.
 
@@ -98,9 +121,13 @@ def table_diff(
     so rows holding a NULL are always reported; ``null_safe=True`` treats NULL
     as equal to NULL.  Matched rows give nothing however often they repeat;
     unmatched rows appear as often as on their side.
+
+    The sides are ``left`` and ``right``; or, with ``side_column``, the rows
+    of ``left`` whose side column equals ``labels[0]`` and ``labels[1]``,
+    which reads that table once.
     """
-    columns = _resolve_columns(left, right, columns)
-    return diff_from_counts(side_counts(left, right, columns), columns, labels, null_safe, source_column)
+    counts, columns = _counts(left, right, columns, labels, side_column)
+    return diff_from_counts(counts, columns, labels, null_safe, source_column)
 
 
 def diff_from_counts(
@@ -123,11 +150,19 @@ def diff_from_counts(
 
 
 def unmatched_rows(
-    left: DataFrame, right: DataFrame, columns: Sequence[str] | None = None, null_safe: bool = False
+    left: DataFrame,
+    right: DataFrame | None = None,
+    columns: Sequence[str] | None = None,
+    null_safe: bool = False,
+    sides: tuple[str, str] = ("left", "right"),
+    side_column: str | None = None,
 ) -> DataFrame:
-    """Rows of ``left`` with no equal row in ``right`` (an anti join keeping repeats)."""
-    columns = _resolve_columns(left, right, columns)
-    return unmatched_from_counts(side_counts(left, right, columns), columns, null_safe)
+    """Rows of ``left`` with no equal row in ``right`` (an anti join keeping repeats).
+
+    With ``side_column`` both sides are rows of ``left`` told apart by ``sides``.
+    """
+    counts, columns = _counts(left, right, columns, sides, side_column)
+    return unmatched_from_counts(counts, columns, null_safe)
 
 
 def unmatched_from_counts(counts: DataFrame, columns: Sequence[str], null_safe: bool = False) -> DataFrame:
@@ -138,19 +173,22 @@ def unmatched_from_counts(counts: DataFrame, columns: Sequence[str], null_safe:
 
 def full_outer_match(
     left: DataFrame,
-    right: DataFrame,
+    right: DataFrame | None = None,
     columns: Sequence[str] | None = None,
     flags: tuple[str, str] = ("in_left", "in_right"),
     null_safe: bool = False,
+    sides: tuple[str, str] = ("left", "right"),
+    side_column: str | None = None,
 ) -> DataFrame:
     """Full outer equi-match on all compared columns, with a presence flag per side.
 
     Equal rows pair up as a join would, so ``a`` left copies and ``b`` right
     copies give ``a * b`` rows flagged on both sides.  The pairs are produced
-    by expanding counts, never by joining a hot group with itself.
+    by expanding counts, never by joining a hot group with itself.  With
+    ``side_column`` both sides are rows of ``left`` told apart by ``sides``.
     """
-    columns = _resolve_columns(left, right, columns)
-    return full_match_from_counts(side_counts(left, right, columns), columns, flags, null_safe)
+    counts, columns = _counts(left, right, columns, sides, side_column)
+    return full_match_from_counts(counts, columns, flags, null_safe)
 
 
 def full_match_from_counts(

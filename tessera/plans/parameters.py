@@ -46,24 +46,28 @@ def environment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parameter_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows that differ between QA and UAT under plain equality, tagged by side."""
-    return reconcile.diff_from_counts(environment_counts(spark, data_dir), PARAMETER_COLUMNS, labels=SIDES)
+    params = load_table(spark, data_dir, "env_parameters")
+    return reconcile.table_diff(params, columns=PARAMETER_COLUMNS, labels=SIDES, side_column="env")
 
 
 def parameter_diff_null_safe(spark: SparkSession, data_dir: str) -> DataFrame:
     """The QA/UAT difference with NULL equal to NULL."""
-    counts = environment_counts(spark, data_dir)
-    return reconcile.diff_from_counts(counts, PARAMETER_COLUMNS, labels=SIDES, null_safe=True)
+    params = load_table(spark, data_dir, "env_parameters")
+    return reconcile.table_diff(params, columns=PARAMETER_COLUMNS, labels=SIDES, null_safe=True, side_column="env")
 
 
 def parameter_full_match(spark: SparkSession, data_dir: str) -> DataFrame:
     """Full outer match on all ten columns with ``in_qa`` / ``in_uat`` flags."""
-    counts = environment_counts(spark, data_dir)
-    return reconcile.full_match_from_counts(counts, PARAMETER_COLUMNS, flags=("in_qa", "in_uat"))
+    params = load_table(spark, data_dir, "env_parameters")
+    return reconcile.full_outer_match(
+        params, columns=PARAMETER_COLUMNS, flags=("in_qa", "in_uat"), sides=SIDES, side_column="env"
+    )
 
 
 def parameters_only_in_qa(spark: SparkSession, data_dir: str) -> DataFrame:
     """QA rows without an equal UAT row, repeated as in QA."""
-    return reconcile.unmatched_from_counts(environment_counts(spark, data_dir), PARAMETER_COLUMNS)
+    params = load_table(spark, data_dir, "env_parameters")
+    return reconcile.unmatched_rows(params, columns=PARAMETER_COLUMNS, sides=SIDES, side_column="env")
 
 
 def parameter_changes_keyed(spark: SparkSession, data_dir: str) -> DataFrame:
