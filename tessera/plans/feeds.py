@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.operators import maintenance, merge, protect, reconcile
 from tessera.operators.entity import connected_components
 from tessera.operators.pii import normalized_email, normalized_ssn
-from tessera.plans import protection
+from tessera.plans import change_merge, protection
 from tessera.sources import extract, feed
 from tessera.sources.files import read_json
 from tessera.sources.tables import load_table
@@ -18,7 +18,6 @@ EMPLOYEE_SCHEMA = (
     "emp_id bigint, first_name string, last_name string, occupation string, email string, ssn string, "
     "salary int, dob date"
 )
-CHANGE_FIELDS = list(feed.CHANGE_FIELDS)
 COMPARED_FIELDS = ["first_name", "last_name", "occupation", "email", "ssn", "salary", "dob"]
 
 
@@ -103,22 +102,17 @@ def copy_sources_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(target)
 
 
-def merged_employees(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """Employees after the whole feed (not yet stored) and the quarantined lines."""
-    parsed = materialize(feed.parse_feed(feed.distinct_lines(load_table(spark, data_dir, "feed_lines"))), "feed_parsed")
+def merged_employees(spark: SparkSession, base: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """``base`` after all valid feed ``lines`` (nothing stored), and the invalid lines."""
+    parsed = materialize(feed.parse_feed(feed.distinct_lines(lines)), "feed_parsed")
     valid = parsed.where(F.col("reason").isNull())
-    state = merge.change_state(valid, "emp_id", CHANGE_FIELDS)
-    base = load_table(spark, data_dir, "employees")
-    return merge.apply_state(base, state, "emp_id", CHANGE_FIELDS), feed.quarantined(parsed)
+    return merge.apply_changes(base, valid, "emp_id"), feed.quarantined(parsed)
 
 
 def employee_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee table after applying the feed's upserts and deletes in change order."""
-    table = maintenance.create_stored_table(spark, load_table(spark, data_dir, "employees"), "employees_merged")
-    result, quarantine = merged_employees(spark, data_dir)
-    quarantine.write.mode("errorifexists").parquet(new_folder(spark, "feed_quarantine"))
-    maintenance.replace_table(spark, table, result)
-    return spark.table(table)
+    target = change_merge.start_merge_target(spark, load_table(spark, data_dir, "employees"), "emp_id", "employees_merged")
+    return change_merge.merge_feed(spark, f"{data_dir.rstrip('/')}/feed_lines.parquet", target)
 
 
 def converted_extract(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -202,7 +196,11 @@ def protected_sync_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     keys = protect.keyring_keys(keyring)
     alias = protection.alias_for_code(keyring, 2)
     table = protection.protected_table(spark, load_table(spark, data_dir, "employees"), keys, alias)
-    current, quarantine = merged_employees(spark, data_dir)
+    # The plaintext base exists only inside this plan: decrypted, merged, re-protected.
+    plain = protect.decrypt_columns(
+        spark.table(table), protection.PROTECTED_COLUMNS, keys, alias, protection.PLAIN_TYPES
+    )
+    current, quarantine = merged_employees(spark, plain, load_table(spark, data_dir, "feed_lines"))
     quarantine.write.mode("errorifexists").parquet(new_folder(spark, "feed_quarantine"))
     protection.sync_protected(spark, table, current, "emp_id", protection.PROTECTED_COLUMNS, keys, alias)
     return spark.table(table)

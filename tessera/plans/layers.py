@@ -19,8 +19,6 @@ from tessera.sources import extract, feed
 from tessera.sources.tables import load_table
 from tessera.workspace import new_folder
 
-CHANGE_FIELDS = list(feed.CHANGE_FIELDS)
-
 
 def _write(df: DataFrame, folder: str) -> DataFrame:
     df.write.mode("errorifexists").parquet(folder)
@@ -42,8 +40,9 @@ def build_layers(spark: SparkSession, data_dir: str, root: str) -> dict[str, Dat
         "extract_quarantine": _write(extract.rejected(parsed_extract), f"{root}/stage/extract_quarantine"),
         "employees": _write(raw["employees"], f"{root}/stage/employees"),
     }
-    state = merge.change_state(stage["feed_records"], "emp_id", CHANGE_FIELDS)
-    current = merge.apply_state(stage["employees"], state, "emp_id", CHANGE_FIELDS).withColumn("source", F.lit("employees"))
+    current = merge.apply_changes(stage["employees"], stage["feed_records"], "emp_id").withColumn(
+        "source", F.lit("employees")
+    )
     fields = [c for c in current.columns if c not in ("emp_id", "source")]
     # The latest line per id: a max over structs, combined map-side for busy ids.
     legacy = (

@@ -7,8 +7,7 @@ files it has not yet committed.  Each micro-batch is written idempotently:
 lines whose ``(file_name, line_no)`` is already stored are dropped before
 writing, so a batch replayed after a failure, or a file landed twice, adds
 nothing.  Stored outputs are partitioned by landing date, and the
-already-stored check joins on it, so dynamic partition pruning limits that
-check to the dates a batch touches.
+already-stored check reads only the dates a batch holds.
 """
 
 from __future__ import annotations
@@ -17,49 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tessera.operators import maintenance, merge
+from tessera.plans.change_merge import LINE_KEY, MergeTarget, merge_lines, unseen_lines
 from tessera.sources import feed
 from tessera.workspace import materialize
 
 FEED_LINE_SCHEMA = "file_name string, line_no bigint, line string, received_at timestamp_ntz"
-KEY = ["landed_on", "file_name", "line_no"]
 
 
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark._jsc.hadoopConfiguration()).exists(p)
-
-
-def _stored_keys(spark: SparkSession, paths: list[str]) -> DataFrame | None:
-    frames = [spark.read.parquet(p).select(*KEY) for p in paths if _exists(spark, p)]
-    if not frames:
-        return None
-    keys = frames[0]
-    for f in frames[1:]:
-        keys = keys.unionByName(f)
-    return keys
-
-
-# A micro-batch spanning more landing dates than this checks all stored keys.
-MAX_PRUNED_DATES = 10_000
-
-
-def new_lines(spark: SparkSession, batch: DataFrame, stored: list[str]) -> DataFrame:
-    """Lines of a batch not yet stored in any of ``stored``, one per (file_name, line_no).
-
-    The stored keys are read only for the landing dates the batch holds, a
-    static partition filter on ``landed_on``, so the check costs in
-    proportion to the batch's dates, not to everything stored so far.
-    """
-    lines = feed.distinct_lines(batch).withColumn("landed_on", F.to_date("received_at"))
-    seen = _stored_keys(spark, stored)
-    if seen is None:
-        return lines
-    dates = [r[0] for r in lines.select("landed_on").distinct().limit(MAX_PRUNED_DATES + 1).collect()]
-    if len(dates) <= MAX_PRUNED_DATES:
-        seen = seen.where(F.col("landed_on").isin(dates))
-    return lines.join(seen, KEY, "left_anti")
+def _stream(spark: SparkSession, landing: str, files_per_batch: int | None) -> DataFrame:
+    reader = spark.readStream.schema(FEED_LINE_SCHEMA)
+    if files_per_batch:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    return reader.parquet(landing)
 
 
 def start_feed_ingest(
@@ -76,15 +44,11 @@ def start_feed_ingest(
     batches of ``files_per_batch`` files, and stops; start it again to pick
     up newer files.
     """
-    reader = spark.readStream.schema(FEED_LINE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(landing)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_lines(spark, batch, [records, quarantine])
+        fresh = unseen_lines(spark, batch, [records, quarantine])
         parsed = materialize(feed.parse_feed(fresh).withColumn("landed_on", F.to_date("received_at")), "feed_batch")
-        parsed.where(F.col("reason").isNotNull()).select("landed_on", "file_name", "line_no", "line", "reason").write.mode(
+        parsed.where(F.col("reason").isNotNull()).select(*LINE_KEY, "line", "reason").write.mode(
             "append"
         ).partitionBy("landed_on").parquet(quarantine)
         parsed.where(F.col("reason").isNull()).select("landed_on", *feed.FEED_RECORD_COLUMNS).write.mode(
@@ -92,7 +56,8 @@ def start_feed_ingest(
         ).partitionBy("landed_on").parquet(records)
 
     return (
-        stream.writeStream.foreachBatch(write_batch)
+        _stream(spark, landing, files_per_batch)
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
@@ -103,51 +68,22 @@ def start_employee_upserts(
     spark: SparkSession,
     landing: str,
     checkpoint: str,
-    state_table: str,
-    employee_table: str,
-    base: DataFrame,
-    applied: str,
-    quarantine: str,
+    target: MergeTarget,
     files_per_batch: int | None = None,
 ) -> StreamingQuery:
-    """Apply landed feed lines to the stored employee table, batch by batch.
+    """Merge landed feed lines into a stored merge target, micro-batch by micro-batch.
 
-    ``state_table`` is a stored change-state table (see
-    :mod:`tessera.operators.merge`) and ``employee_table`` the stored table
-    rebuilt from ``base`` and the state after every batch.  Because states
-    merge by ``max``, late changes land in change order and replayed lines
-    change nothing; ``applied`` records every applied line as well.
+    Each batch goes through the same merge as the batch job, so late changes
+    still land in change order and the final table equals the batch merge.
     """
-    reader = spark.readStream.schema(FEED_LINE_SCHEMA)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    stream = reader.parquet(landing)
-    fields = list(feed.CHANGE_FIELDS)
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
-        fresh = new_lines(spark, batch, [applied, quarantine])
-        parsed = materialize(feed.parse_feed(fresh).withColumn("landed_on", F.to_date("received_at")), "feed_batch")
-        valid = parsed.where(F.col("reason").isNull())
-        batch_state = merge.change_state(valid, "emp_id", fields)
-        new_state = merge.merge_states(spark.table(state_table), batch_state, "emp_id")
-        maintenance.replace_table(spark, state_table, new_state)
-        maintenance.replace_table(
-            spark, employee_table, merge.apply_state(base, spark.table(state_table), "emp_id", fields)
-        )
-        parsed.where(F.col("reason").isNotNull()).select("landed_on", "file_name", "line_no", "line", "reason").write.mode(
-            "append"
-        ).partitionBy("landed_on").parquet(quarantine)
-        valid.select(*KEY).write.mode("append").partitionBy("landed_on").parquet(applied)
+        merge_lines(spark, batch, target)
 
     return (
-        stream.writeStream.foreachBatch(write_batch)
+        _stream(spark, landing, files_per_batch)
+        .writeStream.foreachBatch(write_batch)
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
-
-
-def empty_change_state(spark: SparkSession) -> DataFrame:
-    """A change state with no changes, to start a stored state table from."""
-    no_lines = spark.createDataFrame([], FEED_LINE_SCHEMA)
-    return merge.change_state(feed.parse_feed(no_lines), "emp_id", list(feed.CHANGE_FIELDS))

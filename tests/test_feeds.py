@@ -78,10 +78,10 @@ def test_change_merge_matches_sequential_application(spark, request, folder):
 def test_merge_is_independent_of_arrival_order(spark, sf001):
     parsed = feed.parse_feed(feed.distinct_lines(load_table(spark, sf001, "feed_lines")))
     valid = parsed.where(F.col("reason").isNull())
-    fields = list(feed.CHANGE_FIELDS)
-    whole = merge.change_state(valid, "emp_id", fields)
+    schema = load_table(spark, sf001, "employees").schema
+    whole = merge.change_state(valid, "emp_id", schema)
     parts = valid.randomSplit([0.3, 0.3, 0.4], seed=3)
-    states = [merge.change_state(p, "emp_id", fields) for p in parts]
+    states = [merge.change_state(p, "emp_id", schema) for p in parts]
     random.Random(5).shuffle(states)
     combined = merge.merge_states(merge.merge_states(states[0], states[1], "emp_id"), states[2], "emp_id")
     combined = merge.merge_states(combined, states[0], "emp_id")
