@@ -29,6 +29,7 @@ class SplitReport:
     files: int
     records_out: int
     max_file_records: int
+    record_schema: str | None = None
 
 
 def _files_written(spark: SparkSession, target: str, fmt: str = "text") -> tuple[int, int, int]:
@@ -70,8 +71,9 @@ def split_json(
     """Rewrite JSON-lines ``source`` as files of about ``records_per_file`` records.
 
     Malformed lines go to ``quarantine`` with file name and line number.  The
-    default counts once and writes ``ceil(records / n)`` files (at least 1);
-    ``strict=True`` caps every file at ``n`` records in one pass.
+    default counts once, inferring the records' schema in the same pass, and
+    writes ``ceil(records / n)`` files (at least 1); ``strict=True`` caps
+    every file at ``n`` records in one pass with no count first.
     """
     if records_per_file <= 0:
         raise ValueError("records_per_file must be positive")
@@ -83,12 +85,17 @@ def split_json(
         files, out, biggest = _files_written(spark, target)
         rejected = lines.where("malformed").count()
         return SplitReport(out, rejected, files, out, biggest)
-    counts = lines.agg(F.count_if("is_record").alias("r"), F.count_if("malformed").alias("m")).first()
+    # One pass counts records and malformed lines and infers the records' schema.
+    counts = lines.agg(
+        F.count_if("is_record").alias("r"),
+        F.count_if("malformed").alias("m"),
+        F.schema_of_variant_agg(F.when(F.col("is_record"), F.try_parse_json(F.col("line")))).alias("s"),
+    ).first()
     records_in, rejected = int(counts["r"]), int(counts["m"])
     files = max(1, -(-records_in // records_per_file))
     records.repartition(files).write.mode("errorifexists").text(target)
     written, out, biggest = _files_written(spark, target)
-    return SplitReport(records_in, rejected, files, out, biggest)
+    return SplitReport(records_in, rejected, files, out, biggest, counts["s"])
 
 
 def split_delimited(

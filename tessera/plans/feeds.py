@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tessera.operators import maintenance, merge, protect, reconcile
 from tessera.operators.entity import connected_components
@@ -21,15 +22,18 @@ EMPLOYEE_SCHEMA = (
 COMPARED_FIELDS = ["first_name", "last_name", "occupation", "email", "ssn", "salary", "dob"]
 
 
-def ingest_feed(spark: SparkSession, feed_location: str, target: str, quarantine: str) -> DataFrame:
+def ingest_feed(
+    spark: SparkSession, feed_location: str, schema: StructType, target: str, quarantine: str
+) -> DataFrame:
     """Validate landed feed lines and write typed records and a quarantine.
 
     ``feed_location`` holds landed lines (file_name, line_no, line,
-    received_at) as Parquet; records are typed by the declared record layout
-    of :mod:`tessera.sources.feed`, never inferred.  Returns the typed table
-    as written.
+    received_at) as Parquet; records are typed by the declared record
+    ``schema`` (see :data:`tessera.sources.feed.FEED_RECORD_SCHEMA`), never
+    inferred.  Returns the typed table as written.
     """
-    parsed = materialize(feed.parse_feed(feed.distinct_lines(spark.read.parquet(feed_location))), "feed_parsed")
+    lines = feed.distinct_lines(spark.read.parquet(feed_location))
+    parsed = materialize(feed.parse_feed(lines, schema), "feed_parsed")
     feed.quarantined(parsed).write.mode("errorifexists").parquet(quarantine)
     feed.valid_records(parsed).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
@@ -40,15 +44,22 @@ def feed_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_feed(
         spark,
         f"{data_dir.rstrip('/')}/feed_lines.parquet",
+        feed.FEED_RECORD_SCHEMA,
         new_folder(spark, "feed_records"),
         new_folder(spark, "feed_quarantine"),
     )
 
 
-def ingest_extract(spark: SparkSession, extract_location: str, target: str, quarantine: str) -> DataFrame:
-    """Convert landed extract lines by their headers; write typed rows and a quarantine."""
+def ingest_extract(
+    spark: SparkSession, extract_location: str, schema: StructType, target: str, quarantine: str
+) -> DataFrame:
+    """Convert landed extract lines by their headers into ``schema``; write typed rows and a quarantine.
+
+    ``extract_location`` holds landed lines (file_name, line_no, line) as
+    Parquet, line 0 of each file its header.  Returns the typed table as written.
+    """
     lines = spark.read.parquet(extract_location).distinct()
-    parsed = materialize(extract.parse_extract(lines), "extract_parsed")
+    parsed = materialize(extract.parse_extract(lines, schema), "extract_parsed")
     extract.rejected(parsed).write.mode("errorifexists").parquet(quarantine)
     extract.converted(parsed).write.mode("errorifexists").parquet(target)
     return spark.read.parquet(target)
@@ -59,6 +70,7 @@ def extract_ingest_validated(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_extract(
         spark,
         f"{data_dir.rstrip('/')}/extract_lines.parquet",
+        extract.EXTRACT_SCHEMA,
         new_folder(spark, "extract_records"),
         new_folder(spark, "extract_quarantine"),
     )

@@ -10,13 +10,36 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import (
+    ByteType,
+    DateType,
+    IntegerType,
+    LongType,
+    ShortType,
+    StringType,
+    StructField,
+    StructType,
+)
 
 from tessera.operators.relational import evaluate_once
 
-EXTRACT_FIELDS = ["emp_id", "first_name", "last_name", "occupation", "email", "ssn", "salary", "dob"]
-TEXT_FIELDS = ["first_name", "last_name", "occupation", "email", "ssn"]
+# The declared layout of an extract row, in the employee table's types.
+EXTRACT_SCHEMA = StructType(
+    [
+        StructField("emp_id", LongType()),
+        StructField("first_name", StringType()),
+        StructField("last_name", StringType()),
+        StructField("occupation", StringType()),
+        StructField("email", StringType()),
+        StructField("ssn", StringType()),
+        StructField("salary", IntegerType()),
+        StructField("dob", DateType()),
+    ]
+)
+EXTRACT_FIELDS = [f.name for f in EXTRACT_SCHEMA.fields]
 NULL_MARKER = r"\N"
 EXTRACT_RECORD_COLUMNS = ["file_name", "line_no", *EXTRACT_FIELDS]
+INTEGRAL = (ByteType, ShortType, IntegerType, LongType)
 
 
 def strip_line_end(c: Column) -> Column:
@@ -47,51 +70,64 @@ def _trimmed(c: Column) -> Column:
     return F.when((t == "") | (t == NULL_MARKER), F.lit(None)).otherwise(t)
 
 
-def parse_extract(lines: DataFrame) -> DataFrame:
-    """Every data line (line_no above 0) with typed fields and, if rejected, a reason."""
+def _convert(raw: Column, data_type) -> tuple[Column, Column | None]:
+    """(value, text) for one field: text is what had to convert (NULL when nothing had to)."""
+    if isinstance(data_type, StringType):
+        return _nullable(raw), None
+    text = _trimmed(raw)
+    if isinstance(data_type, INTEGRAL):
+        digits = F.when(text.rlike(r"^-?[0-9]{1,3}(,[0-9]{3})+$"), F.regexp_replace(text, ",", "")).otherwise(text)
+        return F.when(digits.rlike(r"^[+-]?[0-9]+$"), digits.try_cast(data_type.simpleString())), text
+    if isinstance(data_type, DateType):
+        iso = F.when(text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), text.try_cast("date"))
+        us = F.when(
+            text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
+            F.regexp_replace(text, r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", "$3-$1-$2").try_cast("date"),
+        )
+        return F.coalesce(iso, us), text
+    return text.try_cast(data_type.simpleString()), text
+
+
+def parse_extract(lines: DataFrame, schema: StructType = EXTRACT_SCHEMA) -> DataFrame:
+    """Every data line (line_no above 0) typed by ``schema``, with a reason when rejected.
+
+    Fields are split on tabs and mapped to ``schema``'s names through each
+    file's header.  An empty field or ``\\N`` is NULL; text fields keep their
+    text as it is; integral fields ignore outer blanks and thousands commas;
+    dates are ``yyyy-MM-dd`` or ``MM/dd/yyyy``.  A line with fewer fields
+    than its header, with a non-blank extra field, or with a field that does
+    not convert is rejected whole.
+    """
     data = lines.where(F.col("line_no") > 0)
     joined = data.join(headers(lines), "file_name", "left").withColumn("__f", split_fields(F.col("line")))
-    raw = {f: F.try_element_at(F.col("__f"), F.array_position(F.col("__header"), f).cast("int")) for f in EXTRACT_FIELDS}
-    emp_text = _trimmed(raw["emp_id"])
-    salary_text = _trimmed(raw["salary"])
-    dob_text = _trimmed(raw["dob"])
-    salary_digits = F.when(
-        salary_text.rlike(r"^-?[0-9]{1,3}(,[0-9]{3})+$"), F.regexp_replace(salary_text, ",", "")
-    ).otherwise(salary_text)
-    emp_id = F.when(emp_text.rlike(r"^[+-]?[0-9]+$"), emp_text.try_cast("bigint"))
-    salary = F.when(salary_digits.rlike(r"^[+-]?[0-9]+$"), salary_digits.try_cast("int"))
-    iso = F.when(dob_text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"), dob_text.try_cast("date"))
-    us = F.when(
-        dob_text.rlike(r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"),
-        F.regexp_replace(dob_text, r"^([0-9]{2})/([0-9]{2})/([0-9]{4})$", "$3-$1-$2").try_cast("date"),
-    )
-    dob = F.coalesce(iso, us)
+    converted = {}
+    for field in schema.fields:
+        raw = F.try_element_at(F.col("__f"), F.array_position(F.col("__header"), field.name).cast("int"))
+        converted[field.name] = _convert(raw, field.dataType)
     n = F.size(F.col("__f"))
     header_size = F.size(F.col("__header"))
     reason = (
         F.when(F.col("__header").isNull(), F.lit("no_header"))
         .when(n < header_size, F.lit("short_line"))
         .when((n > header_size + 1) | ((n == header_size + 1) & (F.trim(F.element_at("__f", -1)) != "")), F.lit("extra_fields"))
-        .when(emp_text.isNotNull() & emp_id.isNull(), F.lit("bad_emp_id"))
-        .when(salary_text.isNotNull() & salary.isNull(), F.lit("bad_salary"))
-        .when(dob_text.isNotNull() & dob.isNull(), F.lit("bad_dob"))
     )
+    for name, (value, text) in converted.items():
+        if text is not None:
+            reason = reason.when(text.isNotNull() & value.isNull(), F.lit(f"bad_{name}"))
     parsed = joined.select(
         "file_name",
         "line_no",
         "line",
-        emp_id.alias("emp_id"),
-        *[_nullable(raw[f]).alias(f) for f in TEXT_FIELDS],
-        salary.alias("salary"),
-        dob.alias("dob"),
+        *[value.alias(name) for name, (value, _) in converted.items()],
         reason.alias("reason"),
     )
     return evaluate_once(parsed)
 
 
 def converted(parsed: DataFrame) -> DataFrame:
-    """Lines that convert, in the extract record layout."""
-    return parsed.where(F.col("reason").isNull()).select(*EXTRACT_RECORD_COLUMNS)
+    """Lines that convert: file name, line number and the typed fields."""
+    fields = [c for c in parsed.columns if c not in ("file_name", "line_no", "line", "reason")]
+    return parsed.where(F.col("reason").isNull()).select("file_name", "line_no", *fields)
 
 
 def rejected(parsed: DataFrame) -> DataFrame:
