@@ -216,3 +216,149 @@ def protected_sync_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine.write.mode("errorifexists").parquet(new_folder(spark, "feed_quarantine"))
     protection.sync_protected(spark, table, current, "emp_id", protection.PROTECTED_COLUMNS, keys, alias)
     return spark.table(table)
+
+
+# Valid change records, one per file and line: the validity rules in DuckDB's JSON functions.
+_FEED_TEXT_FIELDS = ["first_name", "last_name", "occupation", "email", "ssn"]
+_ORDER = "{'c': changed_at, 'r': received_at, 'f': file_name, 'n': line_no}"
+FEED_INGEST_VALIDATED_SQL = r"""
+WITH l AS (SELECT DISTINCT file_name, line_no, line, received_at FROM feed_lines),
+t AS (
+  SELECT *, json_valid(line) AS ok,
+         CASE WHEN json_valid(line) THEN json_type(line) END AS jt,
+         CASE WHEN json_valid(line) THEN json_type(line, '$.emp_id') END AS t_emp,
+         CASE WHEN json_valid(line) THEN json_type(line, '$.op') END AS t_op,
+         CASE WHEN json_valid(line) THEN json_type(line, '$.changed_at') END AS t_ch,
+         CASE WHEN json_valid(line) THEN json_type(line, '$.salary') END AS t_sal,
+         CASE WHEN json_valid(line) THEN line->>'$.op' END AS op_text,
+         CASE WHEN json_valid(line) THEN line->>'$.changed_at' END AS ch,
+         CASE WHEN json_valid(line) THEN line->>'$.salary' END AS sal,
+         CASE WHEN json_valid(line) THEN line->>'$.emp_id' END AS emp_text,
+         CASE WHEN json_valid(line) THEN line->>'$.first_name' END AS first_name,
+         CASE WHEN json_valid(line) THEN line->>'$.last_name' END AS last_name,
+         CASE WHEN json_valid(line) THEN line->>'$.occupation' END AS occupation,
+         CASE WHEN json_valid(line) THEN line->>'$.email' END AS email,
+         CASE WHEN json_valid(line) THEN line->>'$.ssn' END AS ssn
+  FROM l),
+v AS (
+  SELECT *,
+         coalesce(jt = 'OBJECT'
+           AND t_emp IN ('BIGINT', 'UBIGINT') AND TRY_CAST(emp_text AS BIGINT) IS NOT NULL
+           AND t_op = 'VARCHAR' AND op_text IN ('I', 'U', 'D')
+           AND t_ch = 'VARCHAR' AND regexp_full_match(ch, '\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}')
+           AND try_strptime(ch, '%Y-%m-%dT%H:%M:%S.%f') IS NOT NULL
+           AND (t_sal IS NULL OR t_sal = 'NULL'
+                OR (t_sal IN ('BIGINT', 'UBIGINT') AND TRY_CAST(sal AS INTEGER) IS NOT NULL)
+                OR (t_sal = 'VARCHAR' AND regexp_full_match(sal, '[0-9]+') AND TRY_CAST(sal AS INTEGER) IS NOT NULL)),
+           false) AS valid
+  FROM t)
+SELECT file_name, line_no, TRY_CAST(emp_text AS BIGINT) AS emp_id, op_text AS op,
+       CAST(try_strptime(ch, '%Y-%m-%dT%H:%M:%S.%f') AS TIMESTAMP) AS changed_at,
+       first_name, last_name, occupation, email, ssn, TRY_CAST(sal AS INTEGER) AS salary, received_at
+FROM v WHERE valid
+"""
+
+_HAS = {f: f"coalesce(CASE WHEN json_valid(line) THEN json_exists(line, '$.{f}') END, false)" for f in [*_FEED_TEXT_FIELDS, "salary"]}
+_SET_COLUMNS = ",\n       ".join(
+    f"max({_ORDER}) FILTER (WHERE op IN ('I', 'U') AND {_HAS[f]}) AS {f}_o, "
+    f"arg_max_null({f}, {_ORDER}) FILTER (WHERE op IN ('I', 'U') AND {_HAS[f]}) AS {f}_v"
+    for f in [*_FEED_TEXT_FIELDS, "salary"]
+)
+_FINAL_COLUMNS = ",\n       ".join(
+    f"CASE WHEN a.{f}_o IS NOT NULL AND (a.del_o IS NULL OR a.{f}_o > a.del_o) THEN a.{f}_v "
+    f"WHEN a.del_o IS NULL THEN e.{f} END AS {f}"
+    for f in [*_FEED_TEXT_FIELDS, "salary"]
+)
+
+# The employee table after the valid changes, in change order.
+EMPLOYEE_CHANGE_MERGE_SQL = f"""
+WITH r AS (
+  SELECT v.*, l.line FROM ({FEED_INGEST_VALIDATED_SQL}) v
+  JOIN (SELECT DISTINCT file_name, line_no, line FROM feed_lines) l USING (file_name, line_no)),
+a AS (
+  SELECT emp_id,
+       max({_ORDER}) FILTER (WHERE op = 'D') AS del_o,
+       max({_ORDER}) FILTER (WHERE op IN ('I', 'U')) AS up_o,
+       {_SET_COLUMNS}
+  FROM r GROUP BY emp_id)
+SELECT coalesce(e.emp_id, a.emp_id) AS emp_id,
+       {_FINAL_COLUMNS},
+       CASE WHEN a.del_o IS NULL THEN e.dob END AS dob
+FROM employees e FULL OUTER JOIN a ON e.emp_id = a.emp_id
+WHERE a.emp_id IS NULL
+   OR (a.del_o IS NULL AND (e.emp_id IS NOT NULL OR a.up_o IS NOT NULL))
+   OR a.up_o > a.del_o
+"""
+
+
+def _extract_sql(distinct_lines: bool) -> str:
+    """Converted extract lines (and rejects flagged) in DuckDB, mapping fields through each file's header."""
+    data = "SELECT DISTINCT file_name, line_no, line" if distinct_lines else "SELECT file_name, line_no, line"
+    nullable = "CASE WHEN {x} = '' OR {x} = '\\N' THEN NULL ELSE {x} END"
+    raw = {f: f"fs[list_position(hdr, '{f}')]" for f in extract.EXTRACT_FIELDS}
+    text = {f: nullable.format(x=raw[f]) for f in ["first_name", "last_name", "occupation", "email", "ssn"]}
+    trimmed = {f: nullable.format(x=f"trim({raw[f]})") for f in ["emp_id", "salary", "dob"]}
+    return rf"""
+WITH h AS (
+  SELECT DISTINCT file_name,
+         list_transform(string_split(regexp_replace(line, '\r$', ''), chr(9)), lambda x: lower(trim(x))) AS hdr
+  FROM extract_lines WHERE line_no = 0),
+d AS ({data} FROM extract_lines WHERE line_no > 0),
+f AS (
+  SELECT d.file_name, d.line_no, h.hdr, string_split(regexp_replace(d.line, '\r$', ''), chr(9)) AS fs
+  FROM d LEFT JOIN h USING (file_name)),
+t AS (
+  SELECT file_name, line_no, hdr, fs,
+         {trimmed["emp_id"]} AS t_emp, {trimmed["salary"]} AS t_sal, {trimmed["dob"]} AS t_dob,
+         {text["first_name"]} AS first_name, {text["last_name"]} AS last_name,
+         {text["occupation"]} AS occupation, {text["email"]} AS email, {text["ssn"]} AS ssn
+  FROM f),
+c AS (
+  SELECT *,
+         CASE WHEN regexp_full_match(t_emp, '[+-]?[0-9]+') THEN TRY_CAST(t_emp AS BIGINT) END AS emp_id,
+         CASE WHEN regexp_full_match(s_digits, '[+-]?[0-9]+') THEN TRY_CAST(s_digits AS INTEGER) END AS salary,
+         coalesce(
+           CASE WHEN regexp_full_match(t_dob, '[0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}}') THEN TRY_CAST(t_dob AS DATE) END,
+           CASE WHEN regexp_full_match(t_dob, '[0-9]{{2}}/[0-9]{{2}}/[0-9]{{4}}')
+                THEN TRY_CAST(regexp_replace(t_dob, '^([0-9]{{2}})/([0-9]{{2}})/([0-9]{{4}})$', '\3-\1-\2') AS DATE) END
+         ) AS dob
+  FROM (SELECT *, CASE WHEN regexp_full_match(t_sal, '-?[0-9]{{1,3}}(,[0-9]{{3}})+') THEN replace(t_sal, ',', '')
+                       ELSE t_sal END AS s_digits FROM t))
+SELECT file_name, line_no, emp_id, first_name, last_name, occupation, email, ssn, salary, dob
+FROM c
+WHERE hdr IS NOT NULL
+  AND len(fs) >= len(hdr)
+  AND NOT (len(fs) > len(hdr) + 1 OR (len(fs) = len(hdr) + 1 AND trim(fs[len(fs)]) <> ''))
+  AND NOT (t_emp IS NOT NULL AND emp_id IS NULL)
+  AND NOT (t_sal IS NOT NULL AND salary IS NULL)
+  AND NOT (t_dob IS NOT NULL AND dob IS NULL)
+"""
+
+
+# Typed extract rows, one per file and line that converts.
+EXTRACT_INGEST_VALIDATED_SQL = _extract_sql(distinct_lines=True)
+
+# Employees and every converted extract line, repeats included.
+COPY_SOURCES_APPEND_SQL = f"""
+SELECT emp_id, first_name, last_name, occupation, email, ssn, salary, dob FROM employees
+UNION ALL
+SELECT emp_id, first_name, last_name, occupation, email, ssn, salary, dob FROM ({_extract_sql(distinct_lines=False)})
+"""
+
+_CMP = ["first_name", "last_name", "occupation", "email", "ssn", "salary", "dob"]
+
+# Per emp_id: only in one source, ambiguous in the extract, or the differing columns.
+EMPLOYEE_SOURCE_RECONCILE_SQL = f"""
+WITH x AS (SELECT DISTINCT emp_id, {", ".join(_CMP)} FROM ({_extract_sql(distinct_lines=False)}) WHERE emp_id IS NOT NULL),
+xs AS (SELECT emp_id, count(*) AS n, any_value({{{", ".join(f"'{c}': {c}" for c in _CMP)}}}) AS r FROM x GROUP BY emp_id),
+e AS (SELECT emp_id, {{{", ".join(f"'{c}': {c}" for c in _CMP)}}} AS r FROM employees),
+j AS (SELECT coalesce(e.emp_id, xs.emp_id) AS emp_id, e.r AS er, xs.r AS xr, xs.n AS n, e.emp_id IS NOT NULL AS in_e
+      FROM e FULL OUTER JOIN xs ON e.emp_id = xs.emp_id),
+s AS (SELECT *, CASE WHEN n IS NULL THEN 'only_employees' WHEN NOT in_e THEN 'only_extract'
+                     WHEN n > 1 THEN 'ambiguous' WHEN er IS DISTINCT FROM xr THEN 'differs' END AS status FROM j)
+SELECT emp_id, status,
+       CASE WHEN status = 'differs' THEN
+         list_filter([{", ".join(f"CASE WHEN er.{c} IS DISTINCT FROM xr.{c} THEN '{c}' END" for c in _CMP)}],
+                     lambda v: v IS NOT NULL) END AS differing_columns
+FROM s WHERE status IS NOT NULL
+"""

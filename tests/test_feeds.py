@@ -195,3 +195,25 @@ def test_read_json_feed_schema_and_rows(spark, sf001):
     assert out.schema["salary"].dataType.simpleString() == "string"
     lines = [r.line for r in load_table(spark, sf001, "feed_lines").collect()]
     assert out.count() == sum(1 for t in lines if t.strip())
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_feed_jobs_match_sql(spark, request, folder):
+    from conftest import assert_same_rows, duck
+
+    path = request.getfixturevalue(folder)
+    con = duck(path)
+    assert_same_rows(FD.feed_ingest_validated(spark, path), con, FD.FEED_INGEST_VALIDATED_SQL)
+    out = FD.employee_change_merge(spark, path).select("emp_id", "first_name", "last_name", "occupation", "email", "ssn", "salary", "dob")
+    assert_same_rows(out, con, FD.EMPLOYEE_CHANGE_MERGE_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_extract_jobs_match_sql(spark, request, folder):
+    from conftest import assert_same_rows, duck
+
+    path = request.getfixturevalue(folder)
+    con = duck(path)
+    assert_same_rows(FD.extract_ingest_validated(spark, path), con, FD.EXTRACT_INGEST_VALIDATED_SQL)
+    assert_same_rows(FD.copy_sources_append(spark, path), con, FD.COPY_SOURCES_APPEND_SQL)
+    assert_same_rows(FD.employee_source_reconcile(spark, path), con, FD.EMPLOYEE_SOURCE_RECONCILE_SQL)
