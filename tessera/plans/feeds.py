@@ -362,3 +362,35 @@ SELECT emp_id, status,
                      lambda v: v IS NOT NULL) END AS differing_columns
 FROM s WHERE status IS NOT NULL
 """
+
+
+# Record linkage as a recursive walk over record-to-value links, each record
+# keeping the smallest record id it can reach.
+EMPLOYEE_ENTITY_RESOLUTION_SQL = f"""
+WITH RECURSIVE
+x AS (SELECT DISTINCT * FROM ({_extract_sql(distinct_lines=True)})),
+recs AS (
+  SELECT 'employees:' || emp_id AS record_id, emp_id, ssn, email FROM employees
+  UNION ALL
+  SELECT 'extract:' || file_name || ':' || line_no, emp_id, ssn, email FROM x),
+norm AS (
+  SELECT record_id, emp_id,
+         CASE WHEN regexp_full_match(replace(replace(ssn, ' ', ''), '-', ''), '[0-9]{{9}}')
+               AND replace(replace(ssn, ' ', ''), '-', '') <> '000000000'
+              THEN replace(replace(ssn, ' ', ''), '-', '') END AS s,
+         CASE WHEN length(lower(trim(email))) - length(replace(lower(trim(email)), '@', '')) = 1
+              THEN lower(trim(email)) END AS e
+  FROM recs),
+links AS (
+  SELECT record_id, 'id:' || emp_id AS link FROM norm WHERE emp_id IS NOT NULL
+  UNION SELECT record_id, 'ssn:' || s FROM norm WHERE s IS NOT NULL
+  UNION SELECT record_id, 'email:' || e FROM norm WHERE e IS NOT NULL),
+hops AS (SELECT record_id AS a, link AS b FROM links UNION ALL SELECT link, record_id FROM links),
+reach(node, label) AS (
+  SELECT record_id, record_id FROM norm
+  UNION
+  SELECT h.b, r.label FROM reach r JOIN hops h ON r.node = h.a)
+SELECT n.record_id, min(r.label) AS cluster_id
+FROM norm n JOIN reach r ON r.node = n.record_id
+GROUP BY n.record_id
+"""

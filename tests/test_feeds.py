@@ -217,3 +217,11 @@ def test_extract_jobs_match_sql(spark, request, folder):
     assert_same_rows(FD.extract_ingest_validated(spark, path), con, FD.EXTRACT_INGEST_VALIDATED_SQL)
     assert_same_rows(FD.copy_sources_append(spark, path), con, FD.COPY_SOURCES_APPEND_SQL)
     assert_same_rows(FD.employee_source_reconcile(spark, path), con, FD.EMPLOYEE_SOURCE_RECONCILE_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf001", "odd"])
+def test_entity_resolution_matches_sql(spark, request, folder):
+    from conftest import assert_same_rows, duck
+
+    path = request.getfixturevalue(folder)
+    assert_same_rows(FD.employee_entity_resolution(spark, path), duck(path), FD.EMPLOYEE_ENTITY_RESOLUTION_SQL)
