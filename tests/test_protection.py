@@ -134,3 +134,24 @@ def test_lookup_and_decrypt_match_sql(spark, request, folder):
     path = request.getfixturevalue(folder)
     assert_same_rows(PR.lookup_key_requests(spark, path), duck(path), PR.LOOKUP_KEY_REQUESTS_SQL)
     assert_same_rows(PR.decrypt_pii_columns(spark, path), duck(path), PR.DECRYPT_PII_COLUMNS_SQL)
+
+
+def test_sync_keeps_tokens_of_unchanged_values(spark):
+    keys = protect.key_frame(spark, KEY16, "k")
+    base = spark.createDataFrame(
+        [(1, "a", "111"), (2, "b", "222"), (3, "c", "333"), (4, "d", None)], "emp_id bigint, name string, ssn string"
+    )
+    from tessera.operators import maintenance
+
+    table = maintenance.create_stored_table(spark, protect.encrypt_columns(base, ["ssn"], keys, "k"), "sync_test")
+    before = {r.emp_id: r.ssn for r in spark.table(table).collect()}
+    current = spark.createDataFrame(
+        [(1, "a2", "111"), (2, "b", "999"), (4, "d", None), (5, "e", "555")], "emp_id bigint, name string, ssn string"
+    )
+    PR.sync_protected(spark, table, current, "emp_id", ["ssn"], keys, "k")
+    after = {r.emp_id: r for r in spark.table(table).collect()}
+    assert set(after) == {1, 2, 4, 5}
+    assert after[1].ssn == before[1] and after[1].name == "a2"
+    assert after[2].ssn != before[2] and after[4].ssn is None
+    opened = {r.emp_id: r.ssn for r in protect.decrypt_columns(spark.table(table), ["ssn"], keys, "k").collect()}
+    assert opened == {1: "111", 2: "999", 4: None, 5: "555"}
