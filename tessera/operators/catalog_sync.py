@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tessera.operators.reconcile import new_or_changed
 from tessera.operators.relational import number_rows
 from tessera.workspace import materialize
 
@@ -47,7 +48,7 @@ def qualified_name() -> Column:
     )
 
 
-def normalize_listing(listing: DataFrame, keep_database: bool = False) -> DataFrame:
+def normalize_inventory(listing: DataFrame, keep_database: bool = False) -> DataFrame:
     """One row per env, kind and qualified name, definitions stripped.
 
     When a name is listed several times the latest ``listed_at`` wins.  The
@@ -83,16 +84,15 @@ def changed_definitions(source: DataFrame, target: DataFrame) -> DataFrame:
     """
     kinds = ["view", "procedure"]
     named = F.col("kind").isin(*kinds) & F.col("name").isNotNull()
-    src = source.where(named).select("kind", "name", F.col("definition").alias("source_definition"))
-    tgt = target.where(named).select(
-        "kind", "name", F.col("definition").alias("target_definition"), F.lit(True).alias("__present")
-    )
-    joined = src.join(tgt, ["kind", "name"], "left")
-    change = F.when(F.col("__present").isNull(), F.lit("missing")).when(
-        ~F.col("source_definition").eqNullSafe(F.col("target_definition")), F.lit("changed")
-    )
-    return joined.select("kind", "name", change.alias("change"), "source_definition", "target_definition").where(
-        F.col("change").isNotNull()
+    src = source.where(named).select("kind", "name", "definition")
+    tgt = target.where(named).select("kind", "name", "definition")
+    changes = new_or_changed(src, tgt, ["kind", "name"], ["definition"], target_prefix="target_")
+    return changes.select(
+        "kind",
+        "name",
+        "change",
+        F.col("definition").alias("source_definition"),
+        F.col("target_definition"),
     )
 
 

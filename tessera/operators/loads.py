@@ -11,8 +11,9 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.transforms import stamp_run_id
@@ -65,10 +66,9 @@ def stamped_append(
     """
     run_id = new_run_id()
     start_run(spark, run_record, run_id, source_name, target)
-    written = Observation(f"load_{uuid.uuid4().hex}")
-    stamped = stamp_run_id(source, run_id).observe(written, F.count(F.lit(1)).alias("n"))
+    stamped, written = maintenance.count_affected(stamp_run_id(source, run_id))
     maintenance.append_frame(spark, target, stamped)
-    finish_run(spark, run_record, run_id, int(written.get["n"]))
+    finish_run(spark, run_record, run_id, written())
     return run_id
 
 
@@ -88,3 +88,19 @@ def restart_failed_load(
     maintenance.delete_where(spark, target, {"run_id": failed_run_id})
     maintenance.update_where(spark, run_record, {"run_id": failed_run_id}, {"status": "failed", "ended_at": _now()})
     return stamped_append(spark, source, target, run_record, runs[0].source)
+
+
+def copy_tables(spark: SparkSession, sources: Sequence[DataFrame], target: str) -> int:
+    """Append several source tables to one stored target in a single write; returns rows added.
+
+    Sources align to the target by column name; columns a source lacks are
+    NULL.  One append job means the copy commits as a unit.
+    """
+    if not sources:
+        return 0
+    combined = sources[0]
+    for df in sources[1:]:
+        combined = combined.unionByName(df, allowMissingColumns=True)
+    counted, added = maintenance.count_affected(combined)
+    maintenance.append_frame(spark, target, counted)
+    return added()

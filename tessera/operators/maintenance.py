@@ -12,7 +12,7 @@ than by a second pass.
 from __future__ import annotations
 
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -22,6 +22,17 @@ from tessera.operators.relational import equals_condition, quote, where_equals
 from tessera.workspace import new_folder
 
 
+def count_affected(df: DataFrame, condition=None) -> tuple[DataFrame, Callable[[], int]]:
+    """``df`` instrumented to count its rows (or those meeting ``condition``) while an action runs.
+
+    Returns the instrumented frame and a function giving the count once the
+    action that consumes the frame has finished; no second pass is needed.
+    """
+    observed = Observation(f"affected_{uuid.uuid4().hex}")
+    measure = F.count(F.lit(1)) if condition is None else F.count_if(F.coalesce(condition, F.lit(False)))
+    return df.observe(observed, measure.alias("n")), lambda: int(observed.get["n"])
+
+
 def create_stored_table(spark: SparkSession, df: DataFrame, name_hint: str) -> str:
     """Write ``df`` to a fresh shared folder and register it; returns the table name."""
     name = f"{name_hint}_{uuid.uuid4().hex[:12]}"
@@ -108,8 +119,7 @@ def update_where(
         raise ValueError(f"unknown columns to set: {unknown}")
     types = dict((f.name, f.dataType) for f in current.schema.fields)
     cond = equals_condition(conditions)
-    matched = Observation(f"update_{uuid.uuid4().hex}")
-    updated = current.withColumn("__match", cond).observe(matched, F.count_if(F.col("__match")).alias("n"))
+    updated, matched = count_affected(current.withColumn("__match", cond), F.col("__match"))
     updated = updated.select(
         *[
             F.when(F.col("__match"), F.lit(values[c]).cast(types[c])).otherwise(F.col(quote(c))).alias(c)
@@ -119,7 +129,7 @@ def update_where(
         ]
     )
     replace_table(spark, table, updated)
-    return int(matched.get["n"])
+    return matched()
 
 
 def delete_where(
@@ -133,10 +143,9 @@ def delete_where(
     current = spark.table(table)
     _check_condition(current, conditions, all_rows)
     cond = equals_condition(conditions)
-    removed = Observation(f"delete_{uuid.uuid4().hex}")
-    kept = current.observe(removed, F.count_if(cond).alias("n")).where(~cond)
-    replace_table(spark, table, kept)
-    return int(removed.get["n"])
+    counted, removed = count_affected(current, cond)
+    replace_table(spark, table, counted.where(~cond))
+    return removed()
 
 
 def delete_matching(spark: SparkSession, table: str, condition) -> int:
@@ -144,12 +153,10 @@ def delete_matching(spark: SparkSession, table: str, condition) -> int:
 
     Rows where the condition is NULL stay.
     """
-    current = spark.table(table)
     hit = F.coalesce(condition, F.lit(False))
-    removed = Observation(f"delete_{uuid.uuid4().hex}")
-    kept = current.observe(removed, F.count_if(hit).alias("n")).where(~hit)
-    replace_table(spark, table, kept)
-    return int(removed.get["n"])
+    counted, removed = count_affected(spark.table(table), hit)
+    replace_table(spark, table, counted.where(~hit))
+    return removed()
 
 
 def truncate_table(spark: SparkSession, table: str) -> None:
@@ -161,6 +168,6 @@ def truncate_table(spark: SparkSession, table: str) -> None:
 def reload_table(spark: SparkSession, table: str, source: DataFrame) -> int:
     """Empty a stored table and load it from a source query; returns rows loaded."""
     truncate_table(spark, table)
-    loaded = Observation(f"reload_{uuid.uuid4().hex}")
-    append_frame(spark, table, source.observe(loaded, F.count(F.lit(1)).alias("n")))
-    return int(loaded.get["n"])
+    counted, loaded = count_affected(source)
+    append_frame(spark, table, counted)
+    return loaded()

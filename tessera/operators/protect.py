@@ -193,13 +193,42 @@ def check_aliases(df: DataFrame, alias_column: str, keyring: DataFrame) -> None:
         raise ValueError(f"unknown or unusable key aliases: {[r[0] for r in bad]}")
 
 
-def encrypt_by_alias(
-    df: DataFrame, column: str, alias_column: str, keyring: DataFrame, out: str
+def _check_alias(keyring: DataFrame, alias: str) -> None:
+    if keyring_keys(keyring).where(F.col(KEY_ALIAS) == alias).limit(1).count() == 0:
+        raise ValueError(f"unknown or unusable key alias: {alias}")
+
+
+def keyring_encrypt(
+    df: DataFrame, columns: Sequence[str], keyring: DataFrame, alias: str | None = None, alias_column: str | None = None
+) -> DataFrame:
+    """Encrypt ``columns`` under a keyring key chosen by ``alias``, or per row by ``alias_column``.
+
+    Aliases that are unknown, not symmetric or not enabled fail the call
+    before any data is written.
+    """
+    if (alias is None) == (alias_column is None):
+        raise ValueError("give exactly one of alias or alias_column")
+    if alias_column is not None:
+        check_aliases(df, alias_column, keyring)
+        return encrypt_columns(df, columns, keyring_keys(keyring), F.col(alias_column))
+    _check_alias(keyring, alias)
+    return encrypt_columns(df, columns, keyring_keys(keyring), alias)
+
+
+def keyring_decrypt(
+    df: DataFrame,
+    columns: Sequence[str],
+    keyring: DataFrame,
+    alias: str | None = None,
+    alias_column: str | None = None,
+    types: Mapping[str, str] | None = None,
+    on_error: str = "raise",
 ) -> DataFrame:
-    """Token of ``column`` under the key named per row in ``alias_column``."""
-    check_aliases(df, alias_column, keyring)
-    keyed = with_key(df, keyring_keys(keyring), F.col(alias_column))
-    return keyed.select(*[F.col(quote(c)) for c in df.columns], token(F.col(quote(column))).alias(out))
+    """Decrypt ``columns`` with the keyring key of ``alias``, or per row of ``alias_column``."""
+    if (alias is None) == (alias_column is None):
+        raise ValueError("give exactly one of alias or alias_column")
+    chosen = F.col(alias_column) if alias_column is not None else alias
+    return decrypt_columns(df, columns, keyring_keys(keyring), chosen, types, on_error)
 
 
 # RSA-OAEP with SHA-256 for both the digest and MGF1.

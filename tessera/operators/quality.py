@@ -51,7 +51,7 @@ def as_records(df: DataFrame) -> DataFrame:
     return df.select(F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]), RECORD_JSON_OPTIONS).alias("record"))
 
 
-def run_rules(
+def check_rules(
     spark: SparkSession, rules: DataFrame, quarantine: str, report_path: str, fail: bool = False
 ) -> DataFrame:
     """Run every active rule; write rejects and a report; return the report.

@@ -418,3 +418,31 @@ def replace_keys_from(
         F.count(F.when((F.col("s") == 0) & (F.col("t") == 1), 1)).alias("kept"),
     )
     return promoted, report
+
+
+def new_or_changed(
+    source: DataFrame,
+    target: DataFrame,
+    keys: Sequence[str],
+    compared: Sequence[str],
+    change_column: str = "change",
+    target_prefix: str = "target_",
+) -> DataFrame:
+    """Source rows the target lacks (``missing``) or holds with other values (``changed``).
+
+    Rows join on ``keys`` (plain equality); values compare NULL-safely.  Each
+    output row carries the source row, the change label and the target's
+    compared values prefixed with ``target_prefix`` (NULL when missing).
+    Keys are expected to be unique on each side.
+    """
+    tgt = target.select(
+        *_cols(keys),
+        *[F.col(quote(c)).alias(target_prefix + c) for c in compared],
+        F.lit(True).alias("__present"),
+    )
+    joined = source.join(tgt, list(keys), "left")
+    differs = reduce(
+        lambda a, b: a | b, [~F.col(quote(c)).eqNullSafe(F.col(quote(target_prefix + c))) for c in compared]
+    )
+    change = F.when(F.col("__present").isNull(), F.lit("missing")).when(differs, F.lit("changed"))
+    return joined.withColumn(change_column, change).where(F.col(change_column).isNotNull()).drop("__present")

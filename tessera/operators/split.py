@@ -32,6 +32,13 @@ class SplitReport:
     record_schema: str | None = None
 
 
+def plan_chunks(records: int, records_per_file: int) -> int:
+    """Files needed for ``records`` at ``records_per_file`` each: ``ceil(records / n)``, at least 1."""
+    if records_per_file <= 0:
+        raise ValueError("records_per_file must be positive")
+    return max(1, -(-records // records_per_file))
+
+
 def _files_written(spark: SparkSession, target: str, fmt: str = "text") -> tuple[int, int, int]:
     """(files holding records, records, largest file) of a written folder."""
     reader = spark.read.format(fmt)
@@ -92,7 +99,7 @@ def split_json(
         F.schema_of_variant_agg(F.when(F.col("is_record"), F.try_parse_json(F.col("line")))).alias("s"),
     ).first()
     records_in, rejected = int(counts["r"]), int(counts["m"])
-    files = max(1, -(-records_in // records_per_file))
+    files = plan_chunks(records_in, records_per_file)
     records.repartition(files).write.mode("errorifexists").text(target)
     written, out, biggest = _files_written(spark, target)
     return SplitReport(records_in, rejected, files, out, biggest, counts["s"])
@@ -132,7 +139,7 @@ def split_delimited(
     )
     mapped = materialize(mapped, "delimited_rows")
     rows_in = mapped.count()
-    files = max(1, -(-rows_in // records_per_file))
+    files = plan_chunks(rows_in, records_per_file)
     (
         mapped.repartition(files)
         .write.mode("errorifexists")

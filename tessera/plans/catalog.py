@@ -15,7 +15,7 @@ from tessera.workspace import new_folder
 
 
 def _inventories(spark: SparkSession, data_dir: str, keep_database: bool = False) -> tuple[DataFrame, DataFrame]:
-    normalized = catalog_sync.normalize_listing(load_table(spark, data_dir, "catalog_listing"), keep_database)
+    normalized = catalog_sync.normalize_inventory(load_table(spark, data_dir, "catalog_listing"), keep_database)
     uat = normalized.where(F.col("env") == "UAT")
     qa = normalized.where(F.col("env") == "QA")
     return uat, qa
@@ -23,7 +23,7 @@ def _inventories(spark: SparkSession, data_dir: str, keep_database: bool = False
 
 def normalize_catalog_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per env, kind and qualified name with stripped definitions."""
-    return catalog_sync.normalize_listing(load_table(spark, data_dir, "catalog_listing"))
+    return catalog_sync.normalize_inventory(load_table(spark, data_dir, "catalog_listing"))
 
 
 def missing_databases_and_schemas(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -50,8 +50,8 @@ def build_sync_plan(spark: SparkSession, source_listing: DataFrame, target_listi
     The plan is stored as a table and returned as read back; no statement is
     executed.
     """
-    source = catalog_sync.normalize_listing(source_listing)
-    target = catalog_sync.normalize_listing(target_listing)
+    source = catalog_sync.normalize_inventory(source_listing)
+    target = catalog_sync.normalize_inventory(target_listing)
     catalog_sync.sync_plan(source, target).write.mode("errorifexists").parquet(plan_folder)
     return spark.read.parquet(plan_folder)
 

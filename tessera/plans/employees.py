@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators import loads, maintenance, pii
 from tessera.operators.relational import ordered_page
+from tessera.operators.synthetic import generate_employees
 from tessera.plans.specs import run_specs, specs_from_rows
 from tessera.sources.catalog import read_table, register_parquet_table
 from tessera.sources.tables import load_table
@@ -166,3 +167,12 @@ PII_COLUMN_SCAN_SQL = "\nUNION ALL\n".join(
     for t, cs in SCANNED_TEXT_COLUMNS.items()
     for c in cs
 )
+
+
+def synthetic_employees(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A synthetic employee table as large as the employee table, names drawn from it.
+
+    Deterministic for a seed: the same rows on every run and cluster.
+    """
+    employees = load_table(spark, data_dir, "employees")
+    return generate_employees(spark, employees.count(), seed=42, as_of="2026-06-30", pools=employees)

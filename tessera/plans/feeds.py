@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.operators import maintenance, merge, protect, reconcile
+from tessera.operators import loads, maintenance, merge, protect, reconcile
 from tessera.operators.entity import connected_components
 from tessera.operators.pii import normalized_email, normalized_ssn
 from tessera.plans import change_merge, protection
@@ -97,8 +97,7 @@ def copy_sources(spark: SparkSession, employees: DataFrame, extract_lines: DataF
     """
     parsed = materialize(extract.parse_extract(extract_lines), "extract_parsed")
     extract.rejected(parsed).write.mode("errorifexists").parquet(quarantine)
-    maintenance.append_frame(spark, target, employees)
-    maintenance.append_frame(spark, target, extract.converted(parsed).drop("file_name", "line_no"))
+    loads.copy_tables(spark, [employees, extract.converted(parsed).drop("file_name", "line_no")], target)
 
 
 def copy_sources_append(spark: SparkSession, data_dir: str) -> DataFrame:

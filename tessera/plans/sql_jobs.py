@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tessera.functions.external import register_function
 from tessera.functions.sql import run_script, run_sql
 from tessera.operators.lookup import INVALID_MESSAGE, VALID_PAIRS
-from tessera.operators.quality import run_rules
+from tessera.operators.quality import check_rules
 from tessera.sources.tables import load_table, register_tables
 from tessera.workspace import new_folder
 
@@ -18,7 +18,7 @@ RULE_TABLES = ["employees", "env_parameters", "systems", "key_requests", "catalo
 def _run_quality(spark: SparkSession, data_dir: str) -> tuple[DataFrame, str]:
     register_tables(spark, data_dir, RULE_TABLES)
     quarantine = new_folder(spark, "quality_rejects")
-    report = run_rules(spark, load_table(spark, data_dir, "dq_rules"), quarantine, new_folder(spark, "quality_report"))
+    report = check_rules(spark, load_table(spark, data_dir, "dq_rules"), quarantine, new_folder(spark, "quality_report"))
     return report, quarantine
 
 

@@ -30,7 +30,7 @@ def test_normalize_strips_unicode_space_and_keeps_latest(spark):
         ("UAT", "schema", "D", "S", None, None, None, 0),
         ("UAT", "database", "D", None, None, None, None, 0),
     ]
-    out = {(r.kind, r.name): r.definition for r in catalog_sync.normalize_listing(listing(spark, rows)).collect()}
+    out = {(r.kind, r.name): r.definition for r in catalog_sync.normalize_inventory(listing(spark, rows)).collect()}
     assert out == {
         ("view", "S.V"): "SELECT  1",
         ("procedure", "S.P(INT)"): "body",
@@ -53,8 +53,8 @@ def test_sync_plan_phases_and_order(spark):
         ("UAT", "procedure", "D2", "S2", "p", "(INT)", "AS $$ x $$", 0),
     ]
     df = listing(spark, rows)
-    src = catalog_sync.normalize_listing(df.where("env = 'UAT'"))
-    tgt = catalog_sync.normalize_listing(df.where("env = 'QA'"))
+    src = catalog_sync.normalize_inventory(df.where("env = 'UAT'"))
+    tgt = catalog_sync.normalize_inventory(df.where("env = 'QA'"))
     plan = [tuple(r) for r in catalog_sync.sync_plan(src, tgt).orderBy("seq").collect()]
     assert plan == [
         (1, 1, "database", "D2", "CREATE DATABASE D2;"),

@@ -75,9 +75,12 @@ def test_keyring_alias_checks(spark, sf001):
     keyring = load_table(spark, sf001, "keyring")
     df = spark.createDataFrame([(1, "x", "alias/hr-pii-aes"), (2, "y", "alias/hr-pii-aes-2024")], "id int, v string, a string")
     with pytest.raises(ValueError):
-        protect.encrypt_by_alias(df, "v", "a", keyring, "t")
+        protect.keyring_encrypt(df, ["v"], keyring, alias_column="a")
+    with pytest.raises(ValueError):
+        protect.keyring_encrypt(df, ["v"], keyring, alias="alias/test-aes")
     ok = df.where("id = 1")
-    assert protect.encrypt_by_alias(ok, "v", "a", keyring, "t").first().t is not None
+    token = protect.keyring_encrypt(ok, ["v"], keyring, alias_column="a")
+    assert protect.keyring_decrypt(token, ["v"], keyring, alias="alias/hr-pii-aes").first().v == "x"
 
 
 def test_rotation_reencrypts_under_new_key(spark):

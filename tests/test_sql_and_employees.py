@@ -13,7 +13,7 @@ from tessera.functions import transforms
 from tessera.functions.external import register_function
 from tessera.functions.sql import run_script, run_sql
 from tessera.operators import pii
-from tessera.operators.quality import QualityRulesFailed, run_rules
+from tessera.operators.quality import QualityRulesFailed, check_rules
 from tessera.plans import employees as E
 from tessera.plans import sql_jobs as Q
 from tessera.plans.specs import JobSpec, run_specs, validate_specs
@@ -72,7 +72,7 @@ def test_quality_rules_can_fail_the_job_after_reporting(spark, sf001):
     )
     report_path = new_folder(spark, "report")
     with pytest.raises(QualityRulesFailed):
-        run_rules(spark, rules, new_folder(spark, "rejects"), report_path, fail=True)
+        check_rules(spark, rules, new_folder(spark, "rejects"), report_path, fail=True)
     assert spark.read.parquet(report_path).count() == 1
 
 
@@ -140,3 +140,20 @@ def test_sampled_scan_is_close_to_exact(spark, sf001):
 
 def test_sample_size_bound():
     assert pii.sample_size(0.01, 0.99) == 26492
+
+
+def test_synthetic_employees_shape_and_determinism(spark, sf001):
+    out = E.synthetic_employees(spark, sf001)
+    emp = load_table(spark, sf001, "employees")
+    n = emp.count()
+    rows = out.collect()
+    assert len(rows) == n and len({r.emp_id for r in rows}) == n and min(r.emp_id for r in rows) == 1
+    assert all(30_000 <= r.salary <= 120_000 for r in rows)
+    import datetime as dt
+
+    assert all(dt.date(1996, 7, 8) <= r.dob <= dt.date(2026, 6, 30) for r in rows)
+    assert all(re.fullmatch(r"\d{3}-\d{2}-\d{4}", r.ssn) and "@" in r.email for r in rows)
+    firsts = {r.first_name for r in emp.select("first_name").distinct().collect()}
+    assert {r.first_name for r in rows} <= firsts
+    again = E.synthetic_employees(spark, sf001)
+    assert out.exceptAll(again).count() == 0
