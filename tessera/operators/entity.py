@@ -33,8 +33,13 @@ def connected_components(
     ``records`` lists every record id; ``links`` holds ``(record, link)``
     pairs.  Records without links form their own component.
     """
-    edges = materialize(links.select(record, link).distinct(), "component_edges")
-    labels = materialize(records.select(record).distinct().withColumn("cluster_id", F.col(record)), "component_labels")
+    distinct_edges = links.select(record, link).distinct()
+    # A value held by one record links nothing: only shared values take part,
+    # and only records holding one enter the rounds; the rest are singletons.
+    shared = distinct_edges.groupBy(link).agg(F.count(F.lit(1)).alias("__k")).where(F.col("__k") > 1).select(link)
+    edges = materialize(distinct_edges.join(shared, link, "left_semi"), "component_edges")
+    labels = materialize(edges.select(record).distinct().withColumn("cluster_id", F.col(record)), "component_labels")
+    everyone = records.select(record).distinct()
     for _ in range(max_rounds):
         per_link = edges.join(labels, record).groupBy(link).agg(F.min("cluster_id").alias("__l"))
         per_record = edges.join(per_link, link).groupBy(record).agg(F.min("__l").alias("__c"))
@@ -54,5 +59,7 @@ def connected_components(
         )
         labels = jumped.select(record, "cluster_id")
         if jumped.where(F.col("cluster_id") != F.col("__old")).limit(1).count() == 0:
-            return labels
+            return everyone.join(labels, record, "left").select(
+                record, F.coalesce(F.col("cluster_id"), F.col(record)).alias("cluster_id")
+            )
     raise RuntimeError(f"components did not settle within {max_rounds} rounds")
