@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators import loads, maintenance, pii
-from tessera.operators.relational import ordered_page
+from tessera.operators.relational import filter_rows, ordered_page, select_fields
 from tessera.operators.synthetic import generate_employees
 from tessera.plans.specs import run_specs, specs_from_rows
 from tessera.sources.catalog import read_table, register_parquet_table
@@ -32,8 +32,8 @@ def fan_out(spark: SparkSession, source: DataFrame, target: str, condition, colu
     Both branches are aligned to the target by column name, columns a branch
     lacks being NULL, and written in one append.
     """
-    filtered = source.where(condition)
-    projected = source.select(*columns)
+    filtered = filter_rows(source, condition)
+    projected = select_fields(source, columns)
     maintenance.append_frame(spark, target, filtered.unionByName(projected, allowMissingColumns=True))
 
 

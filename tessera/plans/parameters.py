@@ -30,14 +30,6 @@ PARAMETER_KEY = ["system_name", "process_name", "object_name", "parameter_name"]
 SIDES = ("QA", "UAT")
 
 
-def environment_sides(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    """The QA and UAT sides of the parameter table, without ``env``."""
-    params = load_table(spark, data_dir, "env_parameters")
-    qa = params.where(F.col("env") == "QA").select(*PARAMETER_COLUMNS)
-    uat = params.where(F.col("env") == "UAT").select(*PARAMETER_COLUMNS)
-    return qa, uat
-
-
 def environment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Copies of each distinct parameter row in QA and in UAT, from one scan of the table."""
     params = load_table(spark, data_dir, "env_parameters")

@@ -157,3 +157,26 @@ def test_synthetic_employees_shape_and_determinism(spark, sf001):
     assert {r.first_name for r in rows} <= firsts
     again = E.synthetic_employees(spark, sf001)
     assert out.exceptAll(again).count() == 0
+
+
+def test_python_transform_joins_the_registry(spark):
+    transforms.register_python_transform("shout", lambda s: None if s is None else s.upper() + "!", "string")
+    df = spark.createDataFrame([("a",), (None,)], "s string")
+    out = transforms.apply_transforms(df, {"s": "shout"}).collect()
+    assert [r.s for r in out] == ["A!", None]
+    del transforms.TRANSFORMS["shout"]
+
+
+def test_jdbc_query_and_partitioned_reads(spark, sf001):
+    import uuid
+
+    from tessera.sources.jdbc import read_jdbc, read_jdbc_partitioned, write_jdbc
+
+    url = f"jdbc:derby:memory:t_{uuid.uuid4().hex};create=true"
+    emp = load_table(spark, sf001, "employees")
+    write_jdbc(emp, url, "EMP", mode="overwrite")
+    rows = read_jdbc(spark, url, query='SELECT "emp_id" FROM EMP WHERE "salary" > 100000').count()
+    assert rows == emp.where("salary > 100000").count()
+    parts = read_jdbc_partitioned(spark, url, "EMP", "emp_id", 0, 10, 4, options={"pushDownPredicate": "false"})
+    assert parts.rdd.getNumPartitions() == 4
+    assert parts.exceptAll(emp).count() == 0 and emp.exceptAll(parts).count() == 0
