@@ -180,3 +180,16 @@ def test_jdbc_query_and_partitioned_reads(spark, sf001):
     parts = read_jdbc_partitioned(spark, url, "EMP", "emp_id", 0, 10, 4, options={"pushDownPredicate": "false"})
     assert parts.rdd.getNumPartitions() == 4
     assert parts.exceptAll(emp).count() == 0 and emp.exceptAll(parts).count() == 0
+
+
+def test_reject_records_parse_back_to_table_rows(spark, sf001):
+    rejects = Q.quality_reject_rows(spark, sf001)
+    options = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+    for rule_id, table in [tuple(r) for r in rejects.select("rule_id", "target_table").distinct().collect()]:
+        source = load_table(spark, sf001, table)
+        recs = rejects.where(F.col("rule_id") == rule_id)
+        parsed = recs.select(F.from_json("record", source.schema, options).alias("r")).select("r.*")
+        assert parsed.exceptAll(source).count() == 0
+        if table == "env_parameters":
+            stamp = recs.select(F.get_json_object("record", "$.updated_timestamp").alias("t")).where("t IS NOT NULL").first().t
+            assert re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}", stamp)
