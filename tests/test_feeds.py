@@ -39,7 +39,7 @@ def lines_frame(spark, texts, file_name="f1", received_at=T):
     return spark.createDataFrame([(file_name, i + 1, t, received_at) for i, t in enumerate(texts)], LINES)
 
 
-def test_validity_rules_match_reference(spark):
+def test_validity_rules_match_plain_python(spark):
     parsed = {r.line_no: r for r in feed.parse_feed(lines_frame(spark, MADE_UP)).collect()}
     for i, text in enumerate(MADE_UP, start=1):
         rec, _ = bf.parse_line(text)
@@ -48,16 +48,16 @@ def test_validity_rules_match_reference(spark):
     assert not parsed[1].has_email and parsed[13].first_name == "José"
 
 
-def _reference_records(spark, folder):
+def _plain_python_records(spark, folder):
     rows = [tuple(r) for r in load_table(spark, folder, "feed_lines").collect()]
     return bf.valid_records(rows)
 
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
-def test_feed_ingest_matches_reference(spark, request, folder):
+def test_feed_ingest_matches_plain_python(spark, request, folder):
     path = request.getfixturevalue(folder)
     got = {(r.file_name, r.line_no): r.asDict() for r in FD.feed_ingest_validated(spark, path).collect()}
-    want = {(r["file_name"], r["line_no"]): r for r in _reference_records(spark, path)}
+    want = {(r["file_name"], r["line_no"]): r for r in _plain_python_records(spark, path)}
     assert set(got) == set(want)
     for k, w in want.items():
         g = got[k]
@@ -69,7 +69,7 @@ def test_feed_ingest_matches_reference(spark, request, folder):
 def test_change_merge_matches_sequential_application(spark, request, folder):
     path = request.getfixturevalue(folder)
     base = {r.emp_id: r.asDict() for r in load_table(spark, path, "employees").collect()}
-    want = bf.merge(base, _reference_records(spark, path))
+    want = bf.merge(base, _plain_python_records(spark, path))
     got = {r.emp_id: r.asDict() for r in FD.employee_change_merge(spark, path).collect()}
     assert set(got) == set(want)
     assert all(got[k] == want[k] for k in want)
@@ -176,7 +176,7 @@ def test_entity_resolution_matches_union_find(spark, sf001):
 
 def test_lag_quantiles_within_rank_error(spark, sf001):
     out = {r.op: r for r in FD.approx_feed_lag_quantiles(spark, sf001).collect()}
-    recs = _reference_records(spark, sf001)
+    recs = _plain_python_records(spark, sf001)
     for op in ("I", "U", "D"):
         delays = sorted((r["received_at"] - r["changed_at"]).total_seconds() for r in recs if r["op"] == op)
         assert out[op].records == len(delays)
