@@ -86,7 +86,11 @@ def read_json_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     folder = new_folder(spark, "feed_jsonl")
     lines = load_table(spark, data_dir, "feed_lines").select("line")
     lines.write.mode("errorifexists").text(folder)
-    return read_json(spark, folder, corrupt_column="corrupt_record")
+    records = read_json(spark, folder, corrupt_column="corrupt_record")
+    if "corrupt_record" not in records.columns:
+        # Inference adds the column only when some line is malformed.
+        records = records.withColumn("corrupt_record", F.lit(None).cast("string"))
+    return records.select(*sorted(records.columns))
 
 
 def copy_sources(spark: SparkSession, employees: DataFrame, extract_lines: DataFrame, target: str, quarantine: str) -> None:
