@@ -225,3 +225,18 @@ def test_entity_resolution_matches_sql(spark, request, folder):
 
     path = request.getfixturevalue(folder)
     assert_same_rows(FD.employee_entity_resolution(spark, path), duck(path), FD.EMPLOYEE_ENTITY_RESOLUTION_SQL)
+
+
+def test_layers_are_consistent(spark, sf001):
+    from tessera.plans.layers import build_layers
+    from tessera.workspace import new_folder
+
+    layers = build_layers(spark, sf001, new_folder(spark, "layers_test"))
+    assert layers["raw"]["feed_lines"].count() == load_table(spark, sf001, "feed_lines").count()
+    cleansed = layers["cleansed"]
+    assert cleansed.count() == cleansed.select("emp_id").distinct().count()
+    merged_ids = FD.employee_change_merge(spark, sf001).select("emp_id")
+    assert cleansed.where("source = 'employees'").select("emp_id").exceptAll(merged_ids).count() == 0
+    total = layers["semantic"].agg(F.sum("headcount")).first()[0]
+    assert total == cleansed.count()
+    assert cleansed.where("salary < 30000 OR salary > 120000").count() == 0
