@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.reconcile import new_or_changed
 from tessera.operators.relational import number_rows
-from tessera.workspace import materialize
+from tessera.workspace import discard, materialize, materialized_folder
 
 # Leading or trailing white space in the Unicode sense (tab, CR, LF, no-break
 # space and the like), matched by Java's Unicode character classes.
@@ -197,7 +197,10 @@ def view_dependency_levels(views: DataFrame, max_rounds: int = 64) -> DataFrame:
             ),
             "view_levels",
         )
+        previous = materialized_folder(levels)
         levels = stepped.select("name", "level")
+        if previous is not None:
+            discard(views.sparkSession, previous)
         if stepped.where(F.col("level") != F.col("__old")).limit(1).count() == 0:
             return views.join(levels, "name")
     # Still rising: those views sit on or behind a dependency cycle.

@@ -22,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.workspace import materialize
+from tessera.workspace import discard, materialize, materialized_folder
 
 
 def connected_components(
@@ -33,6 +33,7 @@ def connected_components(
     ``records`` lists every record id; ``links`` holds ``(record, link)``
     pairs.  Records without links form their own component.
     """
+    spark = records.sparkSession
     distinct_edges = links.select(record, link).distinct()
     # A value held by one record links nothing: only shared values take part,
     # and only records holding one enter the rounds; the rest are singletons.
@@ -57,8 +58,12 @@ def connected_components(
             ),
             "component_labels",
         )
+        previous = materialized_folder(labels)
         labels = jumped.select(record, "cluster_id")
+        if previous is not None:
+            discard(spark, previous)
         if jumped.where(F.col("cluster_id") != F.col("__old")).limit(1).count() == 0:
+            discard(spark, materialized_folder(edges) or "")
             return everyone.join(labels, record, "left").select(
                 record, F.coalesce(F.col("cluster_id"), F.col(record)).alias("cluster_id")
             )

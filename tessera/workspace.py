@@ -30,9 +30,29 @@ def shared_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+# Folders this process created, the only ones it may ever remove.
+_CREATED: set[str] = set()
+
+
 def new_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh, unique folder path under the shared root for one run."""
-    return f"{shared_root(spark)}/tessera/{purpose}-{uuid.uuid4().hex}"
+    folder = f"{shared_root(spark)}/tessera/{purpose}-{uuid.uuid4().hex}"
+    _CREATED.add(folder)
+    return folder
+
+
+def discard(spark: SparkSession, folder: str) -> None:
+    """Remove an intermediate folder this process created; any other path is left alone.
+
+    Iterative jobs call this for rounds they no longer read, so the shared
+    folder does not grow with the number of rounds.
+    """
+    if folder not in _CREATED:
+        return
+    jvm = spark._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+    _CREATED.discard(folder)
 
 
 def materialize(df: DataFrame, purpose: str) -> DataFrame:
@@ -45,3 +65,22 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     folder = new_folder(df.sparkSession, purpose)
     df.write.mode("errorifexists").parquet(folder)
     return df.sparkSession.read.parquet(folder)
+
+
+def materialized_folder(df: DataFrame) -> str | None:
+    """The folder a frame returned by :func:`materialize` reads, if it is one of ours."""
+    files = df.inputFiles()
+    if not files:
+        return None
+    first = _local_form(files[0])
+    for folder in _CREATED:
+        if first.startswith(_local_form(folder) + "/"):
+            return folder
+    return None
+
+
+def _local_form(path: str) -> str:
+    """``file:`` URIs and plain local paths in one form, so they compare equal."""
+    if path.startswith("file:"):
+        return "/" + path[len("file:"):].lstrip("/")
+    return path
