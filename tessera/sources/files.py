@@ -86,12 +86,14 @@ def write_delimited(df: DataFrame, path: str, sep: str = "\t", header: bool = Tr
 def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     """Lines of text files with ``file_name`` and 1-based ``line_no`` in each file.
 
-    A file may be read by several tasks, one per split.  Each line's place
-    within its split comes from a window over that split only (bounded by the
-    split size), and each split's offset from a small table of line counts
-    per split, summed in file order.  No file is ever read by one task.  The
-    split table has one row per split; adaptive execution broadcasts it when
-    its measured size allows and shuffles otherwise.
+    A file may be read by several tasks, one per split.  Within a task,
+    ``monotonically_increasing_id`` numbers rows consecutively, so a line's
+    place in its split is its id minus the split's first id.  A small table
+    of per-split first ids and line counts (one row per split, built by a
+    map-side combined aggregation) gives each split's offset in its file.
+    No line is shuffled and no file is read by one task; the split table is
+    joined back by adaptive execution, broadcast when its measured size
+    allows.  Both passes read the same splits, so ids agree.
     """
     raw = spark.read.text(path).select(
         F.col("value").alias("line"),
@@ -99,21 +101,13 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
         F.col("_metadata.file_block_start").alias("__block"),
         F.monotonically_increasing_id().alias("__mid"),
     )
-    split = Window.partitionBy("file_name", "__block")
-    placed = raw.withColumn("__pos", F.row_number().over(split.orderBy("__mid"))).withColumn(
-        "__split_rows", F.count(F.lit(1)).over(split)
+    splits = raw.groupBy("file_name", "__block").agg(
+        F.min("__mid").alias("__first"), F.count(F.lit(1)).alias("__rows")
     )
-    splits = placed.select("file_name", "__block", "__split_rows").distinct()
+    earlier = Window.partitionBy("file_name").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
     offsets = splits.select(
-        "file_name",
-        "__block",
-        F.coalesce(
-            F.sum("__split_rows").over(
-                Window.partitionBy("file_name").orderBy("__block").rowsBetween(Window.unboundedPreceding, -1)
-            ),
-            F.lit(0),
-        ).alias("__offset"),
+        "file_name", "__block", "__first", F.coalesce(F.sum("__rows").over(earlier), F.lit(0)).alias("__offset")
     )
-    return placed.join(offsets, ["file_name", "__block"]).select(
-        "file_name", (F.col("__offset") + F.col("__pos")).cast("bigint").alias("line_no"), "line"
+    return raw.join(offsets, ["file_name", "__block"]).select(
+        "file_name", (F.col("__offset") + F.col("__mid") - F.col("__first") + 1).cast("bigint").alias("line_no"), "line"
     )

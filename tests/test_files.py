@@ -130,3 +130,16 @@ def test_json_records_flags(spark):
     source = _feed_file(spark, "flags", ['{"a": 1}', "", "[1]", "{bad", '{"b": {"c": null}}'])
     flags = {r.line_no: (r.is_record, r.malformed) for r in json_records(spark, source).collect()}
     assert flags == {1: (True, False), 2: (False, False), 3: (False, True), 4: (False, True), 5: (True, False)}
+
+
+def test_numbered_lines_of_many_small_files(spark):
+    folder = new_folder(spark, "numbered_small")
+    root = folder.replace("file:", "")
+    os.makedirs(root, exist_ok=True)
+    for f in range(30):
+        with open(os.path.join(root, f"part-{f:02d}.txt"), "w") as fh:
+            fh.write("\n".join(f"{f} {i}" for i in range(1, 11 + f)) + "\n")
+    out = numbered_lines(spark, folder).collect()
+    assert len(out) == sum(10 + f for f in range(30))
+    assert all(int(r.line.split()[1]) == r.line_no for r in out)
+    assert all(r.file_name.endswith(f"part-{int(r.line.split()[0]):02d}.txt") for r in out)
