@@ -11,7 +11,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import evaluate_once
@@ -57,14 +57,15 @@ def json_records(spark: SparkSession, source: str) -> DataFrame:
     malformed.
     """
     lines = numbered_lines(spark, source)
-    v = F.try_parse_json(F.col("line"))
-    blank = F.col("line").rlike(BLANK)
+    return evaluate_once(lines.select("file_name", "line_no", "line", *_record_flags(F.col("line"))))
+
+
+def _record_flags(line: Column) -> list[Column]:
+    """``is_record`` and ``malformed`` for a JSON-lines line; blank lines are neither."""
+    v = F.try_parse_json(line)
+    blank = line.rlike(BLANK)
     is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
-    return evaluate_once(
-        lines.select(
-            "file_name", "line_no", "line", (~blank & is_object).alias("is_record"), (~blank & ~is_object).alias("malformed")
-        )
-    )
+    return [(~blank & is_object).alias("is_record"), (~blank & ~is_object).alias("malformed")]
 
 
 def split_json(
@@ -84,14 +85,22 @@ def split_json(
     """
     if records_per_file <= 0:
         raise ValueError("records_per_file must be positive")
-    lines = materialize(json_records(spark, source), "json_lines")
-    lines.where("malformed").select("file_name", "line_no", "line").write.mode("errorifexists").parquet(quarantine)
-    records = lines.where("is_record").select(F.col("line").alias("value"))
     if strict:
-        records.write.mode("errorifexists").option("maxRecordsPerFile", records_per_file).text(target)
+        # Records go straight from the text scan to capped files: no count, no shuffle.
+        text = spark.read.text(source)
+        flagged = evaluate_once(text.select("value", *_record_flags(F.col("value"))))
+        flagged.where("is_record").select("value").write.mode("errorifexists").option(
+            "maxRecordsPerFile", records_per_file
+        ).text(target)
+        json_records(spark, source).where("malformed").select("file_name", "line_no", "line").write.mode(
+            "errorifexists"
+        ).parquet(quarantine)
         files, out, biggest = _files_written(spark, target)
-        rejected = lines.where("malformed").count()
+        rejected = spark.read.parquet(quarantine).count()
         return SplitReport(out, rejected, files, out, biggest)
+    lines = materialize(json_records(spark, source), "json_lines")
+    lines.where("malformed").select("file_name", "line_no", "line").write.mode("errorifexists").parquet(quarantine)
+    records = lines.where("is_record").select(F.col("line").alias("value"))
     # One pass counts records and malformed lines and infers the records' schema.
     counts = lines.agg(
         F.count_if("is_record").alias("r"),
