@@ -5,11 +5,13 @@ nonce, the AES-GCM ciphertext of the value's UTF-8 text, and the 16-byte tag,
 with no associated data.  Spark's ``aes_encrypt(..., 'GCM')`` produces exactly
 that layout in the JVM, so no Python worker touches a value.
 
-Keys never appear in query plans: they arrive as a column of a key frame
-joined to the data (a broadcast equi-join on the key alias).  Because the key
-is a column, Catalyst cannot constant-fold an encryption into one token
-shared by many rows.  Each column is encrypted by exactly one expression, so
-two equal values get different tokens.
+Keys never appear in query plans: a single key is read from the key frame
+by a scalar subquery, evaluated once per query and shipped to the tasks as
+its result; keys chosen per row arrive through a broadcast equi-join on the
+key alias.  Either way the key is not a literal, so Catalyst cannot
+constant-fold an encryption into one token shared by many rows.  Each column
+is encrypted by exactly one expression, so two equal values get different
+tokens.
 """
 
 from __future__ import annotations
@@ -57,10 +59,19 @@ def alias_of(keys: DataFrame) -> str:
     return keys.select(KEY_ALIAS).first()[0]
 
 
+def key_of(keys: DataFrame, alias: str) -> Column:
+    """The key of ``alias`` as a scalar subquery: one value, computed once, never in plan text.
+
+    More than one key under the alias fails the query; none gives NULL.
+    """
+    return keys.where(F.col(KEY_ALIAS) == alias).select(KEY).scalar()
+
+
 def with_key(df: DataFrame, keys: DataFrame, alias: str | Column) -> DataFrame:
     """Attach the key of ``alias`` (a name, or a per-row alias column) as ``__key``."""
-    alias_col = F.lit(alias) if isinstance(alias, str) else alias
-    keyed = df.withColumn(KEY_ALIAS, alias_col)
+    if isinstance(alias, str):
+        return df.withColumn(KEY_ALIAS, F.lit(alias)).withColumn(KEY, key_of(keys, alias))
+    keyed = df.withColumn(KEY_ALIAS, alias)
     return keyed.join(bounded_broadcast(keys.select(KEY_ALIAS, KEY), MAX_BROADCAST_KEYS), KEY_ALIAS, "left")
 
 
@@ -135,14 +146,7 @@ def reencrypt_columns(
     Decryption and encryption happen in one projection: plaintext exists only
     inside the expression and is never materialised.
     """
-    old = keys.where(F.col(KEY_ALIAS) == old_alias).select(F.col(KEY_ALIAS).alias("__old_alias"), F.col(KEY).alias("__old"))
-    new = keys.where(F.col(KEY_ALIAS) == new_alias).select(F.col(KEY_ALIAS).alias("__new_alias"), F.col(KEY).alias("__new"))
-    keyed = (
-        df.withColumn("__old_alias", F.lit(old_alias))
-        .withColumn("__new_alias", F.lit(new_alias))
-        .join(bounded_broadcast(old, MAX_BROADCAST_KEYS), "__old_alias", "left")
-        .join(bounded_broadcast(new, MAX_BROADCAST_KEYS), "__new_alias", "left")
-    )
+    keyed = df.withColumn("__old", key_of(keys, old_alias)).withColumn("__new", key_of(keys, new_alias))
     keyed = keyed.withColumn(
         "__old", F.coalesce(F.col("__old"), F.raise_error(F.lit(f"no usable key for alias {old_alias}")))
     ).withColumn("__new", F.coalesce(F.col("__new"), F.raise_error(F.lit(f"no usable key for alias {new_alias}"))))
