@@ -52,6 +52,7 @@ def write_parameters_partitioned(spark: SparkSession, data_dir: str) -> DataFram
 
 
 def split_report(spark: SparkSession, report: SplitReport, columns: list[str]) -> DataFrame:
+    """One report row of a split run with the chosen counters, typed."""
     types = {"records_in": "bigint", "rejected": "bigint", "files": "int", "records_out": "bigint",
              "max_file_records": "int", "rows_in": "bigint", "rows_out": "bigint"}
     values = {

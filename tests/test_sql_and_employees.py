@@ -193,3 +193,9 @@ def test_reject_records_parse_back_to_table_rows(spark, sf001):
         if table == "env_parameters":
             stamp = recs.select(F.get_json_object("record", "$.updated_timestamp").alias("t")).where("t IS NOT NULL").first().t
             assert re.fullmatch(r"\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}", stamp)
+
+
+def test_table_names_bind_through_identifier(spark, sf001):
+    tables = {"env_parameters": load_table(spark, sf001, "env_parameters")}
+    out = run_sql(spark, "SELECT count(*) AS n FROM IDENTIFIER(:t)", {"t": "env_parameters"}, tables)
+    assert out.first().n == tables["env_parameters"].count()
