@@ -277,3 +277,17 @@ SELECT env, system_name, count(*) AS rows FROM env_parameters p
 WHERE NOT EXISTS (SELECT 1 FROM systems s WHERE s.system_name = p.system_name)
 GROUP BY env, system_name
 """
+
+# Latest row per key, ties on the timestamp broken by the greatest carried values
+# (NULL lowest), which is the row a max over (timestamp, values) picks.
+LATEST_PARAMETER_VALUES_SQL = """
+SELECT env, system_name, process_name, object_name, parameter_name,
+       l.parameter_value, l.active_flag, l.status_flag, l.updated_by, l.updated_timestamp, versions
+FROM (
+  SELECT env, system_name, process_name, object_name, parameter_name, count(*) AS versions,
+         first({'updated_timestamp': updated_timestamp, 'parameter_value': parameter_value,
+                'active_flag': active_flag, 'status_flag': status_flag, 'updated_by': updated_by}
+               ORDER BY updated_timestamp DESC NULLS LAST, parameter_value DESC NULLS LAST,
+                        active_flag DESC NULLS LAST, status_flag DESC NULLS LAST, updated_by DESC NULLS LAST) AS l
+  FROM env_parameters GROUP BY env, system_name, process_name, object_name, parameter_name)
+"""

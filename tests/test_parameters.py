@@ -98,6 +98,7 @@ QUERIES = [
     ("parameter_drift_by_system", P.parameter_drift_by_system, P.PARAMETER_DRIFT_BY_SYSTEM_SQL),
     ("parameter_checksums_by_system", P.parameter_checksums_by_system, P.PARAMETER_CHECKSUMS_BY_SYSTEM_SQL),
     ("duplicate_parameter_rows", P.duplicate_parameter_rows, P.DUPLICATE_PARAMETER_ROWS_SQL),
+    ("latest_parameter_values", P.latest_parameter_values, P.LATEST_PARAMETER_VALUES_SQL),
     ("promote_parameters_to_qa", P.promote_parameters_to_qa, P.PROMOTE_PARAMETERS_TO_QA_SQL),
     ("parameter_orphan_systems", P.parameter_orphan_systems, P.PARAMETER_ORPHAN_SYSTEMS_SQL),
 ]
