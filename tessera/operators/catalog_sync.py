@@ -169,8 +169,9 @@ def view_dependency_levels(views: DataFrame, max_rounds: int = 64) -> DataFrame:
     without regard to case).  Levels are found by repeated joins of the edge
     table with the current levels; each round is written to the shared
     checkpoint folder, which cuts lineage and lets the change test read the
-    saved round.  Views still rising after ``max_rounds`` rounds lie on (or
-    behind) a dependency cycle and get a NULL level.
+    saved round.  Views still rising after ``max_rounds`` rounds (or after as
+    many rounds as there are views) lie on or behind a dependency cycle and
+    get a NULL level.
     """
     names = views.select("name", F.upper("name").alias("__uname"))
     refs = views.select(
@@ -183,7 +184,9 @@ def view_dependency_levels(views: DataFrame, max_rounds: int = 64) -> DataFrame:
         "view_edges",
     )
     levels = materialize(views.select("name", F.lit(0).alias("level")), "view_levels")
-    for _ in range(max_rounds):
+    # In a dependency graph without cycles no level exceeds the number of views,
+    # so levels still rising after that many rounds mark cycles.
+    for _ in range(min(max_rounds, levels.count() + 1)):
         raised = (
             edges.join(levels.withColumnRenamed("name", "dep").withColumnRenamed("level", "dep_level"), "dep")
             .groupBy("name")

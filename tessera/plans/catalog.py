@@ -171,3 +171,27 @@ SELECT database_name, count(*) FILTER (WHERE su AND NOT sq) AS missing_in_qa,
        count(*) FILTER (WHERE su AND sq AND diff) AS changed, count(*) FILTER (WHERE sq AND NOT su) AS only_in_qa
 FROM j GROUP BY database_name
 """
+
+# View statements of the plan with their creation level (longest chain of
+# planned views they read, NULL on or behind a cycle) and creation order.
+VIEW_DEPENDENCY_ORDER_SQL = f"""
+WITH RECURSIVE
+plan AS ({OBJECT_SYNC_PLAN_SQL}),
+views AS (SELECT name, statement FROM plan WHERE kind = 'view'),
+refs AS (
+  SELECT DISTINCT v.name, upper(r.ref) AS uname
+  FROM views v, unnest(regexp_extract_all(v.statement, '([A-Za-z_][A-Za-z0-9_$]*\\.[A-Za-z_][A-Za-z0-9_$]*)', 1)) AS r(ref)),
+edges AS (
+  SELECT DISTINCT r.name, d.name AS dep FROM refs r JOIN views d ON upper(d.name) = r.uname WHERE d.name <> r.name),
+lv(name, level) AS (
+  SELECT name, 0 FROM views
+  UNION ALL
+  SELECT e.name, lv.level + 1 FROM lv JOIN edges e ON e.dep = lv.name WHERE lv.level < 64),
+levels AS (
+  SELECT v.name, v.statement, CASE WHEN max(lv.level) >= 64 THEN NULL ELSE max(lv.level) END AS level
+  FROM views v JOIN lv USING (name) GROUP BY v.name, v.statement)
+SELECT CASE WHEN level IS NOT NULL
+            THEN row_number() OVER (PARTITION BY level IS NULL ORDER BY level, name) END::BIGINT AS create_order,
+       level::INT AS level, name, statement
+FROM levels
+"""

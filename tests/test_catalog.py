@@ -111,3 +111,33 @@ def test_view_order_covers_plan_views(spark, sf001):
     plan_views = duck(sf001).execute(f"SELECT count(*) FROM ({C.OBJECT_SYNC_PLAN_SQL}) WHERE kind = 'view'").fetchone()[0]
     assert len(ordered) == plan_views
     assert sorted(r.create_order for r in ordered) == list(range(1, plan_views + 1))
+
+
+def test_view_order_matches_sql_on_chains_and_cycles(spark):
+    import os
+
+    from conftest import duck
+
+    from tessera.workspace import new_folder
+
+    # Made-up listings for the test: a chain a <- b <- c, a cycle x <-> y, and a view reading a table.
+    views = {
+        "a": "SELECT 1 FROM S.base_table",
+        "b": "SELECT * FROM S.a",
+        "c": "SELECT * FROM s.B JOIN S.a USING (id)",
+        "x": "SELECT * FROM S.y",
+        "y": "SELECT * FROM S.x",
+        "z": "SELECT 2",
+    }
+    rows = [("UAT", "view", "D", "S", n, None, d, 0) for n, d in views.items()]
+    df = listing(spark, rows)
+    folder = new_folder(spark, "listing_test")
+    os.makedirs(folder, exist_ok=True)
+    df.write.parquet(os.path.join(folder, "catalog_listing.parquet"))
+    got = {r.name: (r.level, r.create_order) for r in C.view_dependency_order(spark, folder).collect()}
+    assert got == {
+        "S.a": (0, 1), "S.z": (0, 2), "S.b": (1, 3), "S.c": (2, 4), "S.x": (None, None), "S.y": (None, None),
+    }
+    from conftest import assert_same_rows
+
+    assert_same_rows(C.view_dependency_order(spark, folder), duck(folder), C.VIEW_DEPENDENCY_ORDER_SQL)
