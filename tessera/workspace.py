@@ -8,6 +8,8 @@ executor and cut long lineages without ``localCheckpoint``.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,17 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The library never invents a machine-local fallback: on a cluster that
-    would scatter state over executors that can disappear.
+    In local mode, where all tasks share one machine, a new temporary folder
+    serves when the setting is missing.  On a cluster that would scatter state
+    over executors that can disappear, so there the setting is required.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
+            raise RuntimeError(
+                "spark.checkpoint.dir is not set; point it at a folder shared by "
+                "all executors before running jobs that store tables"
+            )
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="run-"))
         root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by "
-            "all executors before running jobs that store tables"
-        )
     return root.rstrip("/")
 
 
