@@ -9,6 +9,7 @@ from tessera.llm.columns import whole_text, word_count
 from tessera.llm.exact_dedup import equal_text_groups
 from tessera.llm.mixing import assign_copies, cycled_weights
 from tessera.llm.sharding import contiguous_shards
+from tessera.llm.simhash import near_duplicate_groups
 from tessera.sources.tables import load_table
 
 
@@ -53,3 +54,9 @@ def equal_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Which documents are equal but for white space, and which one of each group stays."""
     groups = equal_text_groups(load_table(spark, folder, "documents"))
     return groups.select("doc_id", "keep_id", "group_size", "kept", F.col("digest").alias("text_sha256"))
+
+
+def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """SimHash fingerprints over three-word shingles and the groups that they link within 3 bits."""
+    groups = near_duplicate_groups(load_table(spark, folder, "documents"), shingle=3, distance=3)
+    return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
