@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.bpe import decode_ids, encode_texts
 from tessera.llm.columns import whole_text, word_count
 from tessera.llm.exact_dedup import equal_text_groups
 from tessera.llm.mixing import assign_copies, cycled_weights
@@ -60,3 +63,21 @@ def near_duplicate_documents(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprints over three-word shingles and the groups that they link within 3 bits."""
     groups = near_duplicate_groups(load_table(spark, folder, "documents"), shingle=3, distance=3)
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def byte_bpe_file() -> str:
+    """The byte-level tokenizer in the folder that ``TOKENIZER_DIR`` names."""
+    return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+
+
+def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Token counts and digests of every document's ids and of the text decoded from them."""
+    docs = load_table(spark, folder, "documents").select("doc_id", "text")
+    encoded = encode_texts(docs, byte_bpe_file()).select("doc_id", "token_ids")
+    decoded = decode_ids(encoded, byte_bpe_file())
+    return decoded.select(
+        "doc_id",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
