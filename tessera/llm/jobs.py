@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from tessera.llm.bpe import decode_ids, encode_texts
 from tessera.llm.columns import whole_text, word_count
 from tessera.llm.exact_dedup import equal_text_groups
+from tessera.llm.line_dedup import drop_shared_lines
 from tessera.llm.mixing import assign_copies, cycled_weights
 from tessera.llm.sharding import contiguous_shards
 from tessera.llm.simhash import near_duplicate_groups
+from tessera.llm.window_dedup import drop_repeated_passages
 from tessera.sources.tables import load_table
 
 
@@ -81,3 +83,15 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
         F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def documents_without_shared_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the lines of 40 characters or more that five documents share."""
+    docs = load_table(spark, folder, "documents").select("doc_id", "text")
+    return drop_shared_lines(docs).select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the passages of 20 words or more that occurred before."""
+    docs = load_table(spark, folder, "documents").select("doc_id", "text")
+    return drop_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
