@@ -14,6 +14,7 @@ from tessera.llm.line_dedup import drop_shared_lines
 from tessera.llm.mixing import assign_copies, cycled_weights
 from tessera.llm.sharding import contiguous_shards
 from tessera.llm.simhash import near_duplicate_groups
+from tessera.llm.substring_dedup import drop_repeated_substrings
 from tessera.llm.window_dedup import drop_repeated_passages
 from tessera.sources.tables import load_table
 
@@ -95,3 +96,11 @@ def documents_without_repeated_passages(spark: SparkSession, folder: str) -> Dat
     """Every document without the passages of 20 words or more that occurred before."""
     docs = load_table(spark, folder, "documents").select("doc_id", "text")
     return drop_repeated_passages(docs).select("doc_id", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+def documents_without_repeated_substrings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document without the bytes that any repeated string of 200 bytes covers."""
+    docs = load_table(spark, folder, "documents").select("doc_id", "text")
+    return drop_repeated_substrings(docs).select(
+        "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256")
+    )

@@ -18,21 +18,19 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.llm.columns import whole_text
 from tessera.llm.sketches import count_items, sketch_bits
-from tessera.llm.windows import Rolling, label_runs, mixed
+from tessera.llm.windows import BYTE_VALUES, Rolling, expanded, label_runs, mixed, stretches, text_slices
 
 # Labels counted at least this often send their windows one by one.
 CROWDED = 256
 _SKETCH_ROWS = 2
 # Texts are handled in slices of about this many bytes, which bounds a worker's memory.
 _SLICE_BYTES = 4_000_000
-_BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
 _PACKED = ["bucket", "ids", "starts", "lengths", "labels", "hashes"]
 _PACKED_SCHEMA = "bucket int, ids binary, starts binary, lengths binary, labels binary, hashes binary"
 _PLACES = ["id", "start", "length"]
@@ -45,40 +43,17 @@ class Words(NamedTuple):
     lengths: np.ndarray
 
 
-def text_slices(texts: pa.Array) -> Iterator[slice]:
-    """Slices of about :data:`_SLICE_BYTES`; a longer text is a slice of its own."""
-    start = size = 0
-    for n, length in enumerate(pc.binary_length(texts).to_pylist()):
-        if size and size + length > _SLICE_BYTES:
-            yield slice(start, n)
-            start, size = n, 0
-        size += length
-    if start < len(texts):
-        yield slice(start, len(texts))
-
-
 def hashed_words(texts: list[str]) -> Words:
     """Hash every word; words are runs of anything but ASCII white space."""
     words = [t.encode().split() for t in texts]
     joined = np.frombuffer(b" ".join([b" ".join(w) for w in words if w] + [b""]), np.uint8)
     ends = np.flatnonzero(joined == 32)
     starts = np.concatenate([[0], ends[:-1] + 1]).astype(np.int64) if len(ends) else ends
-    return Words(Rolling(_BYTE_VALUES[joined]).spans(starts, ends), np.array([len(w) for w in words], np.int64))
-
-
-def _stretches(which: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Cut ascending numbers into stretches of consecutive ones within one group: first index, length."""
-    begins = np.flatnonzero((np.diff(which, prepend=-2) != 1) | (np.diff(group, prepend=-1) != 0))
-    return begins, np.diff(begins, append=len(which))
-
-
-def _expanded(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """All numbers ``start, start + 1, ...`` of each stretch, one after another."""
-    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(int(lengths.sum()))
+    return Words(Rolling(BYTE_VALUES[joined]).spans(starts, ends), np.array([len(w) for w in words], np.int64))
 
 
 def drop_repeated_passages(
-    df: DataFrame, id: str = "doc_id", text: str = "text", window: int = 20, gram: int = 8
+    df: DataFrame, id: str = "doc_id", text: str = "text", window: int = 20, gram: int = 8, crowded: int = CROWDED
 ) -> DataFrame:
     """The input with ``n_words``, ``n_removed`` and ``kept_text``.
 
@@ -94,18 +69,18 @@ def drop_repeated_passages(
 
     def labels(batch: pa.RecordBatch) -> np.ndarray:
         texts, found = batch.column("text"), [np.zeros(0, np.uint64)]
-        for part in text_slices(texts):
+        for part in text_slices(texts, _SLICE_BYTES):
             words = hashed_words(texts[part.start : part.stop].to_pylist())
             found.append(label_runs(Rolling(words.hashes), words.lengths, window, gram).labels)
         return np.concatenate(found)
 
     counted = df.sparkSession.sparkContext.broadcast(
-        count_items(docs.select("text"), labels, _SKETCH_ROWS, sketch_bits(docs, 8), (2, CROWDED))
+        count_items(docs.select("text"), labels, _SKETCH_ROWS, sketch_bits(docs, 8), (2, crowded))
     )
 
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in text_slices(batch.column("text")):
+            for part in text_slices(batch.column("text"), _SLICE_BYTES):
                 ids = batch.column("id")[part.start : part.stop].fill_null(-1).to_numpy(zero_copy_only=False)
                 words = hashed_words(batch.column("text")[part.start : part.stop].to_pylist())
                 yield from _pack_suspects(words, ids, counted.value, window, gram, buckets)
@@ -159,8 +134,8 @@ def _pack_suspects(
     runs = type(runs)(*[x[counted.reached(runs.labels)] for x in runs])
     if not len(runs.starts):
         return
-    crowded = np.repeat(counted.reached(runs.labels, 1), runs.lengths)
-    windows = _expanded(runs.starts, runs.lengths)
+    alone = np.repeat(counted.reached(runs.labels, 1), runs.lengths)
+    windows = expanded(runs.starts, runs.lengths)
     run = np.repeat(np.arange(len(runs.starts)), runs.lengths)
     hashes = rolling.spans(windows, windows + window)
     text_starts = np.cumsum(words.lengths) - words.lengths
@@ -172,7 +147,7 @@ def _pack_suspects(
     later = _after_first(hashes, labels, ids[owner], starts)
     if later.any():
         w = np.flatnonzero(later)
-        at, lengths = _stretches(windows[w], run[w])
+        at, lengths = stretches(windows[w], run[w])
         none = pa.array([b""], pa.binary())
         yield pa.RecordBatch.from_arrays(
             [
@@ -184,12 +159,11 @@ def _pack_suspects(
             _PACKED,
         )
     w = np.flatnonzero(~later)
-    alone = np.where(crowded[w], w, run[w] - len(windows))
-    at, lengths = _stretches(windows[w], alone)
-    route = (mixed(np.where(crowded[w[at]], hashes[w[at]], labels[w[at]])) % np.uint64(buckets)).astype(np.int64)
+    at, lengths = stretches(windows[w], np.where(alone[w], w, run[w] - len(windows)))
+    route = (mixed(np.where(alone[w[at]], hashes[w[at]], labels[w[at]])) % np.uint64(buckets)).astype(np.int64)
     order = np.argsort(route, kind="stable")
     at, lengths, route = at[order], lengths[order], route[order]
-    moved = w[_expanded(at, lengths)]
+    moved = w[expanded(at, lengths)]
     begins = np.flatnonzero(np.diff(route, prepend=-1))
     ends = np.append(begins[1:], len(route))
     covered = np.concatenate([[0], np.cumsum(lengths)])
@@ -232,11 +206,11 @@ def _later_windows(packed: pa.Table | None) -> Iterator[pa.RecordBatch]:
             continue
         if not known:
             run = np.repeat(np.arange(len(ids)), lengths)
-            windows = _expanded(starts.astype(np.int64), lengths.astype(np.int64))
+            windows = expanded(starts.astype(np.int64), lengths.astype(np.int64))
             later = np.flatnonzero(
                 _after_first(column(rows, "hashes", np.uint64), column(rows, "labels", np.uint64)[run], ids[run], windows)
             )
-            at, lengths = _stretches(windows[later], run[later])
+            at, lengths = stretches(windows[later], run[later])
             ids, starts = ids[run[later[at]]], windows[later[at]]
         yield pa.RecordBatch.from_arrays(
             [pa.array(ids, pa.int64()), pa.array(starts.astype(np.int32)), pa.array(lengths.astype(np.int32))], _PLACES

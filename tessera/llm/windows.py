@@ -8,9 +8,12 @@ as one item.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 # Hashes are polynomials modulo 2^64; the base is odd, so its powers can be inverted.
 _BASE = 0x9E3779B97F4A7C15
@@ -36,6 +39,10 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(29))
 
 
+# A random-looking number for each byte.
+BYTE_VALUES = mixed(np.arange(1, 257, dtype=np.uint64))
+
+
 class Rolling:
     """Hashes of any span of a sequence of 64-bit symbols."""
 
@@ -54,15 +61,17 @@ class Rolling:
 
 
 def leftmost_minima(values: np.ndarray, width: int) -> np.ndarray:
-    """For each stretch of ``width`` values, the position of its smallest one, the first among equals."""
-    place, size = np.arange(len(values), dtype=np.int64), 1
-    while size < width and len(values):
+    """For each stretch of ``width`` hashes, the position of its smallest one, the first among equals.
+
+    Hashes compare by their upper half; the lower half of each number holds its position.
+    """
+    place = np.uint64(0xFFFFFFFF)
+    least, size = (values & ~place) | np.arange(len(values), dtype=np.uint64), 1
+    while size < width and len(least):
         step = min(size, width - size)
-        later = values[step:] < values[:-step]
-        values = np.where(later, values[step:], values[:-step])
-        place = np.where(later, place[step:], place[:-step])
+        least = np.minimum(least[:-step], least[step:])
         size += step
-    return place
+    return (least & place).astype(np.int64)
 
 
 class Runs(NamedTuple):
@@ -90,3 +99,26 @@ def label_runs(rolling: Rolling, lengths: np.ndarray, window: int, gram: int) ->
     # A new text starts a new run by itself: its windows' labels lie in that text.
     begins = np.flatnonzero(np.diff(at, prepend=-1))
     return Runs(windows[begins], np.diff(begins, append=len(windows)), grams[at[begins]])
+
+
+def stretches(which: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Cut ascending numbers into stretches of consecutive ones within one group: first index, length."""
+    begins = np.flatnonzero((np.diff(which, prepend=-2) != 1) | (np.diff(group, prepend=-1) != 0))
+    return begins, np.diff(begins, append=len(which))
+
+
+def expanded(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """All numbers ``start, start + 1, ...`` of each stretch, one after another."""
+    return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(int(lengths.sum()))
+
+
+def text_slices(texts: pa.Array, most: int) -> Iterator[slice]:
+    """Slices of about ``most`` bytes; a longer text is a slice of its own."""
+    start = size = 0
+    for n, length in enumerate(pc.binary_length(texts).to_pylist()):
+        if size and size + length > most:
+            yield slice(start, n)
+            start, size = n, 0
+        size += length
+    if start < len(texts):
+        yield slice(start, len(texts))
