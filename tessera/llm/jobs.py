@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm.bpe import decode_ids, encode_texts
@@ -15,10 +15,34 @@ from tessera.llm.mixing import assign_copies, cycled_weights
 from tessera.llm.sharding import contiguous_shards
 from tessera.llm.simhash import near_duplicate_groups
 from tessera.llm.substring_dedup import drop_repeated_substrings
+from tessera.llm.toxicity import fit_toxicity, toxicity
 from tessera.llm.window_dedup import drop_repeated_passages
 from tessera.sources.tables import load_table
 
 
+# Documents score as toxic from here on.
+TOXIC_FROM = 0.3
+
+
+def held_out(id: str = "doc_id") -> Column:
+    """Whether a document's label is kept for measuring accuracy: a quarter of all ids."""
+    return F.crc32(F.col(id).cast("string").cast("binary")) % 4 == 2
+
+
+def score_toxicity(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
+    """``docs`` with a toxicity ``score``, learned from the folder's labels outside the held-out quarter."""
+    labels = load_table(spark, folder, "labels").where(~held_out()).select("doc_id", "toxic")
+    return docs.withColumn("score", toxicity(F.col("text"), fit_toxicity(docs, labels)))
+
+
+def toxic_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's toxicity score and whether it counts as toxic."""
+    scored = score_toxicity(spark, load_table(spark, folder, "documents").select("doc_id", "text"), folder)
+    return scored.select(
+        "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
+    )
+
+
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How often a mix of 1.5 times the corpus takes each document.
 
