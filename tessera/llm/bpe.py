@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
+from tessera.llm.batches import small_batches
 from tessera.llm.columns import whole_text
 
 # Unsplit text longer than this many characters is encoded as a tree.
@@ -160,11 +161,6 @@ def _codec(tokenizer: str) -> TextCodec:
     return TextCodec(tokenizer)
 
 
-def _slices(batch: pa.RecordBatch, rows: int) -> Iterator[pa.RecordBatch]:
-    for start in range(0, batch.num_rows, rows):
-        yield batch.slice(start, rows)
-
-
 def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text", ids: str = "token_ids") -> DataFrame:
     """Add the token ids of a text column; NULL counts as empty and gives no ids.
 
@@ -176,13 +172,12 @@ def encode_texts(df: DataFrame, tokenizer_file: str, text: str = "text", ids: st
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(tokenizer)
-        for whole in batches:
-            for batch in _slices(whole, 1000):
-                packed = codec.encode(batch.column("__text").to_pylist())
-                ends = np.cumsum([0, *[len(p) // 4 for p in packed]])
-                lists = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
-                keep = [n for n in batch.schema.names if n != "__text"]
-                yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in keep], lists.cast(pa.list_(pa.int32()))], [*keep, ids])
+        for batch in small_batches(batches):
+            packed = codec.encode(batch.column("__text").to_pylist())
+            ends = np.cumsum([0, *[len(p) // 4 for p in packed]])
+            lists = pa.LargeListArray.from_arrays(pa.array(ends, pa.int64()), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            keep = [n for n in batch.schema.names if n != "__text"]
+            yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in keep], lists.cast(pa.list_(pa.int32()))], [*keep, ids])
 
     kept = [c for c in df.columns if c != ids]
     schema = StructType([*[df.schema[c] for c in kept], StructField(ids, ArrayType(IntegerType()))])
@@ -196,11 +191,10 @@ def decode_ids(df: DataFrame, tokenizer_file: str, ids: str = "token_ids", text:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _codec(tokenizer)
-        for whole in batches:
-            for batch in _slices(whole, 1000):
-                decoded = pa.array([codec.decode(x or ()) for x in batch.column(ids).to_pylist()], pa.string())
-                keep = [n for n in batch.schema.names if n != text]
-                yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in keep], decoded], [*keep, text])
+        for batch in small_batches(batches):
+            decoded = pa.array([codec.decode(x or ()) for x in batch.column(ids).to_pylist()], pa.string())
+            keep = [n for n in batch.schema.names if n != text]
+            yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in keep], decoded], [*keep, text])
 
     kept = [c for c in df.columns if c != text]
     schema = StructType([*[df.schema[c] for c in kept], StructField(text, StringType())])

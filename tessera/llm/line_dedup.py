@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StringType, StructField, StructType
 
+from tessera.llm.batches import small_batches
 from tessera.llm.columns import whole_text
 from tessera.llm.sketches import count_items, sketch_bits
 from tessera.workspace import materialize
@@ -78,7 +79,7 @@ def drop_shared_lines(
     dropped = found.join(shared, "key").where(F.col("id") != F.col("last")).groupBy("id").agg(F.collect_list("key").alias("__drop"))
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             lines_in, lines_out, texts = [], [], []
             for t, drop in zip(batch.column("__text").to_pylist(), batch.column("__drop").to_pylist()):
                 lines = t.split("\n")

@@ -23,14 +23,18 @@ _SCHEMA = "slice int, cells binary"
 _ROWS = (0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9)
 
 
+def table_bytes(df: DataFrame) -> int:
+    """Spark's estimate of a frame's size, from file sizes; no job runs for it."""
+    return int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def sketch_bits(df: DataFrame, bytes_per_cell: int) -> int:
     """The number of cells, as a power of two, for a table of this size on disk.
 
     It grows with the table up to :data:`MOST_BITS`; beyond that the sketch
     lets more items through, which costs time but changes no result.
     """
-    size = int(df._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
-    return int(np.clip(int(size // bytes_per_cell).bit_length(), SLICE_BITS, MOST_BITS))
+    return int(np.clip(int(table_bytes(df) // bytes_per_cell).bit_length(), SLICE_BITS, MOST_BITS))
 
 
 def cells(hashes: np.ndarray, row: int, bits: int) -> np.ndarray:

@@ -17,6 +17,7 @@ to the task of their own content, each once per batch however often it occurs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -24,14 +25,19 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, LongType, StructField, StructType
 
+from tessera.llm.batches import small_batches, text_slices
 from tessera.llm.columns import whole_text
-from tessera.llm.sketches import Thresholds, count_items, sketch_bits
-from tessera.llm.windows import BYTE_VALUES, Rolling, expanded, label_runs, mixed, stretches, text_slices
+from tessera.llm.sketches import Thresholds, count_items, sketch_bits, table_bytes
+from tessera.llm.windows import BYTE_VALUES, Rolling, expanded, label_runs, mixed, stretches
 
 # Labels counted at least this often send their windows one by one.
 CROWDED = 256
 _SKETCH_ROWS = 2
 _SLICE_BYTES = 1_000_000
+# So many slices send what they found together.
+_SLICES_TOGETHER = 12
+# Suffixes are compared in buckets that each hold the windows of about this much of the table.
+_BUCKET_BYTES = 1_000_000
 _FIRST_BYTES = 8
 _PACKED = ["bucket", "ids", "starts", "lengths", "content"]
 _PACKED_SCHEMA = "bucket int, ids binary, starts binary, lengths binary, content binary"
@@ -90,7 +96,7 @@ def drop_repeated_substrings(
     the four new ones are replaced.
     """
     docs = df.select(F.col(id).cast("bigint").alias("id"), whole_text(F.col(text)).alias("text"))
-    buckets = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    buckets = min(1 << 30, 1 + table_bytes(docs) // _BUCKET_BYTES)
 
     def joined(batch: pa.RecordBatch, part: slice) -> tuple[np.ndarray, np.ndarray]:
         texts = [t.encode() for t in batch.column("text")[part.start : part.stop].to_pylist()]
@@ -110,19 +116,20 @@ def drop_repeated_substrings(
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             ids = batch.column("id").fill_null(-1).to_numpy(zero_copy_only=False)
-            found = [
-                _suspect_runs(*joined(batch, part), ids[part], counted.value, window, gram)
-                for part in text_slices(batch.column("text"), _SLICE_BYTES)
-            ]
-            yield from _packed(found, window, buckets)
+            parts = text_slices(batch.column("text"), _SLICE_BYTES)
+            while group := list(islice(parts, _SLICES_TOGETHER)):
+                yield from _packed([_suspect_runs(*joined(batch, p), ids[p], counted.value, window, gram) for p in group], buckets)
 
     def repeated(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ids, starts, lengths = _repeated_runs([r for b in batches for r in b.to_pylist()], window)
-        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(starts), pa.array(lengths)], ["id", "start", "length"])
+        rows = (row for batch in batches for row in _rows(batch))
+        for _, bucket in groupby(rows, key=lambda row: row["bucket"]):
+            found = _repeated_runs(list(bucket), window)
+            yield pa.RecordBatch.from_arrays([pa.array(x) for x in found], ["id", "start", "length"])
 
     places = (
         docs.mapInArrow(suspects, _PACKED_SCHEMA)
-        .repartition(buckets, "bucket")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
         .mapInArrow(repeated, "id bigint, start bigint, length bigint")
     )
     removed = places.groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("__runs"))
@@ -131,7 +138,7 @@ def drop_repeated_substrings(
     columns = [c for c in df.columns if c not in new]
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             sizes, gone, spans, kept = [], [], [], []
             for t, runs in zip(batch.column("__text").to_pylist(), batch.column("__runs").to_pylist()):
                 content = t.encode()
@@ -152,6 +159,11 @@ def drop_repeated_substrings(
     return whole.join(removed.withColumnRenamed("id", "__id"), "__id", "left").drop("__id").mapInArrow(rewrite, schema)
 
 
+def _rows(batch: pa.RecordBatch) -> Iterator[dict]:
+    for n in range(batch.num_rows):
+        yield batch.slice(n, 1).to_pylist()[0]
+
+
 def _cut_out(runs: list[dict], window: int) -> list[tuple[int, int]]:
     """The stretches that runs of repeated windows cover, joined where they touch."""
     edges: list[tuple[int, int]] = []
@@ -183,10 +195,8 @@ def _suspect_runs(content: np.ndarray, sizes: np.ndarray, ids: np.ndarray, count
     return together, alone
 
 
-def _packed(found: list, window: int, buckets: int) -> Iterator[pa.RecordBatch]:
+def _packed(found: list, buckets: int) -> Iterator[pa.RecordBatch]:
     """One row for each task that a batch has windows for."""
-    if not found:
-        return
     route, ids, starts, lengths, reach, content = (np.concatenate([t[k] for t, _ in found]) for k in range(6))
     hashes, own_ids, own_starts = (np.concatenate([a[k] for _, a in found]) for k in range(3))
     # Equal windows of a batch send one of them; all of them are known to occur twice.

@@ -22,15 +22,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from tessera.llm.batches import small_batches, text_slices
 from tessera.llm.columns import whole_text
 from tessera.llm.sketches import count_items, sketch_bits
-from tessera.llm.windows import BYTE_VALUES, Rolling, expanded, label_runs, mixed, stretches, text_slices
+from tessera.llm.windows import BYTE_VALUES, Rolling, expanded, label_runs, mixed, stretches
 
 # Labels counted at least this often send their windows one by one.
 CROWDED = 256
 _SKETCH_ROWS = 2
 # Texts are handled in slices of about this many bytes, which bounds a worker's memory.
-_SLICE_BYTES = 4_000_000
+_SLICE_BYTES = 1_500_000
 _PACKED = ["bucket", "ids", "starts", "lengths", "labels", "hashes"]
 _PACKED_SCHEMA = "bucket int, ids binary, starts binary, lengths binary, labels binary, hashes binary"
 _PLACES = ["id", "start", "length"]
@@ -97,7 +98,7 @@ def drop_repeated_passages(
     columns = [c for c in df.columns if c not in new]
 
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             counts, gone, kept = [], [], []
             for t, runs in zip(batch.column("__text").to_pylist(), batch.column("__runs").to_pylist()):
                 words = t.encode().split()

@@ -8,12 +8,9 @@ as one item.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
 
 # Hashes are polynomials modulo 2^64; the base is odd, so its powers can be inverted.
 _BASE = 0x9E3779B97F4A7C15
@@ -110,15 +107,3 @@ def stretches(which: np.ndarray, group: np.ndarray) -> tuple[np.ndarray, np.ndar
 def expanded(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """All numbers ``start, start + 1, ...`` of each stretch, one after another."""
     return np.repeat(starts - (np.cumsum(lengths) - lengths), lengths) + np.arange(int(lengths.sum()))
-
-
-def text_slices(texts: pa.Array, most: int) -> Iterator[slice]:
-    """Slices of about ``most`` bytes; a longer text is a slice of its own."""
-    start = size = 0
-    for n, length in enumerate(pc.binary_length(texts).to_pylist()):
-        if size and size + length > most:
-            yield slice(start, n)
-            start, size = n, 0
-        size += length
-    if start < len(texts):
-        yield slice(start, len(texts))
