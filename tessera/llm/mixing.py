@@ -231,7 +231,10 @@ def assign_copies(
     split = split_quotas(planned.select(source, "blocks"), source, shards, seed).withColumnRenamed(source, "__name")
     # One row per source; Spark broadcasts the saved table when its size allows.
     plan = materialize(
-        planned.drop("blocks").join(split, F.col(source).eqNullSafe(F.col("__name"))).drop("__name").withColumnRenamed(source, "__source"),
+        planned.drop("blocks")
+        .join(split, F.col(source).eqNullSafe(F.col("__name")))
+        .drop("__name")
+        .withColumnsRenamed({source: "__source", "blocks": "__blocks", "bounds": "__bounds"}),
         "mix_plan",
     )
     starts = bins.select(
@@ -249,11 +252,11 @@ def assign_copies(
 
     def copy(turn: Column) -> Column:
         number = F.floor((middle + turn * F.col("source_size")) / F.col("__block")).cast("bigint")
-        shuffled = F.pmod(number * F.lit(PERMUTING_PRIME) + F.pmod(F.xxhash64(F.lit(seed), F.col(source)), F.lit(1 << 31)), F.col("blocks"))
+        shuffled = F.pmod(number * F.lit(PERMUTING_PRIME) + F.pmod(F.xxhash64(F.lit(seed), F.col(source)), F.lit(1 << 31)), F.col("__blocks"))
         return F.when(
-            number < F.col("blocks"),
+            number < F.col("__blocks"),
             F.struct(
-                F.size(F.filter("bounds", lambda end: end <= shuffled)).alias("shard"),
+                F.size(F.filter("__bounds", lambda end: end <= shuffled)).alias("shard"),
                 F.xxhash64(F.lit(seed), F.col(id), turn).alias("place"),
             ),
         )
