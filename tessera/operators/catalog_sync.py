@@ -96,6 +96,30 @@ def changed_definitions(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
+def ddl_statement(kind: Column, name: Column, definition: Column) -> Column:
+    """The statement that creates an object; NULL without a name or, where one is needed, a definition."""
+    return (
+        F.when(kind == "database", F.concat(F.lit("CREATE DATABASE "), name, F.lit(";")))
+        .when(kind == "schema", F.concat(F.lit("CREATE SCHEMA "), name, F.lit(";")))
+        .when(kind == "view", F.concat(F.lit("CREATE OR REPLACE VIEW "), name, F.lit(" AS "), definition, F.lit(";")))
+        .when(kind == "procedure", F.concat(F.lit("CREATE OR REPLACE PROCEDURE "), name, F.lit(" "), definition, F.lit(";")))
+    )
+
+
+def plan_effects(plan: DataFrame, later: DataFrame) -> DataFrame:
+    """Which statements of a sync plan took effect, judged by a later inventory of the target.
+
+    A statement took effect when the object listed later would give the same
+    statement: it exists and, for views and procedures, has the definition
+    that was set.  ``listed_definition`` is the later one.
+    """
+    listed = later.select("kind", "name", F.col("definition").alias("listed_definition"), F.lit(True).alias("__listed"))
+    same = ddl_statement(F.col("kind"), F.col("name"), F.col("listed_definition")) == F.col("statement")
+    return plan.join(listed, ["kind", "name"], "left").select(
+        "seq", "kind", "name", "statement", F.coalesce(F.col("__listed") & same, F.lit(False)).alias("took_effect"), "listed_definition"
+    )
+
+
 def sync_plan(source: DataFrame, target: DataFrame) -> DataFrame:
     """Ordered DDL statements that bring the target environment up to the source.
 
@@ -109,18 +133,7 @@ def sync_plan(source: DataFrame, target: DataFrame) -> DataFrame:
         "kind", "name", F.lit(None).cast("string").alias("source_definition")
     )
     objects = changed_definitions(source, target).select("kind", "name", "source_definition")
-    statement = (
-        F.when(F.col("kind") == "database", F.concat(F.lit("CREATE DATABASE "), F.col("name"), F.lit(";")))
-        .when(F.col("kind") == "schema", F.concat(F.lit("CREATE SCHEMA "), F.col("name"), F.lit(";")))
-        .when(
-            F.col("kind") == "view",
-            F.concat(F.lit("CREATE OR REPLACE VIEW "), F.col("name"), F.lit(" AS "), F.col("source_definition"), F.lit(";")),
-        )
-        .when(
-            F.col("kind") == "procedure",
-            F.concat(F.lit("CREATE OR REPLACE PROCEDURE "), F.col("name"), F.lit(" "), F.col("source_definition"), F.lit(";")),
-        )
-    )
+    statement = ddl_statement(F.col("kind"), F.col("name"), F.col("source_definition"))
     phase = F.create_map(*[x for k, v in PHASES.items() for x in (F.lit(k), F.lit(v))])[F.col("kind")]
     # Objects without a name or definition cannot be created; they give no statement.
     plan = (
@@ -157,62 +170,61 @@ def drift_by_database(source: DataFrame, target: DataFrame) -> DataFrame:
     )
 
 
-# A qualified identifier ``schema.object`` inside SQL text.
-QUALIFIED_IDENTIFIER = r"([A-Za-z_][A-Za-z0-9_$]*\.[A-Za-z_][A-Za-z0-9_$]*)"
+# A qualified identifier inside SQL text: ``schema.object`` or longer.
+QUALIFIED_IDENTIFIER = r"((?:[A-Za-z_][A-Za-z0-9_$]*\.)+[A-Za-z_][A-Za-z0-9_$]*)"
 
 
-def view_dependency_levels(views: DataFrame, max_rounds: int = 64) -> DataFrame:
+def view_dependency_levels(views: DataFrame) -> DataFrame:
     """Creation level of each view statement: 0 reads no planned view, else 1 + its deepest dependency.
 
     ``views`` holds ``name`` and ``statement``.  A view depends on another
-    planned view when its statement names it as ``schema.view`` (compared
-    without regard to case).  Levels are found by repeated joins of the edge
-    table with the current levels; each round is written to the shared
-    checkpoint folder, which cuts lineage and lets the change test read the
-    saved round.  Views still rising after ``max_rounds`` rounds (or after as
-    many rounds as there are views) lie on or behind a dependency cycle and
-    get a NULL level.
+    planned view when its statement names it as ``schema.view``, with or without
+    a database before it, compared without regard to case; views whose names
+    differ only in case don't depend on each other.  Views on a dependency
+    cycle, or behind one, get a NULL level.
+
+    The longest path between any two views is found by joining paths end to
+    end, which doubles their reach each round, so a chain of a hundred views
+    takes seven rounds.
     """
     names = views.select("name", F.upper("name").alias("__uname"))
     refs = views.select(
         "name", F.explode(F.regexp_extract_all("statement", F.lit(QUALIFIED_IDENTIFIER), 1)).alias("__ref")
-    ).select("name", F.upper("__ref").alias("__uname")).distinct()
-    edges = materialize(
+    ).select("name", F.upper(F.substring_index("__ref", ".", -2)).alias("__uname")).distinct()
+    paths = materialize(
         refs.join(names.withColumnRenamed("name", "dep"), "__uname")
-        .where(F.col("dep") != F.col("name"))
-        .select("name", "dep"),
-        "view_edges",
+        .where(F.upper("dep") != F.upper("name"))
+        .select("name", "dep", F.lit(1).cast("bigint").alias("steps")),
+        "view_paths",
     )
-    levels = materialize(views.select("name", F.lit(0).alias("level")), "view_levels")
-    # In a dependency graph without cycles no level exceeds the number of views,
-    # so levels still rising after that many rounds mark cycles.
-    for _ in range(min(max_rounds, levels.count() + 1)):
-        raised = (
-            edges.join(levels.withColumnRenamed("name", "dep").withColumnRenamed("level", "dep_level"), "dep")
-            .groupBy("name")
-            .agg((F.max("dep_level") + 1).alias("candidate"))
+    known = None
+    while True:
+        found = paths.agg(F.count(F.lit(1)), F.sum("steps")).first()
+        if found == known:
+            break
+        known = found
+        # Paths are not continued through views that reach themselves, so lengths stay finite.
+        cyclic = paths.where(F.col("name") == F.col("dep")).select("name")
+        onward = paths.join(cyclic, "name", "left_anti").select(
+            F.col("name").alias("dep"), F.col("dep").alias("__end"), F.col("steps").alias("__more")
         )
-        stepped = materialize(
-            levels.join(raised, "name", "left").select(
-                "name",
-                F.greatest("level", F.coalesce("candidate", F.lit(0))).alias("level"),
-                F.col("level").alias("__old"),
-            ),
-            "view_levels",
+        longer = paths.join(onward, "dep").select("name", F.col("__end").alias("dep"), (F.col("steps") + F.col("__more")).alias("steps"))
+        previous = materialized_folder(paths)
+        is_cycle = F.col("name") == F.col("dep")
+        paths = materialize(
+            paths.unionByName(longer)
+            .groupBy("name", "dep")
+            .agg(F.max("steps").alias("steps"))
+            .select("name", "dep", F.when(is_cycle, F.lit(0)).otherwise(F.col("steps")).alias("steps")),
+            "view_paths",
         )
-        previous = materialized_folder(levels)
-        levels = stepped.select("name", "level")
         if previous is not None:
             discard(views.sparkSession, previous)
-        if stepped.where(F.col("level") != F.col("__old")).limit(1).count() == 0:
-            return views.join(levels, "name")
-    # Still rising: those views sit on or behind a dependency cycle.
-    final = (
-        edges.join(levels.withColumnRenamed("name", "dep").withColumnRenamed("level", "dep_level"), "dep")
-        .groupBy("name")
-        .agg((F.max("dep_level") + 1).alias("candidate"))
-    )
-    cyclic = levels.join(final, "name", "left").select(
-        "name", F.when(F.coalesce("candidate", F.lit(0)) > F.col("level"), F.lit(None)).otherwise(F.col("level")).alias("level")
+    cyclic = paths.where(F.col("name") == F.col("dep")).select("name")
+    blocked = paths.join(cyclic.withColumnRenamed("name", "dep"), "dep", "left_semi").select("name").union(cyclic).distinct()
+    deepest = paths.groupBy("name").agg(F.max("steps").alias("__deepest"))
+    return (
+        views.join(deepest, "name", "left")
+        .join(blocked.withColumn("__blocked", F.lit(True)), "name", "left")
+        .select(*views.columns, F.when(F.col("__blocked").isNull(), F.coalesce("__deepest", F.lit(0))).cast("int").alias("level"))
     )
-    return views.join(cyclic, "name")

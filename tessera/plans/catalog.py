@@ -67,6 +67,12 @@ def object_sync_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def sync_plan_execution_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each statement of the sync plan, and whether a later listing of QA shows that it took effect."""
+    later = load_table(spark, data_dir, "catalog_relisting").where(F.col("env") == "QA")
+    return catalog_sync.plan_effects(object_sync_plan(spark, data_dir), catalog_sync.normalize_inventory(later))
+
+
 def view_dependency_order(spark: SparkSession, data_dir: str) -> DataFrame:
     """View statements of the sync plan ordered so each follows the views it reads.
 

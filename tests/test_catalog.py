@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 
 from tessera.operators import catalog_sync
 from tessera.plans import catalog as C
@@ -76,7 +76,7 @@ def test_view_levels_follow_dependencies_and_flag_cycles(spark):
         ],
         "name string, statement string",
     )
-    levels = {r.name: r.level for r in catalog_sync.view_dependency_levels(views, max_rounds=8).collect()}
+    levels = {r.name: r.level for r in catalog_sync.view_dependency_levels(views).collect()}
     assert levels == {"S.base": 0, "S.mid": 1, "S.top": 2, "S.x": None, "S.y": None}
 
 
@@ -116,7 +116,7 @@ def test_view_order_covers_plan_views(spark, sf001):
 def test_view_order_matches_sql_on_chains_and_cycles(spark):
     import os
 
-    from conftest import duck
+    from table_checks import duck
 
     from tessera.workspace import new_folder
 
@@ -138,6 +138,17 @@ def test_view_order_matches_sql_on_chains_and_cycles(spark):
     assert got == {
         "S.a": (0, 1), "S.z": (0, 2), "S.b": (1, 3), "S.c": (2, 4), "S.x": (None, None), "S.y": (None, None),
     }
-    from conftest import assert_same_rows
+    from table_checks import assert_same_rows
 
     assert_same_rows(C.view_dependency_order(spark, folder), duck(folder), C.VIEW_DEPENDENCY_ORDER_SQL)
+
+
+def test_long_chains_databases_and_case_variants(spark):
+    chain = [(f"S.v{n}", f"CREATE VIEW S.v{n} AS SELECT * FROM DB.S.v{n - 1};") for n in range(1, 101)]
+    twins = [("S.Sales", "CREATE VIEW S.Sales AS SELECT 1 AS n;"), ("s.SALES", "CREATE VIEW s.SALES AS SELECT 2 AS n;")]
+    behind = [("S.a", "SELECT * FROM S.b"), ("S.b", "SELECT * FROM S.c"), ("S.c", "SELECT * FROM S.b"), ("S.d", "SELECT * FROM S.a")]
+    views = spark.createDataFrame([("S.v0", "SELECT 1"), *chain, *twins, *behind], "name string, statement string")
+    levels = {r.name: r.level for r in catalog_sync.view_dependency_levels(views).collect()}
+    assert [levels[f"S.v{n}"] for n in range(101)] == list(range(101))
+    assert levels["S.Sales"] == levels["s.SALES"] == 0
+    assert {levels[f"S.{x}"] for x in "abcd"} == {None}
