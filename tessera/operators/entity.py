@@ -1,20 +1,9 @@
-"""Connected components of records linked through shared values.
+"""Groups of records linked through shared values.
 
-Records and link values form a bipartite graph.  Each round
-
-1. every link value takes the smallest label among its records, and every
-   record the smallest label among its link values (both ``min``
-   aggregates, combined map-side, so a value shared by a third of all
-   records never gathers in one task);
-2. every record then jumps to the label of its label (labels are record
-   ids), which halves the remaining distance along chains, so the number of
-   rounds grows with the logarithm of a component's diameter rather than
-   the diameter itself.
-
-Labels only decrease and stay inside their component; a round that changes
-nothing ends the search.  Each round is written to the shared checkpoint
-folder and read back, which keeps lineage short and lets the change test
-read the saved round instead of recomputing it.
+Each link value joins its records to the smallest one among them, a ``min``
+that combines map-side, so a value shared by a third of all records gives one
+short edge per record and never gathers them in one task.  The groups are the
+connected components of these edges.
 """
 
 from __future__ import annotations
@@ -22,49 +11,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.workspace import discard, materialize, materialized_folder
+from tessera.operators.components import connected_components
+from tessera.workspace import materialize
 
 
-def connected_components(
-    records: DataFrame, links: DataFrame, record: str, link: str, max_rounds: int = 100
-) -> DataFrame:
-    """``(record, cluster_id)``: the smallest record id of each record's component.
+def linked_groups(records: DataFrame, links: DataFrame, record: str, link: str) -> DataFrame:
+    """``(record, cluster_id)``: the smallest record id of each record's group.
 
     ``records`` lists every record id; ``links`` holds ``(record, link)``
-    pairs.  Records without links form their own component.
+    pairs.  Records without links form their own group.
     """
-    spark = records.sparkSession
-    distinct_edges = links.select(record, link).distinct()
-    # A value held by one record links nothing: only shared values take part,
-    # and only records holding one enter the rounds; the rest are singletons.
-    shared = distinct_edges.groupBy(link).agg(F.count(F.lit(1)).alias("__k")).where(F.col("__k") > 1).select(link)
-    edges = materialize(distinct_edges.join(shared, link, "left_semi"), "component_edges")
-    labels = materialize(edges.select(record).distinct().withColumn("cluster_id", F.col(record)), "component_labels")
-    everyone = records.select(record).distinct()
-    for _ in range(max_rounds):
-        per_link = edges.join(labels, record).groupBy(link).agg(F.min("cluster_id").alias("__l"))
-        per_record = edges.join(per_link, link).groupBy(record).agg(F.min("__l").alias("__c"))
-        hop = labels.join(per_record, record, "left").select(
-            record,
-            F.col("cluster_id").alias("__old"),
-            F.least(F.col("cluster_id"), F.coalesce(F.col("__c"), F.col("cluster_id"))).alias("__new"),
-        )
-        target = hop.select(F.col(record).alias("__t"), F.col("__new").alias("__tl"))
-        jumped = materialize(
-            hop.join(target, hop["__new"] == target["__t"], "left").select(
-                record,
-                "__old",
-                F.least(F.col("__new"), F.coalesce(F.col("__tl"), F.col("__new"))).alias("cluster_id"),
-            ),
-            "component_labels",
-        )
-        previous = materialized_folder(labels)
-        labels = jumped.select(record, "cluster_id")
-        if previous is not None:
-            discard(spark, previous)
-        if jumped.where(F.col("cluster_id") != F.col("__old")).limit(1).count() == 0:
-            discard(spark, materialized_folder(edges) or "")
-            return everyone.join(labels, record, "left").select(
-                record, F.coalesce(F.col("cluster_id"), F.col(record)).alias("cluster_id")
-            )
-    raise RuntimeError(f"components did not settle within {max_rounds} rounds")
+    links = materialize(links.select(record, link), "record_links")
+    first = links.groupBy(link).agg(F.min(record).alias("__first"))
+    edges = links.join(first, link).where(F.col(record) != F.col("__first")).select(record, "__first")
+    groups = connected_components(edges, record, "__first").withColumnsRenamed({"node": record, "component": "__group"})
+    return records.select(record).distinct().join(groups, record, "left").select(
+        record, F.coalesce("__group", record).alias("cluster_id")
+    )

@@ -189,6 +189,28 @@ def verify_tokens(df: DataFrame, columns: Sequence[str], keys: DataFrame, alias:
     return wide.select(F.inline(rows))
 
 
+def count_tokens_by_key(df: DataFrame, columns: Sequence[str], keys: DataFrame) -> DataFrame:
+    """``(column_name, key_alias, tokens)``: how many tokens open under each key, NULL for none of them.
+
+    Every token is tried under every key inside one expression, so no
+    plaintext leaves it; ``keys`` is a key ring, small by nature.  Counting
+    combines map-side: one row per task, column and key is shuffled.
+    """
+    ring = keys.agg(F.sort_array(F.collect_list(F.struct(KEY_ALIAS, KEY)))).scalar()
+
+    def opens(tok: Column) -> Column:
+        data = F.try_to_binary(tok, F.lit("base64"))
+        return F.filter(F.col("__ring"), lambda k: F.try_aes_decrypt(data, k[KEY], F.lit("GCM")).isNotNull())
+
+    found = [F.struct(F.lit(c).alias("column_name"), F.col(quote(c)).alias("tok")) for c in columns]
+    cells = df.select(F.inline(F.array(*found))).where(F.col("tok").isNotNull()).withColumn("__ring", ring)
+    return (
+        cells.select("column_name", F.get(opens(F.col("tok")), F.lit(0))[KEY_ALIAS].alias("key_alias"))
+        .groupBy("column_name", "key_alias")
+        .agg(F.count(F.lit(1)).alias("tokens"))
+    )
+
+
 def check_aliases(df: DataFrame, alias_column: str, keyring: DataFrame) -> None:
     """Fail before any write if a row names an alias that is unknown, not symmetric or not enabled."""
     usable = keyring_keys(keyring).select(F.col(KEY_ALIAS).alias(alias_column))
@@ -299,9 +321,7 @@ def envelope_decrypt(
     Distinct wrapped keys are few (one per protecting run), so they are
     unwrapped on the driver and joined back as a small key frame.
     """
-    wrapped_keys = [r[0] for r in df.select(wrapped_column).distinct().limit(MAX_BROADCAST_KEYS + 1).collect()]
-    if len(wrapped_keys) > MAX_BROADCAST_KEYS:
-        raise ValueError("too many distinct wrapped keys to unwrap")
-    rows = [(w, bytearray(unwrap_key(spark, private_key_der, base64.b64decode(w)))) for w in wrapped_keys if w]
+    wrapped_keys = df.select(wrapped_column).where(F.col(quote(wrapped_column)).isNotNull()).distinct().toLocalIterator()
+    rows = [(w, bytearray(unwrap_key(spark, private_key_der, base64.b64decode(w)))) for (w,) in wrapped_keys]
     keys = spark.createDataFrame(rows, f"{KEY_ALIAS} string, {KEY} binary")
     return decrypt_columns(df, columns, keys, F.col(wrapped_column), types)

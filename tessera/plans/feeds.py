@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tessera.operators import loads, maintenance, merge, protect, reconcile
-from tessera.operators.entity import connected_components
+from tessera.operators import history, loads, maintenance, merge, protect, reconcile
+from tessera.operators.entity import linked_groups
 from tessera.operators.pii import normalized_email, normalized_ssn
 from tessera.plans import change_merge, protection
 from tessera.sources import extract, feed
@@ -117,13 +117,6 @@ def copy_sources_append(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.table(target)
 
 
-def merged_employees(spark: SparkSession, base: DataFrame, lines: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """``base`` after all valid feed ``lines`` (nothing stored), and the invalid lines."""
-    parsed = materialize(feed.parse_feed(feed.distinct_lines(lines)), "feed_parsed")
-    valid = parsed.where(F.col("reason").isNull())
-    return merge.apply_changes(base, valid, "emp_id"), feed.quarantined(parsed)
-
-
 def employee_change_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The employee table after applying the feed's upserts and deletes in change order."""
     target = change_merge.start_merge_target(spark, load_table(spark, data_dir, "employees"), "emp_id", "employees_merged")
@@ -172,53 +165,95 @@ def approx_feed_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def employee_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records of the employee table and the extract grouped into people.
-
-    Records link when they share an emp_id, a normalized identity number or
-    a normalized email; groups are connected components, named by their
-    smallest record id.
-    """
+def _linkage_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the employee table and the extract with a ``record_id`` each, saved once for all steps."""
+    values = ["emp_id", "first_name", "last_name", "occupation", "email", "ssn", "salary", "dob"]
     employees = load_table(spark, data_dir, "employees").select(
-        F.concat(F.lit("employees:"), F.col("emp_id").cast("string")).alias("record_id"), "emp_id", "ssn", "email"
+        F.concat(F.lit("employees:"), F.col("emp_id").cast("string")).alias("record_id"), *values
     )
     legacy = converted_extract(spark, data_dir).select(
-        F.concat(F.lit("extract:"), F.col("file_name"), F.lit(":"), F.col("line_no").cast("string")).alias("record_id"),
-        "emp_id",
-        "ssn",
-        "email",
+        F.concat(F.lit("extract:"), F.col("file_name"), F.lit(":"), F.col("line_no").cast("string")).alias("record_id"), *values
     )
-    records = employees.unionByName(legacy)
+    return materialize(employees.unionByName(legacy), "linkage_records")
+
+
+def _people(records: DataFrame) -> DataFrame:
     keys = F.array(
         F.concat(F.lit("id:"), F.col("emp_id").cast("string")),
         F.concat(F.lit("ssn:"), normalized_ssn(F.col("ssn"))),
         F.concat(F.lit("email:"), normalized_email(F.col("email"))),
     )
     links = records.select("record_id", F.explode(F.array_compact(keys)).alias("link"))
-    return connected_components(records.select("record_id"), links, "record_id", "link").select(
-        "record_id", "cluster_id"
-    )
+    return linked_groups(records, links, "record_id", "link")
+
 
+def employee_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the employee table and the extract grouped into people.
+
+    Records link when they share an emp_id, a normalized identity number or
+    a normalized email; groups are connected components, named by their
+    smallest record id.
+    """
+    return _people(_linkage_records(spark, data_dir))
+
+
+def employee_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One record per person: each column from the first of the person's records that has a value for it."""
+    records = _linkage_records(spark, data_dir)
+    text = lambda c: F.when(F.trim(c) != "", F.col(c))
+    values = {c: text(c) for c in ("first_name", "last_name", "occupation")} | {
+        "email": normalized_email(F.col("email")),
+        "ssn": normalized_ssn(F.col("ssn")),
+        "salary": F.col("salary"),
+        "dob": F.col("dob"),
+    }
+    first = [F.min(F.when(v.isNotNull(), F.struct("record_id", v.alias("v"))))["v"].alias(c) for c, v in values.items()]
+    merged = records.join(_people(records), "record_id").groupBy("cluster_id").agg(F.count(F.lit(1)).alias("records"), *first)
+    return materialize(merged, "golden_records")
+
+
+def _employee_versions(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    parsed = materialize(feed.parse_feed(feed.distinct_lines(load_table(spark, data_dir, "feed_lines"))), "feed_parsed")
+    feed.quarantined(parsed).write.mode("errorifexists").parquet(new_folder(spark, "feed_quarantine"))
+    valid = parsed.where(F.col("reason").isNull())
+    versions = history.version_history(load_table(spark, data_dir, "employees"), valid, "emp_id")
+    return materialize(versions, "employee_versions"), valid
+
+
+def employee_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every version of every employee record with the time it held, stored as a table."""
+    return _employee_versions(spark, data_dir)[0]
+
+
+def monthly_workforce_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Headcount and average salary per month's end and occupation, stored as a table."""
+    versions, valid = _employee_versions(spark, data_dir)
+    month = F.trunc("changed_at", "month")
+    first, last = valid.agg(F.min(month), F.max(month)).first()
+    summary = (
+        history.months_of_versions(versions, first, last)
+        .groupBy("month", "occupation")
+        .agg(F.count(F.lit(1)).alias("headcount"), F.avg("salary").alias("average_salary"))
+    )
+    return materialize(summary, "workforce_summary")
 
 
 def protected_sync_from_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """A protected employee copy kept in step with the change feed.
 
     Changed or new identity numbers and salaries get fresh tokens; unchanged
-    ones keep theirs; deleted employees are removed.
+    ones keep theirs; deleted employees are removed.  The merge works on tokens
+    throughout, so no file or shuffle holds a protected value in clear, but for
+    the raw text of quarantined lines.
     """
     keyring = load_table(spark, data_dir, "keyring")
-    keys = protect.keyring_keys(keyring)
-    alias = protection.alias_for_code(keyring, 2)
-    table = protection.protected_table(spark, load_table(spark, data_dir, "employees"), keys, alias)
-    # The plaintext base exists only inside this plan: decrypted, merged, re-protected.
-    plain = protect.decrypt_columns(
-        spark.table(table), protection.PROTECTED_COLUMNS, keys, alias, protection.PLAIN_TYPES
+    tokens = change_merge.TokenColumns(
+        tuple(protection.PROTECTED_COLUMNS), protect.keyring_keys(keyring), protection.alias_for_code(keyring, 2)
     )
-    current, quarantine = merged_employees(spark, plain, load_table(spark, data_dir, "feed_lines"))
-    quarantine.write.mode("errorifexists").parquet(new_folder(spark, "feed_quarantine"))
-    protection.sync_protected(spark, table, current, "emp_id", protection.PROTECTED_COLUMNS, keys, alias)
-    return spark.table(table)
+    table = protection.protected_table(spark, load_table(spark, data_dir, "employees"), tokens.keys, tokens.alias)
+    target = change_merge.start_merge_target(spark, spark.table(table), "emp_id", "employees_protected_sync")
+    change_merge.merge_lines(spark, load_table(spark, data_dir, "feed_lines"), target, tokens=tokens)
+    return spark.table(target.table)
 
 
 # Valid change records, one per file and line: the validity rules in DuckDB's JSON functions.

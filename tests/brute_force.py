@@ -6,7 +6,7 @@ import datetime as dt
 import json
 import re
 
-CHANGED_AT = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}$")
+CHANGED_AT = re.compile(r"^\d{4}-\d{2}-\d{2}T\d{2}:\d{2}:\d{2}\.\d{6}\Z")
 FIELDS = ["first_name", "last_name", "occupation", "email", "ssn", "salary"]
 INT_MIN, INT_MAX = -(2**31), 2**31 - 1
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tessera.operators import catalog_sync, merge, reconcile
-from tessera.operators.entity import connected_components
+from tessera.operators.entity import linked_groups
 from tessera.operators.relational import number_rows
 from tessera.sources import feed
 
@@ -41,5 +41,5 @@ def test_empty_feed_leaves_table_unchanged(spark):
 def test_components_without_links(spark):
     records = spark.createDataFrame([("r1",), ("r2",)], "record_id string")
     links = spark.createDataFrame([], "record_id string, link string")
-    out = {r.record_id: r.cluster_id for r in connected_components(records, links, "record_id", "link").collect()}
+    out = {r.record_id: r.cluster_id for r in linked_groups(records, links, "record_id", "link").collect()}
     assert out == {"r1": "r1", "r2": "r2"}

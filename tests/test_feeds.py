@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tessera.operators import merge
+from tessera.plans import change_merge
 from tessera.plans import feeds as FD
 from tessera.sources import extract, feed
 from tessera.sources.tables import load_table
@@ -199,7 +200,7 @@ def test_read_json_feed_schema_and_rows(spark, sf001):
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_feed_jobs_match_sql(spark, request, folder):
-    from conftest import assert_same_rows, duck
+    from table_checks import assert_same_rows, duck
 
     path = request.getfixturevalue(folder)
     con = duck(path)
@@ -210,7 +211,7 @@ def test_feed_jobs_match_sql(spark, request, folder):
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_extract_jobs_match_sql(spark, request, folder):
-    from conftest import assert_same_rows, duck
+    from table_checks import assert_same_rows, duck
 
     path = request.getfixturevalue(folder)
     con = duck(path)
@@ -221,7 +222,7 @@ def test_extract_jobs_match_sql(spark, request, folder):
 
 @pytest.mark.parametrize("folder", ["sf001", "odd"])
 def test_entity_resolution_matches_sql(spark, request, folder):
-    from conftest import assert_same_rows, duck
+    from table_checks import assert_same_rows, duck
 
     path = request.getfixturevalue(folder)
     assert_same_rows(FD.employee_entity_resolution(spark, path), duck(path), FD.EMPLOYEE_ENTITY_RESOLUTION_SQL)
@@ -240,3 +241,33 @@ def test_layers_are_consistent(spark, sf001):
     total = layers["semantic"].agg(F.sum("headcount")).first()[0]
     assert total == cleansed.count()
     assert cleansed.where("salary < 30000 OR salary > 120000").count() == 0
+
+
+# Lines made up for this test.
+GOOD = '{"emp_id": %d, "op": "I", "changed_at": "2025-03-01T00:00:00.000000", "first_name": "Made up"}'
+
+
+def test_only_whole_lines_are_valid(spark):
+    beside = [" x", "}", " {}", ",{}", "],[{}", ']],[["a"', '}],[{"b":1}']
+    lines = [GOOD % 1, GOOD % 2 + " \t", *[GOOD % 3 + b for b in beside], GOOD.replace('.000000"', '.000000\\n"') % 4]
+    lines += ['{"emp_id": 5, "op": "D", "changed_at": "2025-03-01T00:00:00.000000", "note": "} ] , {"}']
+    df = spark.createDataFrame(
+        [("f", n, line, dt.datetime(2025, 3, 2)) for n, line in enumerate(lines)], "file_name string, line_no long, line string, received_at timestamp"
+    )
+    valid = {r.line_no for r in feed.parse_feed(df).where("reason IS NULL").collect()}
+    assert valid == {0, 1, len(lines) - 1}
+
+
+@pytest.mark.parametrize("first", ["valid", "invalid"])
+def test_merges_go_on_after_one_kind_of_lines(spark, first):
+    kinds = {"valid": GOOD % 10, "invalid": "not a record"}
+    base = spark.createDataFrame([(1, "Base")], "emp_id long, first_name string")
+    target = change_merge.start_merge_target(spark, base, "emp_id", "people")
+    order = [first, *[k for k in kinds if k != first], first]
+    for n, kind in enumerate(order):
+        batch = spark.createDataFrame(
+            [("f", n, kinds[kind], dt.datetime(2025, 3, 2))], "file_name string, line_no long, line string, received_at timestamp"
+        )
+        change_merge.merge_lines(spark, batch, target)
+    assert sorted(r.emp_id for r in spark.table(target.table).collect()) == [1, 10]
+    assert spark.read.parquet(target.quarantine).count() == order.count("invalid")

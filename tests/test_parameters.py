@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import pytest
-from conftest import assert_same_rows, duck, multiset
+from table_checks import assert_same_rows, duck, multiset
 from pyspark.sql import functions as F
 
 from tessera.operators import reconcile

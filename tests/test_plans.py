@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from tessera.operators import reconcile
+from tessera.operators.relational import expand_copies
 from tessera.plans import parameters as P
 from tessera.plans.specs import build_job, specs_from_rows
 from tessera.sources.tables import load_table
@@ -14,8 +15,14 @@ def plan_text(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def plan_that_ran(df) -> str:
+    """The final adaptive plan, in which exchanges that several branches share appear once."""
+    df.collect()
+    return plan_text(df).split("== Initial Plan ==")[0]
+
+
 def test_diff_reads_the_table_once_with_the_side_filter_pushed(spark, sf001):
-    plan = plan_text(P.parameter_diff(spark, sf001))
+    plan = plan_that_ran(P.parameter_diff(spark, sf001))
     assert plan.count("FileScan parquet") == 1
     assert "PushedFilters: [In(env, [QA,UAT])]" in plan or "In(env" in plan
 
@@ -44,10 +51,20 @@ def test_two_table_diff_needs_one_shuffle_of_rows(spark, sf001):
     params = load_table(spark, sf001, "env_parameters")
     left = params.where("env = 'QA'").drop("env")
     right = params.where("env = 'UAT'").drop("env")
-    plan = plan_text(reconcile.table_diff(left, right))
-    # One exchange for the grouped counts, one to spread output chunks; no join.
+    plan = plan_that_ran(reconcile.table_diff(left, right))
+    # One exchange for the grouped counts; rows with very many copies cross another one, no others do.
     assert "Join" not in plan
-    assert plan.count("Exchange hashpartitioning") == 2
+    ordinary = plan.split("Union")[1].split("ReusedExchange")[0]
+    assert ordinary.count("+- Exchange hashpartitioning") <= 2
+    assert plan.count("FileScan parquet") == 2
+
+
+def test_very_frequent_rows_are_written_by_many_tasks(spark):
+    df = spark.createDataFrame([("hot", 2_000_000), ("cold", 3), ("none", 0)], "v string, n long")
+    out = expand_copies(df, "n", chunk=10_000)
+    per_task = out.where("v = 'hot'").groupBy(F.spark_partition_id()).count().collect()
+    assert len(per_task) >= min(4, spark.sparkContext.defaultParallelism)
+    assert {r.v: r["count"] for r in out.groupBy("v").count().collect()} == {"hot": 2_000_000, "cold": 3}
 
 
 def test_lookup_broadcasts_only_the_checked_small_side(spark, sf001):

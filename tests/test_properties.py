@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections import Counter
 
-from conftest import multiset
+from table_checks import multiset
 from hypothesis import HealthCheck, given, settings
 from hypothesis import strategies as st
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import base64
+import json
 import math
+from datetime import datetime
 
 import pytest
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from pyspark.sql import functions as F
 
-from tessera.operators import protect
+from tessera.operators import maintenance, protect
+from tessera.plans import change_merge
 from tessera.plans import protection as PR
 from tessera.sources.tables import load_table
 
@@ -139,22 +142,47 @@ def test_lookup_and_decrypt_match_sql(spark, request, folder):
     assert_same_rows(PR.decrypt_pii_columns(spark, path), duck(path), PR.DECRYPT_PII_COLUMNS_SQL)
 
 
-def test_sync_keeps_tokens_of_unchanged_values(spark):
-    keys = protect.key_frame(spark, KEY16, "k")
-    base = spark.createDataFrame(
-        [(1, "a", "111"), (2, "b", "222"), (3, "c", "333"), (4, "d", None)], "emp_id bigint, name string, ssn string"
-    )
-    from tessera.operators import maintenance
-
-    table = maintenance.create_stored_table(spark, protect.encrypt_columns(base, ["ssn"], keys, "k"), "sync_test")
-    before = {r.emp_id: r.ssn for r in spark.table(table).collect()}
-    current = spark.createDataFrame(
-        [(1, "a2", "111"), (2, "b", "999"), (4, "d", None), (5, "e", "555")], "emp_id bigint, name string, ssn string"
-    )
-    PR.sync_protected(spark, table, current, "emp_id", ["ssn"], keys, "k")
-    after = {r.emp_id: r for r in spark.table(table).collect()}
-    assert set(after) == {1, 2, 4, 5}
-    assert after[1].ssn == before[1] and after[1].name == "a2"
-    assert after[2].ssn != before[2] and after[4].ssn is None
-    opened = {r.emp_id: r.ssn for r in protect.decrypt_columns(spark.table(table), ["ssn"], keys, "k").collect()}
-    assert opened == {1: "111", 2: "999", 4: None, 5: "555"}
+def test_resumed_copy_takes_every_key(spark):
+    top = 2**63 - 1
+    source = spark.createDataFrame([(-(2**63), "a"), (0, "b"), (7, None), (top - 1, "c"), (top, "d")], "k long, ssn string")
+    keys = protect.key_frame(spark, b"0" * 32)
+    alias = protect.alias_of(keys)
+    ledger = PR.create_range_ledger(spark, PR.key_range_bounds(0, 9, 4))
+    schema = protect.encrypt_columns(source, ["ssn"], keys, alias).schema
+    target = maintenance.create_stored_table(spark, spark.createDataFrame([], schema), "keys_protected")
+    read = lambda low, high: source.where(PR.in_key_range(F.col("k"), low, high))
+    PR.resumable_protected_copy(spark, read, target, ledger, "k", ["ssn"], keys, alias, ranges_per_job=3)
+    opened = protect.decrypt_columns(spark.table(target), ["ssn"], keys, alias)
+    assert sorted(opened.collect(), key=lambda r: r.k) == source.collect()
+
+
+def test_protected_sync_stores_no_plaintext_and_keeps_tokens(spark):
+    # People, numbers and lines made up for this test.
+    base = spark.createDataFrame([(1, "123-45-6789", "50000"), (2, "987-65-4321", None)], "emp_id long, ssn string, salary string")
+    keys = protect.key_frame(spark, b"1" * 32)
+    tokens = change_merge.TokenColumns(("ssn", "salary"), keys, protect.alias_of(keys))
+    stored = protect.encrypt_columns(base, ["ssn", "salary"], keys, tokens.alias)
+    target = change_merge.start_merge_target(spark, stored, "emp_id", "made_up_people")
+    before = {r.emp_id: r for r in spark.table(target.table).collect()}
+
+    def sync(*changes):
+        lines = [
+            ("f", n, json.dumps({"emp_id": e, "op": "U", "changed_at": f"2025-01-{day:02}T00:00:00.000000", **values}), datetime(2025, 3, n))
+            for n, e, day, values in changes
+        ]
+        df = spark.createDataFrame(lines, "file_name string, line_no long, line string, received_at timestamp")
+        change_merge.merge_lines(spark, df, target, tokens=tokens)
+        state = [repr(r) for r in spark.table(target.state).collect()]
+        assert not [r for r in state if "123-45" in r or "555-55" in r or "61000" in r]
+        return {r.emp_id: r for r in spark.table(target.table).collect()}
+
+    after = sync((1, 1, 9, {"ssn": "123-45-6789", "salary": 61000}), (2, 2, 9, {"salary": None}))
+    assert after[1].ssn == before[1].ssn and after[1].salary != before[1].salary and after[2] == before[2]
+    # A later file with an older change doesn't undo a newer one.
+    late = sync((3, 1, 5, {"salary": 70000}), (4, 2, 20, {"ssn": "555-55-5555"}), (5, 3, 1, {"ssn": "000"}), (6, 4, 1, {"ssn": ""}))
+    opened = protect.decrypt_columns(spark.table(target.table), ["ssn", "salary"], keys, tokens.alias)
+    assert late[1] == after[1]
+    people = {1: ("123-45-6789", "61000"), 2: ("555-55-5555", None), 3: ("000", None), 4: ("", None)}
+    assert {r.emp_id: (r.ssn, r.salary) for r in opened.collect()} == people
+    gone = sync((7, 3, 2, {"op": "D"}), (8, 1, 21, {"op": "D"}))
+    assert gone == {e: late[e] for e in (2, 4)}

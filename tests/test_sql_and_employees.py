@@ -6,7 +6,7 @@ import json
 import re
 
 import pytest
-from conftest import assert_same_rows, duck
+from table_checks import assert_same_rows, duck
 from pyspark.sql import functions as F
 
 from tessera.functions import transforms
@@ -51,7 +51,7 @@ def test_quality_rules_report_and_rejects(spark, sf001):
         except Exception:
             expected = None
         assert row.rejects == expected, rules[k].rule_name
-        assert row.passed == (None if expected is None else expected == 0)
+        assert row.passed == (expected == 0)
         assert (row.error is None) == (expected is not None)
         assert row.error_category == (None if row.passed else rules[k].error_category)
     rejects = Q.quality_reject_rows(spark, sf001)
