@@ -46,3 +46,17 @@ def run_script(
         text = f"BEGIN\n{text}\nEND"
     register(tables or {})
     return spark.sql(text, args=dict(params or {}))
+
+
+def run_script_file(
+    spark: SparkSession,
+    path: str,
+    params: Mapping[str, Any] | None = None,
+    tables: Mapping[str, DataFrame] | None = None,
+) -> DataFrame:
+    """Run the SQL file at ``path``, on any file system that Spark reads; returns its last statement's rows.
+
+    Statements run in the order of the file, and the first that fails ends the run.
+    """
+    (text,) = spark.read.text(path, wholetext=True).first()
+    return run_script(spark, text, params, tables)

@@ -19,7 +19,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.relational import equals_condition, quote, where_equals
-from tessera.workspace import new_folder
+from tessera.workspace import discard, new_folder
+
+
+# Where the tables that this process stored have their current version.
+_CURRENT_FOLDER: dict[str, str] = {}
 
 
 def count_affected(df: DataFrame, condition=None) -> tuple[DataFrame, Callable[[], int]]:
@@ -39,15 +43,23 @@ def create_stored_table(spark: SparkSession, df: DataFrame, name_hint: str) -> s
     folder = new_folder(spark, name)
     df.write.mode("errorifexists").parquet(folder)
     spark.sql(f"CREATE TABLE {quote(name)} USING parquet LOCATION '{folder}'")
+    _CURRENT_FOLDER[name] = folder
     return name
 
 
 def replace_table(spark: SparkSession, table: str, new_version: DataFrame) -> None:
-    """Write a complete new version of ``table`` and point the catalog at it."""
+    """Write a complete new version of ``table``, point the catalog at it and remove the old version.
+
+    The old files are only removed when this process wrote them.  Frames made
+    from the table before have to be made again.
+    """
     folder = new_folder(spark, f"{table}_version")
     new_version.write.mode("errorifexists").parquet(folder)
     spark.sql(f"ALTER TABLE {quote(table)} SET LOCATION '{folder}'")
     spark.catalog.refreshTable(table)
+    if table in _CURRENT_FOLDER:
+        discard(spark, _CURRENT_FOLDER[table])
+    _CURRENT_FOLDER[table] = folder
 
 
 def _check_condition(df: DataFrame, conditions: Mapping[str, Any], all_rows: bool) -> None:

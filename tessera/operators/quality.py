@@ -41,7 +41,7 @@ class RuleOutcome:
     error: str | None
 
     def row(self) -> tuple:
-        passed = None if self.rejects is None else self.rejects == 0
+        passed = self.rejects == 0
         category = None if passed else self.error_category
         return (self.rule_id, self.rule_name, self.rejects, passed, category, self.error)
 
@@ -58,7 +58,7 @@ def check_rules(
 
     Rejected rows go to ``quarantine`` as ``(rule_id, target_table, record)``.
     The report has one row per active rule: rejects (NULL when the rule
-    cannot run), passed, the rule's error category when not passed, and the
+    cannot run), passed (false then), the rule's error category when not passed, and the
     error message.  With ``fail=True`` the job raises after writing the
     report if any rule did not pass.
     """

@@ -78,23 +78,21 @@ def ordered_page(
 def expand_copies(df: DataFrame, copies: str, chunk: int = COPY_CHUNK) -> DataFrame:
     """Repeat each row ``copies`` times and drop the count column.
 
-    Each row is first cut into chunks of at most ``chunk`` copies (one chunk
-    for most rows), the chunk rows are hash-spread over a fixed number of
-    tasks by row and chunk number, and each task expands its chunks.  So a
-    row repeated a billion times is written by many tasks, no array exceeds
-    ``chunk`` elements, and only the small chunk rows cross the shuffle.
-    The partition count is fixed, so adaptive execution cannot merge the
-    small chunk rows of a hot row back into one task.
+    Rows of at most ``chunk`` copies are repeated where they are.  Rows with
+    more are cut into chunks, which are dealt over all tasks and repeated there:
+    a row repeated a billion times is written by many tasks, no array exceeds
+    ``chunk`` elements, and only these few chunk rows are shuffled.
     """
     keep = [F.col(quote(c)) for c in df.columns if c != copies]
     n = F.col(quote(copies))
-    chunks = df.where(n > 0).select(
+    ordinary = df.where((n > 0) & (n <= chunk)).select(*keep, F.explode(F.sequence(F.lit(1), n.cast("int"))).alias("__copy"))
+    chunks = df.where(n > chunk).select(
         *keep, n.alias("__n"), F.explode(F.sequence(F.lit(0), F.floor((n - 1) / F.lit(chunk)).cast("bigint"))).alias("__k")
     )
     parallelism = max(1, df.sparkSession.sparkContext.defaultParallelism)
     spread = chunks.repartition(parallelism, F.xxhash64(*keep, F.col("__k")))
     size = F.least(F.lit(chunk), F.col("__n") - F.col("__k") * chunk).cast("int")
-    return spread.select(*keep, F.explode(F.sequence(F.lit(1), size)).alias("__copy")).drop("__copy")
+    return ordinary.unionByName(spread.select(*keep, F.explode(F.sequence(F.lit(1), size)).alias("__copy"))).drop("__copy")
 
 
 def number_rows(df: DataFrame, order_by: Sequence[Column], name: str) -> DataFrame:

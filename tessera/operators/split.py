@@ -14,12 +14,15 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators.maintenance import count_affected
 from tessera.operators.relational import evaluate_once
 from tessera.sources.extract import EXTRACT_FIELDS, split_fields
+from tessera.sources.feed import parse_whole_json
 from tessera.sources.files import numbered_lines
 from tessera.workspace import materialize
 
 BLANK = r"^\s*$"
+JSON_LINES_SCHEMA = "file_name string, line_no bigint, line string, is_record boolean, malformed boolean"
 
 
 @dataclass(frozen=True)
@@ -39,13 +42,10 @@ def plan_chunks(records: int, records_per_file: int) -> int:
     return max(1, -(-records // records_per_file))
 
 
-def _files_written(spark: SparkSession, target: str, fmt: str = "text") -> tuple[int, int, int]:
-    """(files holding records, records, largest file) of a written folder."""
-    reader = spark.read.format(fmt)
-    if fmt == "csv":
-        reader = reader.option("header", "true").option("sep", "\t").option("quote", "\u0000")
-    written = reader.load(target).select(F.col("_metadata.file_path").alias("f"))
-    per_file = written.groupBy("f").agg(F.count(F.lit(1)).alias("n"))
+def _files_written(spark: SparkSession, target: str, headers: int = 0) -> tuple[int, int, int]:
+    """(files holding records, records, largest file) of a written folder; blank lines are records too."""
+    written = spark.read.text(target).select(F.col("_metadata.file_path").alias("f"))
+    per_file = written.groupBy("f").agg((F.count(F.lit(1)) - headers).alias("n"))
     row = per_file.agg(F.count(F.lit(1)), F.sum("n"), F.max("n")).first()
     return int(row[0]), int(row[1] or 0), int(row[2] or 0)
 
@@ -62,7 +62,7 @@ def json_records(spark: SparkSession, source: str) -> DataFrame:
 
 def _record_flags(line: Column) -> list[Column]:
     """``is_record`` and ``malformed`` for a JSON-lines line; blank lines are neither."""
-    v = F.try_parse_json(line)
+    v = parse_whole_json(line)
     blank = line.rlike(BLANK)
     is_object = v.isNotNull() & F.schema_of_variant(v).startswith("OBJECT")
     return [(~blank & is_object).alias("is_record"), (~blank & ~is_object).alias("malformed")]
@@ -89,15 +89,16 @@ def split_json(
         # Records go straight from the text scan to capped files: no count, no shuffle.
         text = spark.read.text(source)
         flagged = evaluate_once(text.select("value", *_record_flags(F.col("value"))))
-        flagged.where("is_record").select("value").write.mode("errorifexists").option(
+        counted, seen = count_affected(flagged, F.col("is_record"))
+        refused, malformed = count_affected(counted, F.col("malformed"))
+        refused.where("is_record").select("value").write.mode("errorifexists").option(
             "maxRecordsPerFile", records_per_file
         ).text(target)
-        json_records(spark, source).where("malformed").select("file_name", "line_no", "line").write.mode(
-            "errorifexists"
-        ).parquet(quarantine)
+        records_in, rejected = seen(), malformed()
+        bad = json_records(spark, source) if rejected else spark.createDataFrame([], JSON_LINES_SCHEMA)
+        bad.where("malformed").select("file_name", "line_no", "line").write.mode("errorifexists").parquet(quarantine)
         files, out, biggest = _files_written(spark, target)
-        rejected = spark.read.parquet(quarantine).count()
-        return SplitReport(out, rejected, files, out, biggest)
+        return SplitReport(records_in, rejected, files, out, biggest)
     lines = materialize(json_records(spark, source), "json_lines")
     lines.where("malformed").select("file_name", "line_no", "line").write.mode("errorifexists").parquet(quarantine)
     records = lines.where("is_record").select(F.col("line").alias("value"))
@@ -162,5 +163,5 @@ def split_delimited(
         .option("nullValue", "")
         .csv(target)
     )
-    written, out, biggest = _files_written(spark, target, "csv")
+    written, out, biggest = _files_written(spark, target, headers=1)
     return SplitReport(rows_in, 0, files, out, biggest)

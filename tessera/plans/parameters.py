@@ -154,6 +154,15 @@ def promote_parameters_to_qa(spark: SparkSession, data_dir: str) -> DataFrame:
     return promoted
 
 
+def parameter_value_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every value that a parameter had in the monthly snapshots, with the first and last time it was seen."""
+    snapshots = load_table(spark, data_dir, "parameter_snapshots")
+    seen = F.col("snapshot_at").cast("timestamp_ntz")
+    return snapshots.groupBy("env", *PARAMETER_KEY, "parameter_value").agg(
+        F.min(seen).alias("first_seen"), F.max(seen).alias("last_seen")
+    )
+
+
 def parameter_orphan_systems(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows naming a system the control table lacks, counted per env and name."""
     params = load_table(spark, data_dir, "env_parameters")
@@ -184,6 +193,11 @@ _COLS = ", ".join(PARAMETER_COLUMNS)
 _A_COLS = ", ".join(f"a.{c}" for c in PARAMETER_COLUMNS)
 
 # Plain-equality diff written with NOT EXISTS, independent of the count-based plan.
+PARAMETER_VALUE_HISTORY_SQL = f"""
+SELECT env, {', '.join(PARAMETER_KEY)}, parameter_value, min(snapshot_at) AS first_seen, max(snapshot_at) AS last_seen
+FROM parameter_snapshots GROUP BY ALL
+"""
+
 PARAMETER_DIFF_SQL = f"""
 SELECT 'QA' AS Source, {_A_COLS} FROM {_QA} a WHERE NOT EXISTS (SELECT 1 FROM {_UAT} b WHERE {_EQ})
 UNION ALL
