@@ -134,14 +134,13 @@ def sampled_scan(
 ) -> DataFrame:
     """Shares of identity-number-like and email-like values, estimated from a row sample.
 
-    The fraction is chosen from the table's row count (cheap from Parquet
-    footers) so the expected sample holds 25% more rows than the Hoeffding
-    bound asks for; small tables are read whole.  Columns are only as
-    accurate as their non-NULL sampled values allow.
+    The fraction is chosen so that the emptiest column that has values at all
+    is expected to give 25% more of them than the Hoeffding bound asks for;
+    small tables are read whole.  Counting the values costs no pattern match.
     """
     need = sample_size(max_error, confidence)
-    total = df.count()
-    fraction = 1.0 if total == 0 else min(1.0, 1.25 * need / total)
+    filled = [n for n in df.agg(F.lit(0), *[F.count(F.col(f"`{c}`")) for c in text_columns(df)]).first() if n]
+    fraction = min(1.0, 1.25 * need / min(filled)) if filled else 1.0
     sample = df if fraction >= 1.0 else df.sample(withReplacement=False, fraction=fraction, seed=seed)
     scanned = scan_columns(sample, table_name, text_columns(df), with_rows=True)
     return scanned.select(

@@ -90,7 +90,8 @@ def read_json_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     if "corrupt_record" not in records.columns:
         # Inference adds the column only when some line is malformed.
         records = records.withColumn("corrupt_record", F.lit(None).cast("string"))
-    return records.select(*sorted(records.columns))
+    # Spark refuses to read that column alone from JSON files, so the parsed rows are saved.
+    return materialize(records.select(*sorted(records.columns)), "feed_records")
 
 
 def copy_sources(spark: SparkSession, employees: DataFrame, extract_lines: DataFrame, target: str, quarantine: str) -> None:

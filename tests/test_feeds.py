@@ -271,3 +271,8 @@ def test_merges_go_on_after_one_kind_of_lines(spark, first):
         change_merge.merge_lines(spark, batch, target)
     assert sorted(r.emp_id for r in spark.table(target.table).collect()) == [1, 10]
     assert spark.read.parquet(target.quarantine).count() == order.count("invalid")
+
+
+def test_malformed_lines_can_be_selected_alone(spark, sf001):
+    records = FD.read_json_feed(spark, sf001)
+    assert records.select("corrupt_record").where("corrupt_record IS NOT NULL").count() > 0

@@ -6,8 +6,8 @@ import json
 import re
 
 import pytest
-from table_checks import assert_same_rows, duck
 from pyspark.sql import functions as F
+from table_checks import assert_same_rows, duck
 
 from tessera.functions import transforms
 from tessera.functions.external import register_function
@@ -199,3 +199,11 @@ def test_table_names_bind_through_identifier(spark, sf001):
     tables = {"env_parameters": load_table(spark, sf001, "env_parameters")}
     out = run_sql(spark, "SELECT count(*) AS n FROM IDENTIFIER(:t)", {"t": "env_parameters"}, tables)
     assert out.first().n == tables["env_parameters"].count()
+
+
+def test_sample_is_sized_by_filled_values(spark):
+    # One value in fifty; made up for this test.
+    df = spark.range(0, 2_000_000, 1, 4).select(F.when(F.col("id") % 50 == 0, F.lit("a@b.example")).alias("rare"), F.lit("x").alias("full"))
+    rare = pii.sampled_scan(df, "t").where("column_name = 'rare'").first()
+    assert rare.sampled_rows / 50 >= pii.sample_size(0.01, 0.99)
+    assert rare.email_share == 1
