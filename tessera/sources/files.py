@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tessera.workspace import materialize
 
 # Six fraction digits, so microsecond timestamps survive a text round trip.
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
@@ -93,13 +94,17 @@ def numbered_lines(spark: SparkSession, path: str) -> DataFrame:
     map-side combined aggregation) gives each split's offset in its file.
     No line is shuffled and no file is read by one task; the split table is
     joined back by adaptive execution, broadcast when its measured size
-    allows.  Both passes read the same splits, so ids agree.
+    allows.  The scan is saved once: a second one could cut the files
+    differently when executors have come or gone meanwhile.
     """
-    raw = spark.read.text(path).select(
-        F.col("value").alias("line"),
-        F.col("_metadata.file_path").alias("file_name"),
-        F.col("_metadata.file_block_start").alias("__block"),
-        F.monotonically_increasing_id().alias("__mid"),
+    raw = materialize(
+        spark.read.text(path).select(
+            F.col("value").alias("line"),
+            F.col("_metadata.file_path").alias("file_name"),
+            F.col("_metadata.file_block_start").alias("__block"),
+            F.monotonically_increasing_id().alias("__mid"),
+        ),
+        "text_lines",
     )
     splits = raw.groupBy("file_name", "__block").agg(
         F.min("__mid").alias("__first"), F.count(F.lit(1)).alias("__rows")
