@@ -32,7 +32,7 @@ from tessera.llm.columns import whole_text
 # Unsplit text longer than this many characters is encoded as a tree.
 LEAF = 512
 # Different stretches of text remembered per task.
-REMEMBERED = 300_000
+REMEMBERED = 150_000
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S)(?= )")
 # Printable ASCII, line ends, and the Latin letters up to U+017F, which every Unicode version classes alike.
@@ -52,6 +52,20 @@ def _character_bytes() -> dict[str, int]:
     return {chr(b): b for b in visible} | {chr(256 + n): b for n, b in enumerate(others)}
 
 
+def token_table(tokenizer: str) -> list[bytes]:
+    """The bytes that each id stands for, from the content of a tokenizer's JSON file."""
+    content = json.loads(tokenizer)
+    of_character = _character_bytes()
+    tokens = {i: bytes(of_character[c] for c in t) for t, i in content["model"]["vocab"].items() if all(c in of_character for c in t)}
+    tokens |= {t["id"]: t["content"].encode() for t in content["added_tokens"]}
+    return [tokens.get(i, b"") for i in range(max(tokens, default=-1) + 1)]
+
+
+def decode_tokens(table: list[bytes], ids: list[int]) -> str:
+    """The text of the ids, special tokens included; bytes that form no character become U+FFFD."""
+    return b"".join(map(table.__getitem__, ids)).decode(errors="replace")
+
+
 class TextCodec:
     """Encodes and decodes texts; ``tokenizer`` is the content of a tokenizer's JSON file."""
 
@@ -60,13 +74,7 @@ class TextCodec:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.leaf = leaf
-        of_character = _character_bytes()
-        added = {t["content"] for t in json.loads(tokenizer)["added_tokens"]}
-        size = self.tokenizer.get_vocab_size()
-        self.token_bytes = [
-            t.encode() if (t := self.tokenizer.id_to_token(i) or "") in added else bytes(of_character[c] for c in t)
-            for i in range(size)
-        ]
+        self.token_bytes = token_table(tokenizer)
         self.known: dict[str, bytes] = {}
         specials = {t.content: i for i, t in self.tokenizer.get_added_tokens_decoder().items()}
         self.specials = specials
@@ -151,8 +159,7 @@ class TextCodec:
         return [b"".join(map(find, words)) for words in cut]
 
     def decode(self, ids: list[int]) -> str:
-        """The text of the ids, special tokens included; bytes that form no character become U+FFFD."""
-        return b"".join(map(self.token_bytes.__getitem__, ids)).decode(errors="replace")
+        return decode_tokens(self.token_bytes, ids)
 
 
 @functools.lru_cache(maxsize=1)
@@ -190,9 +197,9 @@ def decode_ids(df: DataFrame, tokenizer_file: str, ids: str = "token_ids", text:
         tokenizer = f.read()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = _codec(tokenizer)
+        table = token_table(tokenizer)
         for batch in small_batches(batches):
-            decoded = pa.array([codec.decode(x or ()) for x in batch.column(ids).to_pylist()], pa.string())
+            decoded = pa.array([decode_tokens(table, x or ()) for x in batch.column(ids).to_pylist()], pa.string())
             keep = [n for n in batch.schema.names if n != text]
             yield pa.RecordBatch.from_arrays([*[batch.column(n) for n in keep], decoded], [*keep, text])
 

@@ -36,7 +36,7 @@ HIDDEN = 8  # states of each direction
 # Labelled texts used for training at most; longer ones than this are left to scoring.
 TRAINING_TEXTS = 3_000
 TRAINING_CHARS = 50_000
-REMEMBERED_WORDS = 300_000
+REMEMBERED_WORDS = 120_000
 # What surrounds a word but doesn't belong to it: ASCII characters other than letters.
 _AROUND = "".join(map(chr, [*range(65), *range(91, 97), *range(123, 128)]))
 
@@ -240,15 +240,24 @@ class ToxicityModel:
         grads["enter_bias"] = d_gates.sum(axis=0)
         return grads, d_gates @ a["enter"].T
 
-    def scores(self, windows: np.ndarray, entering: np.ndarray) -> np.ndarray:
-        return np.concatenate([self.forward(windows[i : i + 2048], entering) for i in range(0, len(windows), 2048)])
+    def scores(self, windows: np.ndarray, vocabulary: Vocabulary) -> np.ndarray:
+        """One logit per window."""
+        return _by_words(windows, vocabulary, self, lambda local, vectors: self.forward(local, self.entering(vectors)))
 
     def highest(self, texts: list[str], vocabulary: Vocabulary) -> np.ndarray:
         """Each text's highest logit over all of its windows."""
         windows, owner = vocabulary.windows(texts)
-        used, local = np.unique(np.append(windows, 0), return_inverse=True)
-        logits = self.scores(local[:-1].reshape(windows.shape), self.entering(self.word_vectors(vocabulary, used)))
-        return np.maximum.reduceat(logits, np.searchsorted(owner, np.arange(len(texts))))
+        return np.maximum.reduceat(self.scores(windows, vocabulary), np.searchsorted(owner, np.arange(len(texts))))
+
+
+def _by_words(windows: np.ndarray, vocabulary: Vocabulary, model: ToxicityModel, value) -> np.ndarray:
+    """``value(windows, vectors)`` of all windows, a few at a time with the vectors of their words only."""
+    out = []
+    for i in range(0, len(windows), 2048):
+        part = windows[i : i + 2048]
+        used, local = np.unique(np.append(part, 0), return_inverse=True)
+        out.append(value(local[:-1].reshape(part.shape), model.word_vectors(vocabulary, used)))
+    return np.concatenate(out)
 
 
 def _evidence(counts: np.ndarray, totals: np.ndarray) -> np.ndarray:
@@ -301,17 +310,15 @@ def train(texts: list[str], toxic: np.ndarray, turns: int = 3, seed: int = 7) ->
     vocabulary = model.vocabulary()
     windows, owner = vocabulary.windows(texts)
     edges = np.searchsorted(owner, np.arange(len(texts) + 1))
-    everything = np.arange(len(vocabulary.words))
 
     rng = np.random.default_rng(seed)
     moments = {k: (np.zeros_like(v), np.zeros_like(v)) for k, v in arrays.items()}
     step = 0
     # Before the network has learned anything, a window is as telling as its most telling words.
-    vectors = model.word_vectors(vocabulary, everything)
-    scores = np.sort((vectors[:, 0] + vectors[:, SIZE])[windows], axis=1)[:, -2:].sum(axis=1)
+    scores = _by_words(windows, vocabulary, model, lambda w, v: np.sort((v[:, 0] + v[:, SIZE])[w], axis=1)[:, -2:].sum(axis=1))
     for turn in range(turns):
         if turn:
-            scores = model.scores(windows, model.entering(model.word_vectors(vocabulary, everything)))
+            scores = model.scores(windows, vocabulary)
         order = np.lexsort((-scores, owner))
         rank = np.arange(len(order)) - edges[owner[order]]
         # A toxic text is sure to be toxic in its highest window, a clean one is clean in all of them.
@@ -382,10 +389,10 @@ def toxicity(text: Column, model: ToxicityModel) -> Column:
         vocabulary = shared.value.vocabulary()
         for texts in batches:
             values, found = texts.tolist(), [np.zeros(0)]
-            for i in range(0, len(values), 500):
+            for i in range(0, len(values), 250):
                 if len(vocabulary.words) > REMEMBERED_WORDS:
                     vocabulary = shared.value.vocabulary()
-                found.append(shared.value.highest(values[i : i + 500], vocabulary))
+                found.append(shared.value.highest(values[i : i + 250], vocabulary))
             yield pd.Series(_sigmoid(np.concatenate(found).astype(float)))
 
     return score(whole_text(text))

@@ -100,7 +100,7 @@ def test_gradients_match_differences():
     grads = tox._gradients(model, windows, toxic[owner], vocabulary)
 
     def loss() -> float:
-        logits = model.scores(windows, model.entering(model.word_vectors(vocabulary, np.arange(len(vocabulary.words)))))
+        logits = model.scores(windows, vocabulary)
         return float(np.mean(np.logaddexp(0, logits) - toxic[owner] * logits))
 
     for name in ("out", "look", "enter", "enter_bias", "again", "piece"):
