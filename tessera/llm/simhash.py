@@ -126,8 +126,12 @@ def near_duplicate_groups(
     # Equal fingerprints meet once, under their smallest id, however many rows share them.
     distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("id"))
     links = connected_components(near_pairs(distinct, distance), "a", "b")
-    groups = distinct.join(links, F.col("id") == F.col("node"), "left").select(
-        "fingerprint", F.coalesce("component", "id").alias("component_id")
+    # Saved, so that the join below has plain shuffles on both sides, whose hot fingerprints Spark can split.
+    groups = materialize(
+        distinct.join(links, F.col("id") == F.col("node"), "left").select(
+            "fingerprint", F.coalesce("component", "id").alias("component_id")
+        ),
+        "simhash_groups",
     )
     return marked.join(groups, "fingerprint").select(F.col("id").alias(id), "fingerprint", "component_id")
 
