@@ -40,8 +40,8 @@ def equal_text_groups(
     """One row per input row: ``(id, digest, keep_id, group_size, kept)``.
 
     ``keep_id`` is the id of the group's longest original text (code points),
-    the smallest id among equally long ones.  NULL and empty texts are equal
-    to white space alone.  Rows repeated with the same id and text count
+    the smallest id among equally long ones; it is NULL only when no row with
+    an id is as long.  NULL and empty texts are equal to white space alone.  Rows repeated with the same id and text count
     towards ``group_size`` and are all marked ``kept`` when their id wins.
     Only ``id`` and ``text`` are read, so other columns may have any name.
     A digest shared by different texts (a weak ``digest``) does not merge them.
@@ -50,7 +50,9 @@ def equal_text_groups(
     rows = df.select(
         F.col(id).alias("id"),
         content.alias("content"),
-        F.struct((-F.char_length(whole_text(F.col(text)))).alias("rank"), F.col(id).alias("id")).alias("best"),
+        F.struct(
+            (-F.char_length(whole_text(F.col(text)))).alias("rank"), F.col(id).isNull().alias("nameless"), F.col(id).alias("id")
+        ).alias("best"),
     ).withColumn("digest", digest(F.col("content")))
 
     salted = (
@@ -102,11 +104,14 @@ def equal_text_groups(
 
 
 def drop_equal_texts(df: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
-    """The input's columns, one row for each distinct text."""
-    winners = equal_text_groups(df, id, text).where("kept").select(F.col(id).alias("__id"), F.col("digest").alias("__digest"))
+    """The input's columns, one row for each distinct text: the longest original, with or without an id."""
+    winners = equal_text_groups(df, id, text).where("kept").select(F.col(id).alias("__keep"), F.col("digest").alias("__kept"))
     keyed = df.withColumn("__digest", sha256_hex(without_white_space(F.col(text)))).withColumn("__id", F.col(id))
+    winner = F.col("__id").eqNullSafe(F.col("__keep")) & (F.col("__digest") == F.col("__kept"))
     return (
-        keyed.join(winners.distinct(), ["__id", "__digest"], "left_semi")
-        .dropDuplicates(["__id", "__digest"])
-        .select(*df.columns)
+        keyed.join(winners.distinct(), winner, "left_semi")
+        # Rows without an id, or with a repeated one, can be equal and still differ in length.
+        .groupBy("__digest")
+        .agg(F.max_by(F.struct(*df.columns), F.char_length(whole_text(F.col(text)))).alias("__row"))
+        .select("__row.*")
     )

@@ -80,6 +80,15 @@ def test_repeated_rows_leave_one(docs):
     assert drop_near_duplicates(docs.union(docs)).count() == drop_near_duplicates(docs).count()
 
 
+def test_equal_texts_without_ids(spark):
+    rows = [(None, "alone"), (None, "a copy"), (7, "a copy"), (9, "a copy"), (None, "no id"), (None, "no  id"), (None, "noid")]
+    rows += [(3, "longer without id"), (None, "longer  without id"), (5, "one id"), (5, "two texts")]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    want = {(None, "alone"), (7, "a copy"), (None, "no  id"), (None, "longer  without id"), (5, "one id"), (5, "two texts")}
+    got = [tuple(r) for r in drop_equal_texts(df).collect()]
+    assert len(got) == len(want) and set(got) == want
+
+
 def brute_lines(texts: dict[int, str], min_docs: int) -> dict[int, tuple[int, int, str]]:
     def key(line: str) -> str:
         return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\r\x0b\x0c"))
