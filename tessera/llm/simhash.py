@@ -112,6 +112,32 @@ def near_pairs(fingerprints: DataFrame, distance: int = 3) -> DataFrame:
     ).select(F.col("l.id").alias("a"), F.col("r.id").alias("b"))
 
 
+def _marked(df: DataFrame, id: str, text: str, shingle: int) -> DataFrame:
+    return materialize(df.select(F.col(id).alias("id"), fingerprint(F.col(text), shingle).alias("fingerprint")), "simhash")
+
+
+def _linked_fingerprints(marked: DataFrame, distance: int) -> DataFrame:
+    """``(fingerprint, first)`` for each distinct fingerprint of ``(id, fingerprint)`` rows.
+
+    ``first`` holds the ``id`` and ``fingerprint`` that come first among all
+    that the fingerprint reaches; a missing id comes after all others.
+    """
+    # Equal fingerprints meet once, however many rows share them.  The fingerprint is part
+    # of the node, so neither missing nor repeated ids join what the texts keep apart.
+    distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("id"))
+    nodes = distinct.select(
+        "fingerprint", F.struct(F.col("id").isNull().alias("nameless"), F.col("id"), F.col("fingerprint")).alias("id")
+    )
+    links = connected_components(near_pairs(nodes, distance), "a", "b")
+    # Saved, so that later joins have plain shuffles on both sides, whose hot fingerprints Spark can split.
+    return materialize(
+        nodes.join(links, F.col("id") == F.col("node"), "left").select(
+            "fingerprint", F.coalesce("component", "id").alias("first")
+        ),
+        "simhash_groups",
+    )
+
+
 def near_duplicate_groups(
     df: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3
 ) -> DataFrame:
@@ -119,27 +145,24 @@ def near_duplicate_groups(
 
     Rows link when their fingerprints differ in at most ``distance`` bits;
     ``component_id`` is the smallest id that a row reaches over such links, its
-    own included.  Texts without words all have fingerprint 0.  Only ``id`` and
-    ``text`` are read; repeated rows each keep their row.
+    own included, and NULL if it reaches none.  Texts without words all have
+    fingerprint 0.  Only ``id`` and ``text`` are read; repeated rows each keep
+    their row.
     """
-    marked = materialize(df.select(F.col(id).alias("id"), fingerprint(F.col(text), shingle).alias("fingerprint")), "simhash")
-    # Equal fingerprints meet once, under their smallest id, however many rows share them.
-    distinct = marked.groupBy("fingerprint").agg(F.min("id").alias("id"))
-    links = connected_components(near_pairs(distinct, distance), "a", "b")
-    # Saved, so that the join below has plain shuffles on both sides, whose hot fingerprints Spark can split.
-    groups = materialize(
-        distinct.join(links, F.col("id") == F.col("node"), "left").select(
-            "fingerprint", F.coalesce("component", "id").alias("component_id")
-        ),
-        "simhash_groups",
-    )
+    marked = _marked(df, id, text, shingle)
+    groups = _linked_fingerprints(marked, distance).select("fingerprint", F.col("first.id").alias("component_id"))
     return marked.join(groups, "fingerprint").select(F.col("id").alias(id), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(
     df: DataFrame, id: str = "doc_id", text: str = "text", shingle: int = 3, distance: int = 3
 ) -> DataFrame:
-    """The input's columns, one row for each group of near duplicates: the one with the smallest id."""
-    groups = near_duplicate_groups(df, id, text, shingle, distance)
-    first = groups.select(F.col("component_id").alias("__id")).distinct()
-    return df.withColumn("__id", F.col(id)).join(first, "__id", "left_semi").dropDuplicates(["__id"]).select(*df.columns)
+    """The input's columns, one row for each group of near duplicates: the one with the smallest id.
+
+    A row without an id stays only where its whole group has none.
+    """
+    groups = _linked_fingerprints(_marked(df, id, text, shingle), distance)
+    first = groups.select(F.col("first.id").alias("__keep"), F.col("first.fingerprint").alias("__kept")).distinct()
+    keyed = df.withColumn("__fingerprint", fingerprint(F.col(text), shingle)).withColumn("__id", F.col(id))
+    stays = F.col("__id").eqNullSafe(F.col("__keep")) & (F.col("__fingerprint") == F.col("__kept"))
+    return keyed.join(first, stays, "left_semi").dropDuplicates(["__fingerprint"]).select(*df.columns)

@@ -89,6 +89,17 @@ def test_equal_texts_without_ids(spark):
     assert len(got) == len(want) and set(got) == want
 
 
+def test_near_duplicates_without_or_with_repeated_ids(spark):
+    a, b, c, d, e = (words(n, 60) for n in range(900, 905))
+    rows = [(None, a), (None, b), (None, b), (None, c), (8, c), (4, c), (5, d), (5, e), (6, e)]
+    df = spark.createDataFrame(rows, "doc_id long, text string").repartition(4)
+    want = {(None, a), (None, b), (4, c), (5, d), (5, e)}
+    got = [tuple(r) for r in drop_near_duplicates(df).collect()]
+    assert len(got) == len(want) and set(got) == want
+    groups = {(r.doc_id, r.component_id) for r in near_duplicate_groups(df).collect()}
+    assert groups == {(None, None), (None, 4), (8, 4), (4, 4), (5, 5), (6, 5)}
+
+
 def brute_lines(texts: dict[int, str], min_docs: int) -> dict[int, tuple[int, int, str]]:
     def key(line: str) -> str:
         return re.sub("[A-Z]", lambda m: m[0].lower(), line.strip(" \t\n\r\x0b\x0c"))
