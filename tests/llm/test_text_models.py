@@ -68,6 +68,22 @@ def test_fingerprints():
     assert fingerprint_likeness(*text_fingerprints(["a", "b"])) == 0
 
 
+def test_likeness_counts_what_lies_between_edits():
+    rng = random.Random(8)
+    for size in (1000, 4090, 30000):
+        text = "".join(rng.choices("abcdefgh ", k=size))
+        ends = "?" + text[1:-1] + "?"
+        longer = "A new title. " + text + " And a footer."
+        spread = "".join("?" if i % (size // 4) == 9 else c for i, c in enumerate(text))
+        other = "".join(rng.choices("abcdefgh ", k=size))
+        first, *prints = text_fingerprints([text, ends, longer, spread, other])
+        like = [fingerprint_likeness(first, p) for p in prints]
+        assert like == [fingerprint_likeness(p, first) for p in prints]
+        assert min(like[:2]) > 0.7 and 0.4 < like[2] < 1 and like[3] < 0.05
+    # However regular a text is, its fingerprint stays short.
+    assert max(len(p) for p in text_fingerprints(["a" * 9000, "ab " * 5000, "", "a"])) < 1200
+
+
 def made_up_texts(n: int, seed: int) -> tuple[list[str], np.ndarray]:
     """Texts made up for this test; every fifth holds two words of abuse somewhere."""
     rng = random.Random(seed)
