@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm.bpe import decode_ids, encode_texts
+from tessera.llm.bpe import checked_ids
 from tessera.llm.columns import word_count
 from tessera.llm.exact_dedup import drop_equal_texts
 from tessera.llm.jobs import TOXIC_FROM, byte_bpe_file, score_toxicity
@@ -44,9 +44,8 @@ def mixed_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFram
 
 def tokenized(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """The documents with their token ids, and whether decoding these gives the text back."""
-    encoded = encode_texts(docs, byte_bpe_file())
-    decoded = decode_ids(encoded, byte_bpe_file())
-    return decoded.withColumn("restored", F.col("decoded") == F.coalesce("text", F.lit(""))).drop("decoded")
+    checked = docs.withColumn("__ids", checked_ids(F.col("text"), byte_bpe_file()))
+    return checked.select(*docs.columns, "__ids.token_ids", "__ids.restored")
 
 
 STAGES = [

@@ -21,18 +21,21 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import tiktoken
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.functions import arrow_udf
 from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 from tokenizers import Tokenizer
 
-from tessera.llm.batches import small_batches
+from tessera.llm.batches import small_batches, text_slices
 from tessera.llm.columns import whole_text
 
 # Unsplit text longer than this many characters is encoded as a tree.
 LEAF = 512
 # Different stretches of text remembered per task.
 REMEMBERED = 150_000
+# Texts are encoded and decoded in slices of about this many bytes, which bounds a worker's memory.
+_SLICE_BYTES = 4_000_000
 _SPACE_AFTER_SPACE = re.compile(r"\s ")
 _CUT = re.compile(r"(?<=\S)(?= )")
 # Printable ASCII, line ends, and the Latin letters up to U+017F, which every Unicode version classes alike.
@@ -206,3 +209,29 @@ def decode_ids(df: DataFrame, tokenizer_file: str, ids: str = "token_ids", text:
     kept = [c for c in df.columns if c != text]
     schema = StructType([*[df.schema[c] for c in kept], StructField(text, StringType())])
     return df.select(*kept).mapInArrow(run, schema)
+
+
+def checked_ids(text: Column, tokenizer_file: str) -> Column:
+    """A struct of a text's ``token_ids`` and whether decoding them gives the text back (``restored``).
+
+    One worker encodes, decodes and compares, so a text reaches Python once
+    and only its ids return.  NULL counts as empty.
+    """
+    with open(tokenizer_file, encoding="utf-8") as f:
+        tokenizer = f.read()
+
+    @arrow_udf("struct<token_ids: array<int>, restored: boolean>")
+    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        codec = _codec(tokenizer)
+        for texts in batches:
+            packed, restored = [], []
+            for part in text_slices(texts, _SLICE_BYTES):
+                values = texts[part.start : part.stop].to_pylist()
+                found = codec.encode(values)
+                restored += [codec.decode(np.frombuffer(p, np.int32).tolist()) == t for p, t in zip(found, values)]
+                packed += found
+            ends = np.cumsum([0, *[len(p) // 4 for p in packed]]).astype(np.int32)
+            ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(packed), np.int32)))
+            yield pa.StructArray.from_arrays([ids, pa.array(restored, pa.bool_())], ["token_ids", "restored"])
+
+    return run(whole_text(text))
