@@ -44,7 +44,7 @@ _PLAIN = re.compile("[\\n\\r\\t -~\u00c0-\u00d6\u00d8-\u00f6\u00f8-\u017f]*")
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
-def _character_bytes() -> dict[str, int]:
+def character_bytes() -> dict[str, int]:
     """The characters that stand for the 256 bytes in a byte-level vocabulary.
 
     Visible Latin-1 characters stand for themselves, the other bytes for the
@@ -58,7 +58,7 @@ def _character_bytes() -> dict[str, int]:
 def token_table(tokenizer: str) -> list[bytes]:
     """The bytes that each id stands for, from the content of a tokenizer's JSON file."""
     content = json.loads(tokenizer)
-    of_character = _character_bytes()
+    of_character = character_bytes()
     tokens = {i: bytes(of_character[c] for c in t) for t, i in content["model"]["vocab"].items() if all(c in of_character for c in t)}
     tokens |= {t["id"]: t["content"].encode() for t in content["added_tokens"]}
     return [tokens.get(i, b"") for i in range(max(tokens, default=-1) + 1)]

@@ -12,16 +12,21 @@ from tessera.llm.columns import whole_text, word_count
 from tessera.llm.exact_dedup import equal_text_groups
 from tessera.llm.line_dedup import drop_shared_lines
 from tessera.llm.mixing import assign_copies, cycled_weights
+from tessera.llm.packing import pack
 from tessera.llm.sharding import contiguous_shards
 from tessera.llm.simhash import near_duplicate_groups
 from tessera.llm.substring_dedup import drop_repeated_substrings
 from tessera.llm.toxicity import fit_toxicity, toxicity
+from tessera.llm.whitening import quantized, whiten
 from tessera.llm.window_dedup import drop_repeated_passages
+from tessera.llm.word_bpe import packed_ids
 from tessera.sources.tables import load_table
 
 
 # Documents score as toxic from here on.
 TOXIC_FROM = 0.3
+# The id that ends each document in packed sequences.
+DOCUMENT_END = 1
 
 
 def held_out(id: str = "doc_id") -> Column:
@@ -128,3 +133,19 @@ def documents_without_repeated_substrings(spark: SparkSession, folder: str) -> D
     return drop_repeated_substrings(docs).select(
         "doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_bytes", 256).alias("kept_sha256")
     )
+
+
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every usable embedding on the 16 components of the largest variance, each scaled to variance one."""
+    embeddings = load_table(spark, folder, "embeddings")
+    return whiten(embeddings.select("vec_id", quantized(F.col("embedding")).alias("x")), "x", components=16)
+
+
+def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """Where each piece of every tokenized document lies in training sequences of 2,048 tokens."""
+    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    ids = packed_ids(F.col("text"), tokenizer, end=DOCUMENT_END)
+    pieces = pack(load_table(spark, folder, "documents").select("doc_id", ids.alias("ids")), window=2048)
+    return pieces.select(
+        "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), F.col("total").alias("doc_tokens"), "sequence_id", "offset"
+    )
