@@ -19,7 +19,7 @@ from tessera.llm.substring_dedup import drop_repeated_substrings
 from tessera.llm.toxicity import fit_toxicity, toxicity
 from tessera.llm.whitening import quantized, whiten
 from tessera.llm.window_dedup import drop_repeated_passages
-from tessera.llm.word_bpe import packed_ids
+from tessera.llm.word_bpe import id_type, packed_ids
 from tessera.sources.tables import load_table
 
 
@@ -143,9 +143,11 @@ def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Where each piece of every tokenized document lies in training sequences of 2,048 tokens."""
-    tokenizer = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
-    ids = packed_ids(F.col("text"), tokenizer, end=DOCUMENT_END)
-    pieces = pack(load_table(spark, folder, "documents").select("doc_id", ids.alias("ids")), window=2048)
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as f:
+        word_bpe = f.read()
+    ids = packed_ids(F.col("text"), word_bpe, end=DOCUMENT_END)
+    docs = load_table(spark, folder, "documents").select("doc_id", ids.alias("ids"))
+    pieces = pack(docs, window=2048, id_type=id_type(word_bpe))
     return pieces.select(
         "doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), F.col("total").alias("doc_tokens"), "sequence_id", "offset"
     )

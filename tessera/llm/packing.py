@@ -183,11 +183,11 @@ def plan_packing(histogram: np.ndarray, window: int) -> Plan:
     return Plan(window, *columns, tokens, ends)
 
 
-def pack(df: DataFrame, ids: str = "ids", window: int = 2048) -> DataFrame:
+def pack(df: DataFrame, ids: str = "ids", window: int = 2048, id_type: str = "<u4") -> DataFrame:
     """The input's token ids as pieces of sequences of at most ``window`` ids, a power of two.
 
-    ``ids`` holds packed little-endian unsigned 32-bit numbers.  New columns:
-    ``ids`` (those of the piece), ``start`` and ``length`` (the piece inside its
+    ``ids`` holds packed numbers of the NumPy type ``id_type``.  New columns:
+    ``ids`` (those of the piece, as little-endian unsigned 32-bit numbers), ``start`` and ``length`` (the piece inside its
     row), ``total`` (the row's ids), ``sequence_id`` and ``offset`` (its place there).
     Every id lies in exactly one piece, and every sequence is full, but for a
     few at the end whose lengths are smaller powers of two.  Rows without ids give no
@@ -199,10 +199,9 @@ def pack(df: DataFrame, ids: str = "ids", window: int = 2048) -> DataFrame:
     # Saved with a number for each row, so that rows that are equal stay apart.
     saved = materialize(
         df.select(F.struct(F.lit(0).alias("__none"), *[F.col(quote(c)) for c in columns]).alias("row"), F.col(quote(ids)).alias("ids"))
-        .where(F.octet_length("ids") > 0)
-        .select("row", "ids", F.expr("octet_length(ids) div 4").alias("total"), F.monotonically_increasing_id().alias("number")),
+        .select("row", "ids", F.expr(f"octet_length(ids) div {np.dtype(id_type).itemsize}").alias("total"), F.monotonically_increasing_id().alias("number")),
         "token_ids",
-    )
+    ).where("total > 0")
 
     def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         """Each row's rank and whole windows before it, in its own part."""
@@ -236,14 +235,14 @@ def pack(df: DataFrame, ids: str = "ids", window: int = 2048) -> DataFrame:
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column("ids"), _SLICE_BYTES):
-                yield _cut(batch.slice(part.start, part.stop - part.start), plan.value, columns)
+                yield _cut(batch.slice(part.start, part.stop - part.start), plan.value, columns, id_type)
 
     numbers = [StructField(name, LongType()) for name in NEW[1:]]
     schema = StructType([*[df.schema[c] for c in columns], StructField("ids", BinaryType()), *numbers])
     return saved.join(placed, "number").select("row", "ids", "total", "rank", "windows").mapInArrow(cut, schema)
 
 
-def _cut(rows: pa.RecordBatch, plan: Plan, columns: list[str]) -> pa.RecordBatch:
+def _cut(rows: pa.RecordBatch, plan: Plan, columns: list[str], id_type: str) -> pa.RecordBatch:
     """The pieces of some rows."""
     window, first_whole = plan.window, plan.sequences()
     totals, ranks = rows.column("total").to_numpy(), rows.column("rank").to_numpy()
@@ -257,6 +256,7 @@ def _cut(rows: pa.RecordBatch, plan: Plan, columns: list[str]) -> pa.RecordBatch
         found = [(k * window, window, first_whole + windows + k, 0) for k in range(whole)]
         if total % window:
             found += [(whole * window + start, length, sequence, offset) for start, length, sequence, offset in next(placed)]
+        packed = np.frombuffer(packed, id_type).astype("<u4").tobytes()
         for start, length, sequence, offset in found:
             owners.append(row)
             ids.append(packed[4 * start : 4 * (start + length)])

@@ -12,9 +12,9 @@ from __future__ import annotations
 import functools
 import json
 import re
-from array import array
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import Column
@@ -29,14 +29,15 @@ from tessera.llm.columns import whole_text
 # Different words remembered per task.
 REMEMBERED = 150_000
 # Texts are encoded in slices of about this many bytes, which bounds a worker's memory.
-_SLICE_BYTES = 4_000_000
+_SLICE_BYTES = 1_000_000
 _WORD_END = "</w>"
 # Ends each piece for the faster encoder; plain words don't hold it.
 _END = "\0"
 # Printable ASCII, line ends, and the Latin letters up to U+017F, which every Unicode version classes alike.
 _PLAIN = re.compile("[\\n\\r\\t -~À-ÖØ-öø-ſ]*")
-# The pieces of a lower-case plain word: contractions, letters, single digits, other signs.
-_PIECES = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w]|_)+")
+# The pieces of lower-case plain words: contractions, letters, single digits, other signs.  A NEXT stands between words.
+_NEXT = "\x01"
+_PIECES = re.compile(rf"{_NEXT}|'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_]+|\d|(?:[^\s\w{_NEXT}]|_)+")
 
 
 def _merged(token: str, ranks: dict[str, int]) -> int:
@@ -74,6 +75,11 @@ def merge_ranks(tokenizer: str) -> dict[bytes, int]:
     return out
 
 
+def id_type(tokenizer: str) -> str:
+    """How ids are packed: little-endian unsigned numbers of 16 bits where all ids fit, else of 32 bits."""
+    return "<u2" if Tokenizer.from_str(tokenizer).get_vocab_size() <= 1 << 16 else "<u4"
+
+
 class WordCodec:
     """Encodes texts; ``tokenizer`` is the content of a tokenizer's JSON file."""
 
@@ -82,46 +88,52 @@ class WordCodec:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.specials = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.id_type = np.dtype(id_type(tokenizer))
         self.fast = None
         if ranks:
             self.fast = tiktoken.Encoding("words", pat_str=f"[^{_END}]+{_END}", mergeable_ranks=ranks, special_tokens={})
+            self.next = ranks[(_NEXT + _END).encode()]
         self.known: dict[str, bytes] = {}
 
-    def _learn(self, words: set[str]) -> None:
-        others = []
-        for word in words:
-            if self.fast and _PLAIN.fullmatch(word) and not any(s in word for s in self.specials):
-                pieces = _PIECES.findall(word.lower())
-                self.known[word] = array("I", self.fast.encode_ordinary(_END.join([*pieces, ""]))).tobytes()
-            else:
-                others.append(word)
+    def _learn(self, words: list[str]) -> None:
+        plain = [w for w in words if _PLAIN.fullmatch(w)] if self.fast else []
+        joined = _NEXT.join(plain)
+        if any(s in joined for s in self.specials):
+            plain = [w for w in plain if not any(s in w for s in self.specials)]
+            joined = _NEXT.join(plain)
+        if plain:
+            ids = self.fast.encode_to_numpy(_END.join([*_PIECES.findall(joined.lower()), ""]))
+            packed, size = ids.astype(self.id_type).tobytes(), self.id_type.itemsize
+            ends = np.append(np.flatnonzero(ids == self.next), len(ids)) * size
+            starts = np.append(0, ends[:-1] + size)
+            self.known.update(zip(plain, [packed[a:b] for a, b in zip(starts.tolist(), ends.tolist())]))
+        others = [w for w in words if w not in self.known]
         for word, encoding in zip(others, self.tokenizer.encode_batch(others, add_special_tokens=False)):
-            self.known[word] = array("I", encoding.ids).tobytes()
+            self.known[word] = np.array(encoding.ids, self.id_type).tobytes()
 
     def encode(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as packed little-endian unsigned 32-bit numbers."""
+        """The ids of each text, packed as :func:`id_type` tells."""
         cut = [t.split(" ") for t in texts]
         if len(self.known) > REMEMBERED:
             self.known.clear()
-        self._learn({w for words in cut for w in words if w not in self.known})
+        self._learn(list(set().union(*cut).difference(self.known)))
         return [b"".join(map(self.known.__getitem__, words)) for words in cut]
 
 
 @functools.lru_cache(maxsize=1)
 def _codec(tokenizer: str, ranks: tuple[tuple[bytes, int], ...]) -> WordCodec:
-    """One codec for each worker process, so later tasks find what earlier ones remembered."""
+    """One codec for each worker process."""
     return WordCodec(tokenizer, dict(ranks))
 
 
-def packed_ids(text: Column, tokenizer_file: str, end: int | None = None) -> Column:
-    """A text's ids as packed little-endian unsigned 32-bit numbers, then the id ``end`` if given.
+def packed_ids(text: Column, tokenizer: str, end: int | None = None) -> Column:
+    """A text's ids, packed as :func:`id_type` tells, then the id ``end`` if given.
 
-    NULL counts as empty.  Special tokens written out in a text become their own ids.
+    ``tokenizer`` is the content of a tokenizer's JSON file.  NULL counts as
+    empty.  Special tokens written out in a text become their own ids.
     """
-    with open(tokenizer_file, encoding="utf-8") as f:
-        tokenizer = f.read()
     ranks = tuple(merge_ranks(tokenizer).items())
-    last = b"" if end is None else array("I", [end]).tobytes()
+    last = b"" if end is None else np.array([end], id_type(tokenizer)).tobytes()
 
     @arrow_udf("binary")
     def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
@@ -131,5 +143,7 @@ def packed_ids(text: Column, tokenizer_file: str, end: int | None = None) -> Col
             for part in text_slices(texts, _SLICE_BYTES):
                 packed += [p + last for p in codec.encode(texts[part.start : part.stop].to_pylist())]
             yield pa.array(packed, pa.binary())
+        # The worker lives on; its memory serves other stages.
+        codec.known.clear()
 
     return run(whole_text(text))

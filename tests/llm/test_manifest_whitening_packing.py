@@ -158,11 +158,11 @@ def test_word_ids(spark):
     assert codec.fast is not None
     words = [t.removesuffix("</w>") for t in tokenizer.get_vocab() if t.isascii()]
     rng = random.Random(6)
-    pieces = ["A", "th", "E", "12", " ", "  ", "\n", "'S", "'ll", "É", "İ", "ŉ", "é", "漢字", "😀", "%_%", "<|endoftext|>", "<|", "\x1c", "\0", "ß", "Σ"]
+    pieces = ["A", "th", "E", "12", " ", "  ", "\n", "'S", "'ll", "É", "İ", "ŉ", "é", "漢字", "😀", "%_%", "<|endoftext|>", "<|", "\x1c", "\0", "\x01", "ß", "Σ"]
     texts = ["", " ", *words, *["".join(rng.choices(pieces, k=rng.randint(0, 40))) for _ in range(2000)]]
     texts += ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz"[: rng.choice([3, 26])], k=rng.randint(1, 30))) for _ in range(20_000)]
     for text, ids, want in zip(texts, codec.encode(texts), tokenizer.encode_batch(texts, add_special_tokens=False)):
-        assert np.frombuffer(ids, "<u4").tolist() == want.ids, text
+        assert np.frombuffer(ids, "<u2").tolist() == want.ids, text
     df = spark.createDataFrame([(None,), ("Two words",)], "text string")
-    got = [np.frombuffer(r.ids, "<u4").tolist() for r in df.select(packed_ids(F.col("text"), TOKENIZER, end=1).alias("ids")).collect()]
+    got = [np.frombuffer(r.ids, "<u2").tolist() for r in df.select(packed_ids(F.col("text"), content, end=1).alias("ids")).collect()]
     assert got == [[1], [*tokenizer.encode("two words", add_special_tokens=False).ids, 1]]
