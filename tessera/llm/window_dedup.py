@@ -14,43 +14,52 @@ window, no task ever receives a very common passage as often as it occurs.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from itertools import groupby
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tessera.llm.batches import small_batches, text_slices
 from tessera.llm.columns import whole_text
-from tessera.llm.sketches import count_items, sketch_bits
-from tessera.llm.windows import BYTE_VALUES, Rolling, expanded, label_runs, mixed, stretches
+from tessera.llm.sketches import count_items, sketch_bits, table_bytes
+from tessera.llm.windows import Rolling, expanded, label_runs, mixed, stretches
 
 # Labels counted at least this often send their windows one by one.
 CROWDED = 256
 _SKETCH_ROWS = 2
 # Texts are handled in slices of about this many bytes, which bounds a worker's memory.
 _SLICE_BYTES = 1_500_000
+# Bytes of the table, as stored, whose suspected windows are compared at once.
+_BUCKET_BYTES = 32_000_000
+# Stands for a missing id while windows are compared.
+_NO_ID = -(1 << 63)
 _PACKED = ["bucket", "ids", "starts", "lengths", "labels", "hashes"]
 _PACKED_SCHEMA = "bucket int, ids binary, starts binary, lengths binary, labels binary, hashes binary"
 _PLACES = ["id", "start", "length"]
 
 
 class Words(NamedTuple):
-    """Word hashes of several texts, one after another, and each text's number of words."""
+    """Two independent hashes of every word of several texts, one after another, and each text's number of words.
+
+    Labels come from the first and windows from the second, so windows that
+    agree in both have 128 bits in common.
+    """
 
     hashes: np.ndarray
+    checks: np.ndarray
     lengths: np.ndarray
 
 
 def hashed_words(texts: list[str]) -> Words:
     """Hash every word; words are runs of anything but ASCII white space."""
     words = [t.encode().split() for t in texts]
-    joined = np.frombuffer(b" ".join([b" ".join(w) for w in words if w] + [b""]), np.uint8)
-    ends = np.flatnonzero(joined == 32)
-    starts = np.concatenate([[0], ends[:-1] + 1]).astype(np.int64) if len(ends) else ends
-    return Words(Rolling(BYTE_VALUES[joined]).spans(starts, ends), np.array([len(w) for w in words], np.int64))
+    digests = np.frombuffer(b"".join(xxhash.xxh3_128_digest(w) for of_text in words for w in of_text), np.uint64).reshape(-1, 2)
+    return Words(digests[:, 0].copy(), digests[:, 1].copy(), np.array([len(w) for w in words], np.int64))
 
 
 def drop_repeated_passages(
@@ -61,12 +70,14 @@ def drop_repeated_passages(
     A word goes when a window of ``window`` words that covers it occurred
     before: in a row with a smaller id, or earlier in the same text.  Kept
     words are joined by one space.  NULL and short texts lose nothing; rows
-    repeated under one id are one document and don't remove each other.
+    repeated under one id are one document and don't remove each other.  Rows
+    without an id come before all others and keep every word.
     ``id`` holds whole numbers.  Columns named like the three new ones are
     replaced.
     """
     docs = df.select(F.col(id).cast("bigint").alias("id"), whole_text(F.col(text)).alias("text"))
-    buckets = max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    # Tasks compare one bucket at a time, so what they hold doesn't grow with the table.
+    buckets = min(1 << 30, 1 + table_bytes(docs) // _BUCKET_BYTES)
 
     def labels(batch: pa.RecordBatch) -> np.ndarray:
         texts, found = batch.column("text"), [np.zeros(0, np.uint64)]
@@ -82,15 +93,20 @@ def drop_repeated_passages(
     def suspects(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in text_slices(batch.column("text"), _SLICE_BYTES):
-                ids = batch.column("id")[part.start : part.stop].fill_null(-1).to_numpy(zero_copy_only=False)
+                ids = batch.column("id")[part.start : part.stop].fill_null(_NO_ID).to_numpy(zero_copy_only=False)
                 words = hashed_words(batch.column("text")[part.start : part.stop].to_pylist())
                 yield from _pack_suspects(words, ids, counted.value, window, gram, buckets)
 
     def first_places(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield from _later_windows(pa.Table.from_batches(batches) if (batches := list(batches)) else None)
+        rows = ((bucket, batch.slice(n, 1)) for batch in batches for n, bucket in enumerate(batch.column("bucket").to_pylist()))
+        for _, found in groupby(rows, key=lambda row: row[0]):
+            yield from _later_windows(pa.Table.from_batches([row for _, row in found]))
 
     places = (
-        docs.mapInArrow(suspects, _PACKED_SCHEMA).repartition(buckets, "bucket").mapInArrow(first_places, "id bigint, start int, length int")
+        docs.mapInArrow(suspects, _PACKED_SCHEMA)
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(first_places, "id bigint, start int, length int")
     )
     removed = places.groupBy("id").agg(F.collect_list(F.struct("start", "length")).alias("__runs"))
 
@@ -138,7 +154,7 @@ def _pack_suspects(
     alone = np.repeat(counted.reached(runs.labels, 1), runs.lengths)
     windows = expanded(runs.starts, runs.lengths)
     run = np.repeat(np.arange(len(runs.starts)), runs.lengths)
-    hashes = rolling.spans(windows, windows + window)
+    hashes = Rolling(words.checks).spans(windows, windows + window)
     text_starts = np.cumsum(words.lengths) - words.lengths
     owner = np.repeat(np.searchsorted(text_starts, runs.starts, "right") - 1, runs.lengths)
     # A text without words starts where the next one does; searchsorted has found the last of them.
@@ -192,10 +208,8 @@ def _after_first(hashes: np.ndarray, labels: np.ndarray, ids: np.ndarray, starts
     return out
 
 
-def _later_windows(packed: pa.Table | None) -> Iterator[pa.RecordBatch]:
-    """Runs of windows that occurred before, from all packed runs of one task."""
-    if packed is None:
-        return
+def _later_windows(packed: pa.Table) -> Iterator[pa.RecordBatch]:
+    """Runs of windows that occurred before, from all packed runs of one bucket."""
 
     def column(rows: pa.Table, name: str, kind: type) -> np.ndarray:
         return np.frombuffer(b"".join(rows.column(name).to_pylist()), kind)

@@ -161,6 +161,16 @@ def brute_substrings(texts: dict[int, str], window: int) -> dict[int, tuple[int,
     return out
 
 
+def test_passages_with_patterned_words_differ(spark):
+    """Words of two letters in the Thue-Morse pattern, which polynomial hashes confuse, and rows without an id."""
+    pattern = [bin(n).count("1") % 2 for n in range(1024)]
+    long = ["".join("ab"[p ^ flip] for p in pattern) for flip in (0, 1)]
+    rows = [(n, " ".join([words(9, 10), word, words(10, 9)])) for n, word in enumerate(long)]
+    rows += [(-1, words(11, 30)), (None, words(11, 30)), (None, words(12, 30)), (7, words(12, 30))]
+    got = {(r.doc_id, r.text): r.n_removed for r in drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert [got[row] for row in rows] == [0, 0, 30, 0, 0, 30]
+
+
 @pytest.mark.parametrize("crowded", [2, 4, 256])
 def test_repeated_substrings(docs, crowded):
     got = {
