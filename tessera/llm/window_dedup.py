@@ -35,7 +35,7 @@ _SKETCH_ROWS = 2
 # Texts are handled in slices of about this many bytes, which bounds a worker's memory.
 _SLICE_BYTES = 1_500_000
 # Bytes of the table, as stored, whose suspected windows are compared at once.
-_BUCKET_BYTES = 32_000_000
+_BUCKET_BYTES = 4_000_000
 # Stands for a missing id while windows are compared.
 _NO_ID = -(1 << 63)
 _PACKED = ["bucket", "ids", "starts", "lengths", "labels", "hashes"]
