@@ -10,6 +10,7 @@ that reaches a threshold is ever missed, however full the sketch is.
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -112,3 +113,49 @@ def count_items(
         for mark, part in zip(marks, found):
             mark[row.slice * width : (row.slice + 1) * width] = part
     return Thresholds(rows, bits, marks)
+
+
+def seen_twice(df: DataFrame, items: Callable[[pa.RecordBatch], np.ndarray], hashes: int, bits: int) -> Thresholds:
+    """Two Bloom filters over the 64-bit hashes that ``items`` finds; returns the one of items seen twice.
+
+    A bit that a new item finds set in the first filter is set in the second,
+    too.  Filters of several tasks are merged by the same rule, so an item
+    that occurs twice anywhere has all its bits in the second filter.
+    """
+
+    def bit_numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """For each slice of the filters, the bits that a batch sets once and those that it sets again."""
+        for batch in batches:
+            found = items(batch)
+            slices, once, again = [], [], []
+            for row in range(hashes):
+                numbers, times = np.unique(cells(found, row, bits) + np.uint64(row << bits), return_counts=True)
+                of_slice = (numbers >> np.uint64(SLICE_BITS)).astype(np.int64)
+                inside = (numbers & np.uint64((1 << SLICE_BITS) - 1)).astype(np.uint32)
+                edges = np.append(np.flatnonzero(np.diff(of_slice, prepend=-1)), len(numbers))
+                for a, b in zip(edges[:-1], edges[1:]):
+                    slices.append(int(of_slice[a]))
+                    once.append(inside[a:b].tobytes())
+                    again.append(inside[a:b][times[a:b] > 1].tobytes())
+            columns = [pa.array(slices, pa.int32()), pa.array(once, pa.binary()), pa.array(again, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, ["slice", "once", "again"])
+
+    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(batch.column(n) for n in ("slice", "once", "again"))))
+        for number, parts in groupby(rows, key=lambda row: row[0].as_py()):
+            once, twice = np.zeros(1 << SLICE_BITS, bool), np.zeros(1 << SLICE_BITS, bool)
+            for _, new, again in parts:
+                new = np.frombuffer(new.as_buffer(), np.uint32)
+                twice[new] |= once[new]
+                twice[np.frombuffer(again.as_buffer(), np.uint32)] = True
+                once[new] = True
+            packed = np.packbits(twice, bitorder="little").tobytes()
+            yield pa.RecordBatch.from_arrays([pa.array([number], pa.int32()), pa.array([packed], pa.binary())], ["slice", "cells"])
+
+    sent = df.mapInArrow(bit_numbers, "slice int, once binary, again binary")
+    filters = sent.repartition("slice").sortWithinPartitions("slice").mapInArrow(merge, _SCHEMA)
+    width, marks = 1 << (SLICE_BITS - 3), np.zeros(hashes << (bits - 3), np.uint8)
+    # One bit per cell of the bounded filter returns, whatever the table holds.
+    for row in filters.collect():
+        marks[row.slice * width : (row.slice + 1) * width] = np.frombuffer(row.cells, np.uint8)
+    return Thresholds(hashes, bits, [marks])

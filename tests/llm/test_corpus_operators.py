@@ -6,6 +6,7 @@ import hashlib
 import re
 from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -15,6 +16,7 @@ from tessera.llm.line_dedup import drop_shared_lines
 from tessera.llm.mixing import assign_copies, cycled_weights, mix
 from tessera.llm.sharding import contiguous_shards
 from tessera.llm.simhash import drop_near_duplicates, near_duplicate_groups, text_fingerprint
+from tessera.llm.sketches import seen_twice
 from tessera.llm.substring_dedup import drop_repeated_substrings
 from tessera.llm.window_dedup import drop_repeated_passages
 
@@ -116,13 +118,31 @@ def brute_lines(texts: dict[int, str], min_docs: int) -> dict[int, tuple[int, in
     return out
 
 
-def test_shared_lines(docs):
-    got = {r.doc_id: (r.n_lines, r.n_dropped, r.kept_text) for r in drop_shared_lines(docs).collect()}
+@pytest.mark.parametrize("sent_to_all", [0, 1000])
+def test_shared_lines(docs, sent_to_all):
+    got = {r.doc_id: (r.n_lines, r.n_dropped, r.kept_text) for r in drop_shared_lines(docs, sent_to_all=sent_to_all).collect()}
     want = brute_lines(whole(odd_texts()), 5)
     assert got == want
     assert sum(n for _, n, _ in want.values()) > 5
 
 
+def test_lines_of_rows_without_an_id_stay(spark):
+    line = "A line that all of these rows have, letter for letter."
+    rows = [(i, line) for i in (None, None, 1, 2, 3, 4)]
+    four = spark.createDataFrame(rows, "doc_id long, text string")
+    assert {r.n_dropped for r in drop_shared_lines(four).collect()} == {0}
+    five = drop_shared_lines(four.union(spark.createDataFrame([(5, line)], "doc_id long, text string")))
+    assert sorted((r.doc_id or 0, r.n_dropped) for r in five.collect()) == [(0, 0), (0, 0), (1, 1), (2, 1), (3, 1), (4, 1), (5, 0)]
+
+
+def test_second_filter_holds_all_that_occurs_twice(spark):
+    numbers = [n * 0x9E3779B97F4A7C15 % 2**63 for n in range(5000)]
+    df = spark.createDataFrame([(n,) for n in numbers + numbers[::5]], "n long").repartition(7)
+    twice = seen_twice(df, lambda batch: batch.column("n").to_numpy().astype(np.uint64), 2, 21)
+    found = twice.reached(np.array(numbers, np.uint64))
+    assert found[::5].all() and found.sum() < 1100
+
+
 def brute_passages(texts: dict[int, str], window: int) -> dict[int, tuple[int, int, str]]:
     seen, out = set(), {}
     for i in sorted(texts):
