@@ -16,10 +16,12 @@ from __future__ import annotations
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
+from pyspark.sql.functions import arrow_udf, pandas_udf
 
+from tessera.llm.batches import text_slices
 from tessera.llm.columns import whole_text
 
 # Two hashes modulo the Mersenne prime 2^31 - 1, with independent bases, act as one of 62 bits.
@@ -30,7 +32,8 @@ RUNGS = 32
 # Symbols that decide on a cut, and the zero bits that every cut needs: pieces have 16 symbols or more on average.
 WINDOW = 8
 LEAST_ZEROS = 4
-_ROWS = 500
+# Texts are hashed in slices of about this many bytes; a hash takes a good hundred bytes for each of them.
+_SLICE_BYTES = 400_000
 
 
 def _fold(x: np.ndarray) -> np.ndarray:
@@ -194,12 +197,10 @@ def fingerprint_likeness(a: str, b: str) -> float:
 def fingerprint(text: Column) -> Column:
     """The prefix-hash fingerprint of a text column; NULL counts as empty.  Equal texts have equal fingerprints."""
 
-    @pandas_udf("string")
-    def prefix_fingerprint(texts: pd.Series) -> pd.Series:
-        values = texts.tolist()
-        return pd.Series(
-            [f for i in range(0, len(values), _ROWS) for f in text_fingerprints(values[i : i + _ROWS])], dtype=object
-        )
+    @arrow_udf("string")
+    def prefix_fingerprint(texts: pa.Array) -> pa.Array:
+        slices = (texts[part.start : part.stop].to_pylist() for part in text_slices(texts, _SLICE_BYTES))
+        return pa.array([f for values in slices for f in text_fingerprints(values)], pa.string())
 
     return prefix_fingerprint(whole_text(text))
 
