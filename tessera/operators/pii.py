@@ -150,3 +150,24 @@ def sampled_scan(
         F.when(F.col("non_null") > 0, F.col("email_like") / F.col("non_null")).alias("email_share"),
         F.col("rows").alias("sampled_rows"),
     )
+
+
+def identifying_sets(people: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """``(column_set, distinct_values, singled_out)`` for every non-empty combination of ``columns``.
+
+    ``singled_out`` counts rows whose values no other row has; NULL equals
+    NULL.  Equal rows collapse before they are grouped by all combinations at
+    once, of which there are 2^columns, so name a handful of columns.
+    """
+    sets = [[c for i, c in enumerate(columns) if chosen >> i & 1] for chosen in range(1, 2 ** len(columns))]
+    # Spark numbers a grouping by the columns that are not in it, the last column being the lowest bit.
+    number = {sum(1 << len(columns) - 1 - i for i, c in enumerate(columns) if c not in s): ",".join(s) for s in sets}
+    copies = people.groupBy(*columns).agg(F.count(F.lit(1)).alias("__n"))
+    grouped = copies.groupingSets([[F.col(c) for c in s] for s in sets], *columns).agg(
+        F.sum("__n").alias("__n"), F.grouping_id().alias("__set")
+    )
+    counts = grouped.groupBy("__set").agg(F.count(F.lit(1)).alias("d"), F.count_if(F.col("__n") == 1).alias("s"))
+    names = people.sparkSession.createDataFrame(list(number.items()), "__set bigint, column_set string")
+    return names.join(counts, "__set", "left").select(
+        "column_set", F.coalesce("d", F.lit(0)).alias("distinct_values"), F.coalesce("s", F.lit(0)).alias("singled_out")
+    )

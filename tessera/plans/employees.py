@@ -14,6 +14,8 @@ from tessera.sources.tables import load_table
 from tessera.workspace import new_folder
 
 EMPLOYEE_COLUMNS = ["emp_id", "first_name", "last_name", "occupation", "email", "ssn", "salary", "dob"]
+# What protected copies leave in plain text, besides the id.
+READABLE_COLUMNS = ["first_name", "last_name", "occupation", "email", "dob"]
 EMPLOYEE_SCHEMA = (
     "emp_id bigint, first_name string, last_name string, occupation string, email string, ssn string, "
     "salary int, dob date"
@@ -169,6 +171,11 @@ PII_COLUMN_SCAN_SQL = "\nUNION ALL\n".join(
 )
 
 
+def identifying_column_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many employees each combination of the columns left readable in protected copies singles out."""
+    return pii.identifying_sets(load_table(spark, data_dir, "employees"), READABLE_COLUMNS)
+
+
 def synthetic_employees(spark: SparkSession, data_dir: str) -> DataFrame:
     """A synthetic employee table as large as the employee table, names drawn from it.
 

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from tessera.operators import history, loads, maintenance, merge, protect, reconcile
 from tessera.operators.entity import linked_groups
 from tessera.operators.pii import normalized_email, normalized_ssn
+from tessera.operators.pseudonyms import Pseudonyms
 from tessera.plans import change_merge, protection
 from tessera.sources import extract, feed
 from tessera.sources.files import read_json
@@ -166,8 +167,8 @@ def approx_feed_lag_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def _linkage_records(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Records of the employee table and the extract with a ``record_id`` each, saved once for all steps."""
+def _source_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of the employee table and the extract with a ``record_id`` each."""
     values = ["emp_id", "first_name", "last_name", "occupation", "email", "ssn", "salary", "dob"]
     employees = load_table(spark, data_dir, "employees").select(
         F.concat(F.lit("employees:"), F.col("emp_id").cast("string")).alias("record_id"), *values
@@ -175,7 +176,12 @@ def _linkage_records(spark: SparkSession, data_dir: str) -> DataFrame:
     legacy = converted_extract(spark, data_dir).select(
         F.concat(F.lit("extract:"), F.col("file_name"), F.lit(":"), F.col("line_no").cast("string")).alias("record_id"), *values
     )
-    return materialize(employees.unionByName(legacy), "linkage_records")
+    return employees.unionByName(legacy)
+
+
+def _linkage_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The source records, saved once for all steps."""
+    return materialize(_source_records(spark, data_dir), "linkage_records")
 
 
 def _people(records: DataFrame) -> DataFrame:
@@ -198,6 +204,24 @@ def employee_entity_resolution(spark: SparkSession, data_dir: str) -> DataFrame:
     return _people(_linkage_records(spark, data_dir))
 
 
+def pseudonymized_join_copy(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Records of both sources, stored for analysts with pseudonyms in place of identity numbers and emails.
+
+    Records that would link by a number or an email share its pseudonym.  Plain
+    values are replaced in the step that reads them.
+    """
+    keyring = load_table(spark, data_dir, "keyring")
+    pseudonyms = Pseudonyms(protect.keyring_keys(keyring), protection.alias_for_code(keyring, 2))
+    copy = _source_records(spark, data_dir).select(
+        "record_id",
+        "emp_id",
+        "occupation",
+        pseudonyms.of(normalized_ssn(F.col("ssn")), "ssn").alias("ssn_pseudonym"),
+        pseudonyms.of(normalized_email(F.col("email")), "email").alias("email_pseudonym"),
+    )
+    return spark.table(maintenance.create_stored_table(spark, copy, "employees_pseudonymized"))
+
+
 def employee_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """One record per person: each column from the first of the person's records that has a value for it."""
     records = _linkage_records(spark, data_dir)

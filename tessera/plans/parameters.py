@@ -10,7 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators import reconcile
+from tessera.operators import maintenance, reconcile
+from tessera.operators.drift import drift_origin
+from tessera.operators.invented_rows import invent_rows
 from tessera.sources.tables import load_table
 from tessera.workspace import new_folder
 
@@ -117,6 +119,20 @@ def latest_parameter_values(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def parameter_drift_origin(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Parameters that now differ between QA and UAT: when both last agreed, and which side has moved since."""
+    return drift_origin(
+        load_table(spark, data_dir, "parameter_snapshots"), "snapshot_at", "env", SIDES, PARAMETER_KEY, "parameter_value"
+    )
+
+
+def synthetic_parameters(spark: SparkSession, data_dir: str, seed: int = 1) -> DataFrame:
+    """An invented parameter table as large and as skewed as the real one, stored as a table."""
+    source = load_table(spark, data_dir, "env_parameters")
+    rows = invent_rows(source, source.count(), seed, ["object_name"], ["parameter_value"], ["updated_timestamp"])
+    return spark.table(maintenance.create_stored_table(spark, rows, "parameters_invented"))
+
+
 def promote_environment(
     spark: SparkSession,
     params: DataFrame,
@@ -305,3 +321,25 @@ FROM (
                         active_flag DESC NULLS LAST, status_flag DESC NULLS LAST, updated_by DESC NULLS LAST) AS l
   FROM env_parameters GROUP BY env, system_name, process_name, object_name, parameter_name)
 """
+
+# Whole sets of values compared as sorted lists; 'v' and 'n' tell texts from NULL.
+PARAMETER_DRIFT_ORIGIN_SQL = """
+WITH states AS (
+    SELECT system_name, process_name, object_name, parameter_name, env, date_trunc('month', snapshot_at)::DATE AS month,
+           list_sort(list(DISTINCT CASE WHEN parameter_value IS NULL THEN 'n' ELSE 'v' || parameter_value END)) AS held
+    FROM parameter_snapshots GROUP BY ALL),
+newest AS (SELECT max(month) AS month FROM (SELECT month FROM states GROUP BY month HAVING count(DISTINCT env) = 2)),
+sides AS (
+    SELECT struct_pack(system_name, process_name, object_name, parameter_name) AS k, month,
+           any_value(held) FILTER (env = 'QA') AS qa, any_value(held) FILTER (env = 'UAT') AS uat
+    FROM states GROUP BY ALL),
+agreed AS (SELECT k, max(month) AS month FROM sides WHERE qa = uat AND month < (SELECT month FROM newest) GROUP BY k)
+SELECT now.k.system_name, now.k.process_name, now.k.object_name, now.k.parameter_name, agreed.month AS last_agreed,
+       CASE WHEN agreed.month IS NULL THEN NULL
+            WHEN now.uat IS NOT DISTINCT FROM before.qa THEN 'QA'
+            WHEN now.qa IS NOT DISTINCT FROM before.qa THEN 'UAT' ELSE 'both' END AS moved
+FROM sides now JOIN newest USING (month)
+LEFT JOIN agreed ON agreed.k IS NOT DISTINCT FROM now.k
+LEFT JOIN sides before ON before.k IS NOT DISTINCT FROM now.k AND before.month = agreed.month
+WHERE now.qa IS DISTINCT FROM now.uat
+"""
