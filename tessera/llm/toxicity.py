@@ -27,13 +27,13 @@ from tessera.llm.columns import whole_text
 from tessera.llm.windows import BYTE_VALUES, Rolling, expanded
 
 WINDOW = 40
-STRIDE = 32
-PIECE = 6  # bytes, with signs for the start and end of a word
+STRIDE = WINDOW // 2
+PIECE = 6  # bytes, with signs for the start and end of a word; a shorter word is one piece
 # Words and pieces get a vector of their own when the training texts have them after this many different words.
 LEAST_NEIGHBOURS = 4
 SIZE = 4  # of each of the two vectors of a word
 HIDDEN = 8  # states of each direction
-# Labelled texts used for training at most; longer ones than this are left to scoring.
+# Labelled texts used for training at most, and the longest of them in characters, unless told otherwise.
 TRAINING_TEXTS = 3_000
 TRAINING_CHARS = 50_000
 REMEMBERED_WORDS = 120_000
@@ -43,7 +43,7 @@ _AROUND = "".join(map(chr, [*range(65), *range(91, 97), *range(123, 128)]))
 
 def pieces_of(words: list[str]) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of all pieces of some words, and the word that each belongs to."""
-    marked = [f"^{w}$".encode() for w in words]
+    marked = [f"^{w}$".encode().ljust(PIECE, b"$") for w in words]
     content = np.frombuffer(b"".join(marked), np.uint8)
     ends = np.cumsum([len(m) for m in marked])
     hashes = Rolling(BYTE_VALUES[content]).grams(PIECE)
@@ -354,13 +354,19 @@ def _gradients(model: ToxicityModel, windows: np.ndarray, toxic: np.ndarray, voc
 
 
 def fit_toxicity(
-    docs: DataFrame, labels: DataFrame, id: str = "doc_id", text: str = "text", label: str = "toxic", most: int = TRAINING_TEXTS
+    docs: DataFrame,
+    labels: DataFrame,
+    id: str = "doc_id",
+    text: str = "text",
+    label: str = "toxic",
+    most: int = TRAINING_TEXTS,
+    longest: int = TRAINING_CHARS,
 ) -> ToxicityModel:
-    """Train on at most ``most`` labelled texts, chosen by the hash of their id.
+    """Train on at most ``most`` labelled texts of up to ``longest`` characters, chosen by the hash of their id.
 
     ``labels`` holds ``id`` and a label above 0 for toxic texts; rows without a
-    label and texts of more than :data:`TRAINING_CHARS` characters don't take
-    part, so what the driver receives is bounded.
+    label don't take part.  The two limits bound what the driver receives.
+    Scoring reads texts of any length whole.
     """
     chosen = (
         labels.where(F.col(label).isNotNull())
@@ -370,7 +376,7 @@ def fit_toxicity(
     )
     content = whole_text(F.col(text))
     sample = (
-        docs.where(F.char_length(content) <= TRAINING_CHARS)
+        docs.where(F.char_length(content) <= longest)
         .join(F.broadcast(chosen), F.col(id) == F.col("__id"))  # at most `most` rows
         .select("__id", content.alias("text"), "__toxic")
         .limit(most)
