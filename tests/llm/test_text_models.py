@@ -140,3 +140,13 @@ def test_toxicity_column(spark):
     assert scores[60] == scores[61] < 0.3 < scores[62]
     alone = tox.fit_toxicity(docs, labels.where("toxic = 0"))
     assert docs.select(tox.toxicity(docs.text, alone).alias("s")).where("s >= 0.3").count() == 0
+
+
+def test_windows_and_pieces_leave_nothing_out():
+    for words in (0, 1, 20, 40, 41, 60, 61, 1000):
+        starts = tox.window_starts(words)
+        covered = {w for s in starts for w in range(s, s + tox.WINDOW)}
+        assert covered >= set(range(words)) and len(starts) >= 1
+        assert all(b - a <= tox.WINDOW // 2 for a, b in zip(starts, starts[1:]))
+    hashes, owner = tox.pieces_of(["a", "", "ab", "é", "longer"])
+    assert set(owner) == {0, 1, 2, 3, 4} and len(set(hashes)) == len(hashes)
