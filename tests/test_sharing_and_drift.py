@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import base64
 import hashlib
 import hmac
+import re
 from collections import Counter
 from itertools import combinations
 
@@ -11,13 +13,14 @@ import pytest
 from pyspark.sql import functions as F
 from table_checks import assert_same_rows, duck, multiset
 
+from tessera.operators import protect
 from tessera.operators.drift import drift_origin
 from tessera.operators.entity import linked_groups
 from tessera.operators.invented_rows import invent_rows
 from tessera.operators.pii import identifying_sets
 from tessera.operators.protect import key_frame
 from tessera.operators.pseudonyms import Pseudonyms
-from tessera.plans import employees, feeds, parameters
+from tessera.plans import employees, feeds, parameters, protection
 from tessera.sources.tables import load_table
 
 
@@ -32,6 +35,18 @@ def test_pseudonyms_are_keyed_hashes(spark):
         Pseudonyms(key_frame(spark, b"k", "a"), "b")
 
 
+def test_keys_stay_out_of_plans(spark, odd):
+    keyring = load_table(spark, odd, "keyring")
+    made = Pseudonyms(protect.keyring_keys(keyring), protection.alias_for_code(keyring, 2))
+    frame = spark.createDataFrame([("123456789",)], "v string").repartition(2).select(made.of(F.col("v"), "ssn"))
+    frame.collect()
+    plan = frame._jdf.queryExecution().toString()
+    text = keyring.where("code = 2").first().key_b64
+    raw = base64.urlsafe_b64decode(text.replace("+", "-").replace("/", "_") + "==")
+    assert text not in plan and raw.hex() not in plan.lower()
+    assert not {bytes(b ^ pad for b in raw).hex() for pad in (0x36, 0x5C)} & set(re.findall("[0-9a-f]+", plan.lower()))
+
+
 def test_pseudonymized_records_link_as_the_originals(spark, odd):
     copy = feeds.pseudonymized_join_copy(spark, odd)
     assert copy.columns == ["record_id", "emp_id", "occupation", "ssn_pseudonym", "email_pseudonym"]
