@@ -98,7 +98,8 @@ def near_pairs(fingerprints: DataFrame, distance: int = 3) -> DataFrame:
         ]
     )
     keyed = fingerprints.select("id", "fingerprint", F.inline(keys))
-    left, right = keyed.alias("l"), keyed.alias("r")
+    # Each row became many, which Spark's size estimates miss: without the hint it would gather one side in its driver.
+    left, right = keyed.alias("l"), keyed.hint("merge").alias("r")
     differ = "(l.fingerprint ^ r.fingerprint)"
     # The differing bits, turned so that the chain starts at the lowest one.
     chain = f"(shiftrightunsigned({differ}, l.turn) | shiftleft({differ}, 64 - l.turn))"
@@ -131,7 +132,7 @@ def _linked_fingerprints(marked: DataFrame, distance: int) -> DataFrame:
     links = connected_components(near_pairs(nodes, distance), "a", "b")
     # Saved, so that later joins have plain shuffles on both sides, whose hot fingerprints Spark can split.
     return materialize(
-        nodes.join(links, F.col("id") == F.col("node"), "left").select(
+        nodes.join(links.hint("merge"), F.col("id") == F.col("node"), "left").select(
             "fingerprint", F.coalesce("component", "id").alias("first")
         ),
         "simhash_groups",
@@ -151,7 +152,7 @@ def near_duplicate_groups(
     """
     marked = _marked(df, id, text, shingle)
     groups = _linked_fingerprints(marked, distance).select("fingerprint", F.col("first.id").alias("component_id"))
-    return marked.join(groups, "fingerprint").select(F.col("id").alias(id), "fingerprint", "component_id")
+    return marked.join(groups.hint("merge"), "fingerprint").select(F.col("id").alias(id), "fingerprint", "component_id")
 
 
 def drop_near_duplicates(

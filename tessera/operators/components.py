@@ -6,7 +6,8 @@ nodes' new places; edges inside one place disappear, and with them every
 component that has settled.  The order is drawn anew each round, so long
 chains shrink by a constant share per round whatever their ids are.  The
 remaining edges are saved in the shared folder after each round, which keeps
-lineage short when executors are lost.
+lineage short when executors are lost.  All joins are merge joins, so no table
+that grows with the graph is gathered in Spark's driver, round after round.
 """
 
 from __future__ import annotations
@@ -43,13 +44,13 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
             "component_moves",
         )
         follow = chosen.select(F.col("a").alias("b"), F.col("b").alias("next"))
-        move = materialize(chosen.join(follow, "b").select("a", F.col("next").alias("place")), "component_moves")
+        move = materialize(chosen.join(follow.hint("merge"), "b").select("a", F.col("next").alias("place")), "component_moves")
         moves.append(move)
         open_edges = linked(
             F.col("pa"),
             F.col("pb"),
-            open_edges.join(move.withColumnRenamed("place", "pa"), "a").join(
-                move.select(F.col("a").alias("b"), F.col("place").alias("pb")), "b"
+            open_edges.join(move.withColumnRenamed("place", "pa").hint("merge"), "a").join(
+                move.select(F.col("a").alias("b"), F.col("place").alias("pb")).hint("merge"), "b"
             ),
         )
     if not moves:
@@ -57,9 +58,8 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     places = moves[0].withColumnRenamed("a", "node")
     for move in moves[1:]:
         # Nodes of settled components no longer move.
-        places = places.join(move.select(F.col("a").alias("place"), F.col("place").alias("next")), "place", "left").select(
-            "node", F.coalesce("next", "place").alias("place")
-        )
+        later = move.select(F.col("a").alias("place"), F.col("place").alias("next")).hint("merge")
+        places = places.join(later, "place", "left").select("node", F.coalesce("next", "place").alias("place"))
     places = materialize(places, "component_places")
     smallest = places.groupBy("place").agg(F.min("node").alias("component"))
-    return places.join(smallest, "place").select("node", "component")
+    return places.join(smallest.hint("merge"), "place").select("node", "component")

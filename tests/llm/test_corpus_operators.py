@@ -15,7 +15,7 @@ from tessera.llm.exact_dedup import drop_equal_texts, equal_text_groups
 from tessera.llm.line_dedup import drop_shared_lines
 from tessera.llm.mixing import assign_copies, cycled_weights, mix
 from tessera.llm.sharding import contiguous_shards
-from tessera.llm.simhash import drop_near_duplicates, near_duplicate_groups, text_fingerprint
+from tessera.llm.simhash import drop_near_duplicates, near_duplicate_groups, near_pairs, text_fingerprint
 from tessera.llm.sketches import seen_twice
 from tessera.llm.substring_dedup import drop_repeated_substrings
 from tessera.llm.window_dedup import drop_repeated_passages
@@ -290,3 +290,9 @@ def test_empty_tables(empty):
         contiguous_shards(sized, 3, "size", ["doc_id"]), assign_copies(sized, weights),
     ):
         assert out.count() == 0
+
+
+def test_no_table_of_fingerprints_is_gathered_in_one_place(spark):
+    fingerprints = spark.range(1000).select("id", F.xxhash64("id").alias("fingerprint"))
+    plan = near_pairs(fingerprints)._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
