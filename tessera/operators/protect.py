@@ -17,6 +17,7 @@ tokens.
 from __future__ import annotations
 
 import base64
+import functools
 import os
 import uuid
 from collections.abc import Mapping, Sequence
@@ -24,12 +25,14 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.operators.relational import bounded_broadcast, quote
+from tessera.operators.relational import bounded_broadcast, evaluate_once, quote
 
 KEY = "__key"
 KEY_ALIAS = "__key_alias"
 # Key rings are configuration; more keys than this are joined without a broadcast.
 MAX_BROADCAST_KEYS = 100_000
+# Rows whose tokens decide which keys are tried first.
+FIRST_TOKENS = 1_000
 
 
 def decode_key(key_b64: Column) -> Column:
@@ -192,23 +195,33 @@ def verify_tokens(df: DataFrame, columns: Sequence[str], keys: DataFrame, alias:
 def count_tokens_by_key(df: DataFrame, columns: Sequence[str], keys: DataFrame) -> DataFrame:
     """``(column_name, key_alias, tokens)``: how many tokens open under each key, NULL for none of them.
 
-    Every token is tried under every key inside one expression, so no
-    plaintext leaves it; ``keys`` is a key ring, small by nature.  Counting
-    combines map-side: one row per task, column and key is shuffled.
+    A token is tried under one key after another until one opens it, inside one
+    expression, so no plaintext leaves it; ``keys`` is a key ring, small by nature.
+    A key that doesn't fit costs far more than one that does, so a few tokens of each column
+    tell which keys to try first; all others follow.  Counting combines map-side: one
+    row per task, column and key is shuffled.
     """
-    ring = keys.agg(F.sort_array(F.collect_list(F.struct(KEY_ALIAS, KEY)))).scalar()
-
-    def opens(tok: Column) -> Column:
-        data = F.try_to_binary(tok, F.lit("base64"))
-        return F.filter(F.col("__ring"), lambda k: F.try_aes_decrypt(data, k[KEY], F.lit("GCM")).isNotNull())
-
-    found = [F.struct(F.lit(c).alias("column_name"), F.col(quote(c)).alias("tok")) for c in columns]
-    cells = df.select(F.inline(F.array(*found))).where(F.col("tok").isNotNull()).withColumn("__ring", ring)
-    return (
-        cells.select("column_name", F.get(opens(F.col("tok")), F.lit(0))[KEY_ALIAS].alias("key_alias"))
-        .groupBy("column_name", "key_alias")
-        .agg(F.count(F.lit(1)).alias("tokens"))
-    )
+    distinct = keys.where(F.col(KEY).isNotNull()).groupBy(KEY).agg(F.min(KEY_ALIAS).alias(KEY_ALIAS))
+    ring = distinct.agg(F.sort_array(F.collect_list(F.struct(KEY_ALIAS, KEY)))).scalar()
+    places = range(distinct.count())
+
+    def cells(rows: DataFrame, column: str) -> DataFrame:
+        data = F.try_to_binary(F.col(quote(column)), F.lit("base64"))
+        given = rows.where(F.col(quote(column)).isNotNull())
+        return evaluate_once(given.select(F.lit(column).alias("column_name"), data.alias("data"), ring.alias("__ring")))
+
+    def opening(order: Sequence[int]) -> Column:
+        """The place in the ring of the first key, in this order, that opens the token; NULL for none."""
+        opens = [F.try_aes_decrypt("data", F.get("__ring", F.lit(n))[KEY], F.lit("GCM")).isNotNull() for n in order]
+        return F.coalesce(F.lit(None).cast("int"), *[F.when(fits, F.lit(n)) for n, fits in zip(order, opens)])
+
+    counted = []
+    for column in columns:
+        first = cells(df.limit(FIRST_TOKENS), column).groupBy(opening(places).alias("n")).count().collect()
+        often = {r["n"]: r["count"] for r in first}
+        place = opening(sorted(places, key=lambda n: -often.get(n, 0)))
+        counted.append(cells(df, column).select("column_name", F.get("__ring", place)[KEY_ALIAS].alias("key_alias")))
+    return functools.reduce(DataFrame.unionByName, counted).groupBy("column_name", "key_alias").agg(F.count(F.lit(1)).alias("tokens"))
 
 
 def check_aliases(df: DataFrame, alias_column: str, keyring: DataFrame) -> None:

@@ -186,3 +186,17 @@ def test_protected_sync_stores_no_plaintext_and_keeps_tokens(spark):
     assert {r.emp_id: (r.ssn, r.salary) for r in opened.collect()} == people
     gone = sync((7, 3, 2, {"op": "D"}), (8, 1, 21, {"op": "D"}))
     assert gone == {e: late[e] for e in (2, 4)}
+
+
+def test_tokens_are_counted_under_the_first_key_that_fits(spark):
+    """Made-up keys: one stands in the ring twice, one is lost, and a cell that is no token fits none."""
+    a, b, lost = (protect.key_frame(spark, bytes([n]) * 32, name) for n, name in enumerate(("a", "b", "lost")))
+    ring = a.unionByName(b).unionByName(protect.key_frame(spark, bytes([1]) * 32, "c"))
+    rows = spark.range(60).select("id", F.when(F.col("id") >= 5, F.col("id")).alias("v"))
+    by_row = rows.withColumn("k", F.when(F.col("id") < 10, "a").when(F.col("id") < 53, "b").otherwise("lost"))
+    tokens = protect.encrypt_columns(by_row, ["v"], a.unionByName(b).unionByName(lost), F.col("k")).select("v")
+    tokens = tokens.unionByName(spark.createDataFrame([("no token",)], "v string"))
+    counted = protect.count_tokens_by_key(tokens, ["v"], ring)
+    assert {tuple(r) for r in counted.collect()} == {("v", "a", 5), ("v", "b", 43), ("v", None, 8)}
+    # Keys after the one that fits aren't tried.
+    assert "lambda" not in counted._jdf.queryExecution().optimizedPlan().toString()
