@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.llm.batches import limited_batches
 from tessera.llm.bpe import checked_ids
 from tessera.llm.columns import word_count
 from tessera.llm.exact_dedup import drop_equal_texts
@@ -60,6 +61,7 @@ STAGES = [
 def run(spark: SparkSession, folder: str) -> DataFrame:
     """Apply all stages to the folder's documents."""
     docs = load_table(spark, folder, "documents")
-    for name, stage in STAGES:
-        docs = materialize(stage(spark, docs, folder), name)
+    with limited_batches(spark):
+        for name, stage in STAGES:
+            docs = materialize(stage(spark, docs, folder), name)
     return docs

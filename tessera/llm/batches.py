@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 ROWS = 1000
 
@@ -27,3 +29,19 @@ def text_slices(texts: pa.Array, most: int) -> Iterator[slice]:
         size += length
     if start < len(texts):
         yield slice(start, len(texts))
+
+
+@contextmanager
+def limited_batches(spark: SparkSession, most: int = 4 << 20) -> Iterator[None]:
+    """Within this context Spark hands Python workers about ``most`` bytes at once, not 10,000 texts of any length.
+
+    A worker holds several copies of what it is given, and workers are used
+    again by later steps.
+    """
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    usual = spark.conf.get(name)
+    spark.conf.set(name, most)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, usual)

@@ -6,10 +6,13 @@ import hashlib
 import os
 from zlib import crc32
 
+import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tessera.llm import jobs
+from tessera.llm.batches import limited_batches
 from tessera.sources.tables import load_table
 
 pytestmark = pytest.mark.skipif(
@@ -65,3 +68,14 @@ def test_pipeline(spark, small, texts):
     out = corpus_pipeline.run(spark, small).collect()
     assert out and all(r.restored and texts[r.doc_id] == (r.text or "") for r in out)
     assert corpus_pipeline.tokenized(spark, load_table(spark, small, "documents"), small).columns[-2:] == ["token_ids", "restored"]
+
+
+def test_workers_get_long_texts_a_few_at_a_time(spark):
+    @F.pandas_udf("long")
+    def together(texts: pd.Series) -> pd.Series:
+        return pd.Series([len(texts)] * len(texts))
+
+    texts = spark.range(0, 3000, 1, 1).select(F.repeat(F.lit("x"), 1000).alias("text"))
+    with limited_batches(spark, 1 << 20):
+        assert texts.select(together("text").alias("n")).agg(F.max("n")).first()[0] < 1500
+    assert texts.select(together("text").alias("n")).agg(F.max("n")).first()[0] == 3000
