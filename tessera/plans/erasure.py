@@ -5,11 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.operators import merge
 from tessera.operators.table_set import TableSet
 from tessera.plans.change_merge import merge_lines, start_merge_target
 from tessera.sources import extract, feed
 from tessera.sources.tables import load_table
-from tessera.workspace import materialize
+from tessera.workspace import discard, materialize, materialized_folder
 
 # Reasons for which a feed line has no readable id.
 NO_ID = ["blank_line", "malformed_json", "not_an_object", "missing_emp_id", "bad_emp_id"]
@@ -38,8 +39,13 @@ def deleted_employees(spark: SparkSession, employees: DataFrame, feed_lines: Dat
     """The ids that valid changes name and that are gone once all changes are applied."""
     target = start_merge_target(spark, employees, "emp_id", "employees_merged")
     merge_lines(spark, feed_lines, target)
-    named = feed.valid_records(feed.parse_feed(feed.distinct_lines(feed_lines))).select("emp_id").distinct()
-    return named.join(spark.table(target.table), "emp_id", "left_anti")
+    return merge.deleted_keys(spark.table(target.state), "emp_id")
+
+
+def _without(rows: DataFrame, gone: DataFrame) -> DataFrame:
+    """``rows`` whose ``__id`` isn't in ``gone``; those without an id stay out of the join, where they would meet in one task."""
+    known = F.col("__id").isNotNull()
+    return rows.where(known).join(gone, "__id", "left_anti").unionByName(rows.where(~known))
 
 
 def erase_employees(tables: TableSet) -> DataFrame:
@@ -54,9 +60,10 @@ def erase_employees(tables: TableSet) -> DataFrame:
     current = tables.read()
     spark = tables.spark
     erased = materialize(deleted_employees(spark, current["employees"], current["feed_lines"]), "erased_ids")
-    identified = _with_ids(current)
+    # Lines are read for their ids once; the folders go when the new versions are complete.
+    identified = {name: materialize(rows, f"{name}_ids") for name, rows in _with_ids(current).items()}
     gone = erased.select(F.col("emp_id").alias("__id"))
-    kept = {name: rows.join(gone, "__id", "left_anti").select(*current[name].columns) for name, rows in identified.items()}
+    kept = {name: _without(rows, gone).select(*current[name].columns) for name, rows in identified.items()}
     unread = [
         identified[name]
         .where(F.col("__id").isNull() & (F.trim("line") != "") & (F.lit(name == "feed_lines") | (F.col("line_no") > 0)))
@@ -71,7 +78,10 @@ def erase_employees(tables: TableSet) -> DataFrame:
         .agg(*[F.sum(n).alias(f"{n.removesuffix('_lines')}_rows") for n in SOURCES])
     )
     report = materialize(removed, "erased_rows")
+    used = [materialized_folder(rows) for rows in identified.values()]
     tables.replace(kept | {"unreadable_lines": unread[0].unionByName(unread[1])})
+    for folder in filter(None, used):
+        discard(spark, folder)
     return report
 
 

@@ -10,6 +10,7 @@ import pytest
 from tessera.operators.table_set import TableSet
 from tessera.plans.change_merge import merge_lines, start_merge_target
 from tessera.plans.erasure import SOURCES, erase_employees
+from tessera.sources import feed
 from tessera.sources.tables import load_table
 
 
@@ -77,3 +78,10 @@ def test_tables_switch_together_or_not_at_all(spark):
     with pytest.raises(RuntimeError, match="another job"):
         tables._commit(2, {})
     assert state() == {"x": [2], "y": [1]}
+
+
+def test_lines_are_parsed_once_for_the_merge_and_once_for_their_ids(spark, odd, monkeypatch):
+    parsed, parse = [], feed.parse_feed
+    monkeypatch.setattr(feed, "parse_feed", lambda *args: parsed.append(1) or parse(*args))
+    erase_employees(TableSet.create(spark, {name: load_table(spark, odd, name) for name in SOURCES}))
+    assert len(parsed) == 2
