@@ -276,3 +276,9 @@ def test_merges_go_on_after_one_kind_of_lines(spark, first):
 def test_malformed_lines_can_be_selected_alone(spark, sf001):
     records = FD.read_json_feed(spark, sf001)
     assert records.select("corrupt_record").where("corrupt_record IS NOT NULL").count() > 0
+
+
+def test_each_field_of_a_line_is_looked_up_once(spark, odd):
+    parsed = feed.parse_feed(load_table(spark, odd, "feed_lines"))
+    plan = parsed._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("$.salary,") == 1
