@@ -27,7 +27,7 @@ from tessera.llm.bpe import character_bytes
 from tessera.llm.columns import whole_text
 
 # Different words remembered per task.
-REMEMBERED = 150_000
+REMEMBERED = 400_000
 # Texts are encoded in slices of about this many bytes, which bounds a worker's memory.
 _SLICE_BYTES = 1_000_000
 _WORD_END = "</w>"
@@ -96,7 +96,8 @@ class WordCodec:
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: list[str]) -> None:
-        plain = [w for w in words if _PLAIN.fullmatch(w)] if self.fast else []
+        # Most words are printable ASCII, which is quicker to tell than whether they match.
+        plain = [w for w in words if w.isascii() and w.isprintable() or _PLAIN.fullmatch(w)] if self.fast else []
         joined = _NEXT.join(plain)
         if any(s in joined for s in self.specials):
             plain = [w for w in plain if not any(s in w for s in self.specials)]

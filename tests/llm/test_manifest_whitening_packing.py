@@ -166,3 +166,13 @@ def test_word_ids(spark):
     df = spark.createDataFrame([(None,), ("Two words",)], "text string")
     got = [np.frombuffer(r.ids, "<u2").tolist() for r in df.select(packed_ids(F.col("text"), content, end=1).alias("ids")).collect()]
     assert got == [[1], [*tokenizer.encode("two words", add_special_tokens=False).ids, 1]]
+
+
+@needs_tokenizer
+def test_many_different_words_stay_remembered():
+    with open(TOKENIZER, encoding="utf-8") as f:
+        content = f.read()
+    codec = WordCodec(content, merge_ranks(content))
+    codec.encode([" ".join(f"w{n}" for n in range(200_000))])
+    codec.encode(["another"])
+    assert {"w0", "w199999", "another"} <= codec.known.keys()
